@@ -11,10 +11,12 @@ Arrow-batched pandas UDFs.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -23,6 +25,15 @@ from pyspark.sql.types import DataType
 MAX_SIDE_ROWS = 100_000
 
 
+def portable(fn: Callable) -> Callable:
+    """Make ``fn`` travel to Python workers by value when it is defined in this
+    library, so executors need no installed copy of the package."""
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
+    return fn
+
+
 def map_rows(df: DataFrame, *exprs: Column | str, **named: Column) -> DataFrame:
     """Replace each row by the given expressions (a projection)."""
     cols = list(exprs) + [c.alias(n) for n, c in named.items()]
@@ -172,10 +183,10 @@ def group_combine(
     (key, salt) bucket, then ``merge`` combines a key's partials.  No single task
     ever holds a whole large group."""
     keys = list(by)
-    salt = (salt_of if salt_of is not None else F.xxhash64(*df.columns)) % F.lit(salt_buckets)
+    salt = salt_of if salt_of is not None else F.xxhash64(*df.columns)
     salted = df.withColumn("__salt", F.pmod(salt, F.lit(salt_buckets)))
-    partial = salted.groupBy(*keys, "__salt").applyInPandas(fold, partial_schema)
-    return partial.groupBy(*keys).applyInPandas(merge, schema)
+    partial = salted.groupBy(*keys, "__salt").applyInPandas(portable(fold), partial_schema)
+    return partial.groupBy(*keys).applyInPandas(portable(merge), schema)
 
 
 def group_to_map(df: DataFrame, by: Sequence[str] | str, key: str, value: str, name: str = "m") -> DataFrame:
@@ -207,7 +218,7 @@ def union_to(*more: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 def udf_scalar(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
     """Wrap a vectorised function of pandas Series as a pandas UDF (Arrow batches)."""
-    return F.pandas_udf(fn, return_type)
+    return F.pandas_udf(portable(fn), return_type)
 
 
 def udf_table(
@@ -215,6 +226,8 @@ def udf_table(
 ) -> DataFrame:
     """Apply a generator of rows to every batch of rows with ``mapInPandas``."""
 
+    portable(fn)
+
     def batches(it):
         for pdf in it:
             yield fn(pdf)
@@ -227,4 +240,4 @@ def udf_aggregate(
 ) -> DataFrame:
     """User accumulator over each group with ``applyInPandas``; for hot keys prefer
     :func:`group_combine`."""
-    return df.groupBy(by).applyInPandas(fn, schema)
+    return df.groupBy(by).applyInPandas(portable(fn), schema)
