@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import portable
-from tessera.session import cut_lineage
+from tessera.session import IterationStore, cut_lineage
 
 CLAMP = 20.0
 # Largest label set that is held as columns.
@@ -82,9 +82,13 @@ class Examples:
     count: int
 
 
-def prepare(features: DataFrame, tgt: DataFrame) -> Examples:
-    """Explode ``line_id, features`` once and store two partitionings of it."""
+def prepare(features: DataFrame, tgt: DataFrame, store: bool = True) -> Examples:
+    """Explode ``line_id, features`` once.  With ``store`` (for many epochs) two
+    partitionings of it are checkpointed so each epoch's joins reuse them;
+    without it (a single step) the plan stays lazy."""
     fx = features.select("line_id", F.explode("features").alias("feature"))
+    if not store:
+        return Examples(fx, fx, tgt, tgt.count())
     by_feature = cut_lineage(fx.repartition("feature"))
     by_line = cut_lineage(fx.repartition("line_id"))
     t = cut_lineage(tgt.repartition("line_id"))
@@ -145,12 +149,15 @@ def train(
     weights and, when asked, ``epoch, lcl`` after every epoch."""
     spark = ex.by_line.sparkSession
     weights = empty_weights(spark, k)
-    lcl = None
+    store = IterationStore()
+    lcl_rows = []
     for t in range(1, epochs + 1):
-        weights = cut_lineage(gradient_step(ex, weights, k, eta / (t * t), mu))
+        weights = store.keep(gradient_step(ex, weights, k, eta / (t * t), mu))
         if with_likelihood:
-            row = log_likelihood(ex, weights, k).select(F.lit(t).alias("epoch"), "lcl")
-            lcl = row if lcl is None else lcl.unionByName(row)
+            row = log_likelihood(ex, weights, k).first()["lcl"]
+            lcl_rows.append((t, float(row)))
+    weights = store.final(weights)
+    lcl = spark.createDataFrame(lcl_rows, "epoch int, lcl double") if with_likelihood else None
     return weights, lcl
 
 
@@ -271,6 +278,7 @@ def train_sharded(
     s_count = shards or max(1, math.ceil(m / examples_per_shard))
     order = cut_lineage(epoch_order(ex.select("line_id"), epochs, seed))
     weights = empty_weights(spark, k)
+    store = IterationStore()
     cols = [f"w{i}" for i in range(k)]
     schema = "shard int, feature int, " + ", ".join(f"{c} double" for c in cols)
     for t in range(1, epochs + 1):
@@ -298,7 +306,7 @@ def train_sharded(
             (F.sum(F.pow(F.lit(factor), F.col("n"))) + F.lit(s_count) - F.count(F.lit(1))).alias("keep")
         )
         summed = deltas.groupBy("feature").agg(*[F.sum(c).alias(f"d{i}") for i, c in enumerate(cols)])
-        weights = cut_lineage(
+        weights = store.keep(
             summed.join(weights, "feature", "full")
             .crossJoin(keep)
             .select(
@@ -310,4 +318,4 @@ def train_sharded(
                 ],
             )
         )
-    return weights
+    return store.final(weights)

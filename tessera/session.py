@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,4 +52,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Reliable checkpoints survive the loss of an executor, unlike local ones.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
+class IterationStore:
+    """Keeps the state of an iterative job between iterations.
+
+    Every iteration's state is persisted (memory, then disk) and materialised;
+    every ``cut_every``-th one is also written as a reliable checkpoint in the
+    shared folder, so lineage never grows past ``cut_every`` iterations and a lost
+    executor costs at most that many recomputed iterations.  The previous
+    iteration's cached copy is released once the new one is materialised.
+    """
+
+    def __init__(self, cut_every: int = 5):
+        self.cut_every = max(1, cut_every)
+        self._held: DataFrame | None = None
+        self._n = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self._n += 1
+        if self._n % self.cut_every == 0:
+            out = cut_lineage(df)
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            out.count()
+        if self._held is not None:
+            self._held.unpersist()
+        self._held = out if out.is_cached else None
+        return out
+
+    def final(self, df: DataFrame) -> DataFrame:
+        """Checkpoint the last state so the result no longer depends on the cache."""
+        out = cut_lineage(df) if self._n % self.cut_every != 0 else df
+        if self._held is not None and self._held is not out:
+            self._held.unpersist()
+        self._held = None
+        return out

@@ -111,3 +111,22 @@ def _close(x, y, tol) -> bool:
             return abs(x[1] - y[1]) <= tol * max(1.0, abs(x[1]))
         return len(x) == len(y) and all(_close(p, q, tol) for p, q in zip(x, y))
     return x == y
+
+
+def stream_lr_reference(spark, root, labels, eta=0.5, mu=0.1):
+    """Batch form of the streaming trainer: one averaged step per ``file_no``."""
+    from pyspark.sql import functions as F
+
+    from tessera.operators import logistic as lr
+    from tessera.operators.text import hashed_features
+    from tessera.plans.documents import documents
+
+    train = documents(spark, root).where(F.col("source") == "train").persist()
+    k = len(labels)
+    weights = lr.empty_weights(spark, k)
+    for (f,) in sorted(train.select("file_no").distinct().collect()):
+        part = train.where(F.col("file_no") == f)
+        ex = lr.prepare(hashed_features(part), lr.targets(part, labels), store=False)
+        if ex.count:
+            weights = lr.gradient_step(ex, weights, k, eta, mu).checkpoint(eager=True)
+    return lr.long_weights(weights, labels)
