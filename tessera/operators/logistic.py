@@ -113,10 +113,13 @@ def gradient_step(ex: Examples, weights: DataFrame, k: int, rate: float, mu: flo
     grad = ex.by_line.join(g, "line_id").groupBy("feature").agg(
         *[F.sum(f"g{i}").alias(f"g{i}") for i in range(k)]
     )
-    return grad.join(weights, "feature", "left").select(
+    return grad.join(weights, "feature", "full").select(
         "feature",
         *[
-            (F.lit(factor) * F.coalesce(_w(i), F.lit(0.0)) + F.lit(rate / n) * F.col(f"g{i}")).alias(_w(i))
+            (
+                F.lit(factor) * F.coalesce(_w(i), F.lit(0.0))
+                + F.lit(rate / n) * F.coalesce(F.col(f"g{i}"), F.lit(0.0))
+            ).alias(_w(i))
             for i in range(k)
         ],
     )

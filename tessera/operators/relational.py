@@ -128,13 +128,12 @@ def augment_scalar(df: DataFrame, *sides: DataFrame) -> DataFrame:
         cols = side.columns
         checked = side.agg(
             F.count(F.lit(1)).alias("__n"), *[F.first(c, ignorenulls=False).alias(c) for c in cols]
-        ).select(
-            F.when(F.col("__n") <= 1, F.lit(True))
-            .otherwise(F.raise_error(F.lit("side table has more than one row")))
-            .alias("__ok"),
-            *cols,
+        ).where(
+            F.when(F.col("__n") <= 1, F.lit(True)).otherwise(
+                F.raise_error(F.lit("side table has more than one row"))
+            )
         )
-        out = out.crossJoin(F.broadcast(checked)).drop("__ok")
+        out = out.crossJoin(F.broadcast(checked.drop("__n")))
     return out
 
 

@@ -21,11 +21,12 @@ DOC_LINE_SCHEMA = "line_id bigint, source string, line string, file_no int"
 def doc_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of ``doc_lines`` rows from the Parquet files under ``landing``,
     ``files_per_batch`` files per micro-batch, oldest file first."""
-    return (
+    rows = (
         spark.readStream.schema(DOC_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
+    return rows.select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -104,8 +105,8 @@ def nb_model_incremental(spark: SparkSession, landing: str, out: str, checkpoint
     """Add each arriving file's word-label counts into the stored model.
 
     Version ``b`` of ``<out>/model`` is the newest older version plus the counts of
-    batch ``b``'s files not yet listed in ``<out>/files``; replaying a batch
-    recomputes the same version and a file already merged is skipped.
+    batch ``b``'s landing files not yet listed in ``<out>/files``; replaying a
+    batch recomputes the same version and a file already merged is skipped.
     """
     model_root, files_root = f"{out}/model", f"{out}/files"
 
@@ -114,9 +115,9 @@ def nb_model_incremental(spark: SparkSession, landing: str, out: str, checkpoint
         merged = (
             spark.read.parquet(version_path(files_root, prev))
             if prev is not None
-            else spark.createDataFrame([], "file_no int")
+            else spark.createDataFrame([], "source_file string")
         )
-        fresh = batch.join(merged, "file_no", "left_anti")
+        fresh = batch.join(merged, "source_file", "left_anti")
         docs = with_tokens(
             classify_doc_lines(fresh).where((F.col("status") == "valid") & (F.col("source") == "train"))
         )
@@ -128,7 +129,7 @@ def nb_model_incremental(spark: SparkSession, landing: str, out: str, checkpoint
         )
         new = old.unionByName(add).groupBy("word", "label").agg(F.sum("n").alias("n"))
         write_version(new, model_root, batch_id)
-        write_version(merged.unionByName(fresh.select("file_no")).distinct(), files_root, batch_id)
+        write_version(merged.unionByName(fresh.select("source_file")).distinct(), files_root, batch_id)
 
     _run(doc_line_stream(spark, landing).writeStream.foreachBatch(handle), checkpoint)
 
