@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,9 +65,25 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.least(F.greatest(z, F.lit(-CLAMP)), F.lit(CLAMP))))
 
 
-def margins(fx: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+# Largest weight table (buckets x labels x 8 bytes) copied to every task.
+MAX_BROADCAST_WEIGHT_BYTES = 512 * 1024 * 1024
+
+
+def weights_side(weights: DataFrame, k: int, n_buckets: int | None) -> DataFrame:
+    """The weight table, marked for broadcast when its size bound allows.
+
+    A weight table never has more rows than hash buckets, so ``n_buckets * k``
+    doubles bound its size before any data is read.  Beyond the limit the join
+    falls back to a shuffle on the feature.
+    """
+    if n_buckets is not None and n_buckets * (k + 1) * 8 <= MAX_BROADCAST_WEIGHT_BYTES:
+        return F.broadcast(weights)
+    return weights
+
+
+def margins(fx: DataFrame, weights: DataFrame, k: int, n_buckets: int | None = None) -> DataFrame:
     """``line_id, z0..zK``: summed weights of each line's features (0 when unknown)."""
-    joined = fx.join(weights, "feature", "left")
+    joined = fx.join(weights_side(weights, k, n_buckets), "feature", "left")
     return joined.groupBy("line_id").agg(
         *[F.coalesce(F.sum(_w(i)), F.lit(0.0)).alias(f"z{i}") for i in range(k)]
     )
@@ -74,25 +91,25 @@ def margins(fx: DataFrame, weights: DataFrame, k: int) -> DataFrame:
 
 @dataclass
 class Examples:
-    """Training examples: features by feature and by line, targets, and their count."""
+    """Training examples ``line_id, features, t0..tK`` hash-partitioned by line, and
+    their count; ``n_buckets`` bounds the number of distinct features."""
 
-    by_feature: DataFrame
-    by_line: DataFrame
-    targets: DataFrame
+    table: DataFrame
     count: int
+    n_buckets: int | None = None
 
 
-def prepare(features: DataFrame, tgt: DataFrame, store: bool = True) -> Examples:
-    """Explode ``line_id, features`` once.  With ``store`` (for many epochs) two
-    partitionings of it are checkpointed so each epoch's joins reuse them;
-    without it (a single step) the plan stays lazy."""
-    fx = features.select("line_id", F.explode("features").alias("feature"))
+def prepare(features: DataFrame, tgt: DataFrame, store: bool = True, n_buckets: int | None = None) -> Examples:
+    """Join features to targets once.  With ``store`` (for many epochs) the table is
+    hash-partitioned by line and persisted, so every epoch aggregates per line
+    without a shuffle; lost cache blocks are recomputed from the inputs."""
+    table = features.join(tgt, "line_id", "right").withColumn(
+        "features", F.coalesce("features", F.array().cast("array<int>"))
+    )
     if not store:
-        return Examples(fx, fx, tgt, tgt.count())
-    by_feature = cut_lineage(fx.repartition("feature"))
-    by_line = cut_lineage(fx.repartition("line_id"))
-    t = cut_lineage(tgt.repartition("line_id"))
-    return Examples(by_feature, by_line, t, t.count())
+        return Examples(table, table.count(), n_buckets)
+    table = table.repartition("line_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return Examples(table, table.count(), n_buckets)
 
 
 def empty_weights(spark, k: int) -> DataFrame:
@@ -100,25 +117,38 @@ def empty_weights(spark, k: int) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _line_margins(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
+    fx = ex.table.select("line_id", F.explode("features").alias("feature"))
+    return margins(fx, weights, k, ex.n_buckets)
+
+
 def gradient_step(ex: Examples, weights: DataFrame, k: int, rate: float, mu: float, m: int | None = None) -> DataFrame:
-    """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples."""
+    """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples.
+
+    Margins are summed per line next to the cached examples; the gradient is
+    summed per feature with partial aggregation, the step's only shuffle of
+    example data.
+    """
     factor = 1.0 - 2.0 * rate * mu
     if factor < 0:
         raise ValueError("rate * mu is too large: the decay factor would be negative")
     n = m if m is not None else ex.count
-    z = margins(ex.by_feature, weights, k)
-    g = ex.targets.join(z, "line_id").select(
-        "line_id", *[(F.col(f"t{i}") - sigmoid(F.col(f"z{i}"))).alias(f"g{i}") for i in range(k)]
+    z = _line_margins(ex, weights, k)
+    g = ex.table.join(z, "line_id").select(
+        "features", *[(F.col(f"t{i}") - sigmoid(F.col(f"z{i}"))).alias(f"g{i}") for i in range(k)]
     )
-    grad = ex.by_line.join(g, "line_id").groupBy("feature").agg(
+    grad = g.select(F.explode("features").alias("feature"), *[f"g{i}" for i in range(k)]).groupBy("feature").agg(
         *[F.sum(f"g{i}").alias(f"g{i}") for i in range(k)]
     )
-    return grad.join(weights, "feature", "full").select(
+    # The step's coefficients travel as a one-row table rather than literals, so
+    # every epoch runs the same generated code instead of compiling it anew.
+    coef = ex.table.sparkSession.createDataFrame([(factor, rate / n)], "_decay double, _scale double")
+    return grad.join(weights, "feature", "full").crossJoin(F.broadcast(coef)).select(
         "feature",
         *[
             (
-                F.lit(factor) * F.coalesce(_w(i), F.lit(0.0))
-                + F.lit(rate / n) * F.coalesce(F.col(f"g{i}"), F.lit(0.0))
+                F.col("_decay") * F.coalesce(_w(i), F.lit(0.0))
+                + F.col("_scale") * F.coalesce(F.col(f"g{i}"), F.lit(0.0))
             ).alias(_w(i))
             for i in range(k)
         ],
@@ -128,8 +158,8 @@ def gradient_step(ex: Examples, weights: DataFrame, k: int, rate: float, mu: flo
 def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
     """One row ``lcl``: sum of ``ln p`` for positive and ``ln(1 - p)`` for negative
     targets over all examples and labels; lines without features have p = 0.5."""
-    z = margins(ex.by_feature, weights, k)
-    t = ex.targets.join(z, "line_id", "left")
+    z = _line_margins(ex, weights, k)
+    t = ex.table.join(z, "line_id", "left")
     terms = []
     for i in range(k):
         p = sigmoid(F.coalesce(F.col(f"z{i}"), F.lit(0.0)))
@@ -150,7 +180,7 @@ def train(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Full-batch training, ``rate = eta / t^2`` at epoch ``t``.  Returns the wide
     weights and, when asked, ``epoch, lcl`` after every epoch."""
-    spark = ex.by_line.sparkSession
+    spark = ex.table.sparkSession
     weights = empty_weights(spark, k)
     store = IterationStore()
     lcl_rows = []
@@ -160,6 +190,7 @@ def train(
             row = log_likelihood(ex, weights, k).first()["lcl"]
             lcl_rows.append((t, float(row)))
     weights = store.final(weights)
+    ex.table.unpersist()
     lcl = spark.createDataFrame(lcl_rows, "epoch int, lcl double") if with_likelihood else None
     return weights, lcl
 
@@ -170,12 +201,12 @@ def long_weights(weights: DataFrame, labels: Sequence[str]) -> DataFrame:
     return weights.select("feature", F.inline(pairs)).select("label", "feature", "weight")
 
 
-def score(features: DataFrame, weights: DataFrame, labels: Sequence[str]) -> DataFrame:
+def score(features: DataFrame, weights: DataFrame, labels: Sequence[str], n_buckets: int | None = None) -> DataFrame:
     """``line_id, label, p`` for every line of ``features`` and label; a line without
     features scores 0.5 everywhere."""
     k = len(labels)
     fx = features.select("line_id", F.explode("features").alias("feature"))
-    z = margins(fx, weights, k)
+    z = margins(fx, weights, k, n_buckets)
     lines = features.select("line_id").join(z, "line_id", "left")
     pairs = F.array(
         *[

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
     """End to end: parse and validate lines, quarantine rejects, store the model
     tables, score the test lines and store the predictions, which are returned."""
     out = out or scratch_path(spark, "nb")
-    classified = classify_doc_lines(load_table(spark, root, "doc_lines"))
+    classified = classify_doc_lines(load_table(spark, root, "doc_lines")).persist(StorageLevel.MEMORY_AND_DISK)
     classified.where(F.col("status").isin("fields", "no_id")).select(
         "line_id", "file_no", "source", "line", F.col("status").alias("reason")
     ).write.mode("overwrite").parquet(f"{out}/rejects")
@@ -103,7 +104,8 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
         classified.where(F.col("status") == "valid").select(
             "line_id", "file_no", "source", "doc_id", "labels", "text"
         )
-    )
+    ).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
+    classified.unpersist()
     train, test = _split(docs)
     model = nb.train(train)
     model.counts.write.mode("overwrite").parquet(f"{out}/model/word_label_counts")
@@ -120,6 +122,7 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
     best.join(test.select("line_id", "doc_id"), "line_id").select(
         "line_id", "doc_id", "label", "score"
     ).write.mode("overwrite").parquet(f"{out}/predictions")
+    docs.unpersist()
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -162,8 +165,10 @@ def format_lines(spark: SparkSession, root: str, out: str | None = None) -> Data
         "line_id",
         F.concat_ws("\t", "doc_id", "label", fixed6("score")).alias("value"),
     )
-    write_text_lines(lines, out, "value", order_by=["line_id"])
-    return lines
+    lines.write.mode("overwrite").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    write_text_lines(stored, f"{out}/lines", "value", order_by=["line_id"])
+    return stored
 
 
 def store_and_reuse(

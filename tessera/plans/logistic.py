@@ -49,7 +49,7 @@ def lr_epoch_shuffle(spark: SparkSession, root: str, seed: int = 17) -> DataFram
 
 def _examples(spark: SparkSession, root: str, labels: list[str]) -> lr.Examples:
     train = _train_docs(spark, root)
-    return lr.prepare(_hashed(train, DEFAULT_BUCKETS), lr.targets(train, labels))
+    return lr.prepare(_hashed(train, DEFAULT_BUCKETS), lr.targets(train, labels), n_buckets=DEFAULT_BUCKETS)
 
 
 def _weights(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
@@ -80,7 +80,7 @@ def lr_train_sharded(spark: SparkSession, root: str, shards: int | None = None)
 
 def lr_score(spark: SparkSession, root: str) -> DataFrame:
     weights, labels = _weights(spark, root)
-    return lr.score(_hashed(_test_docs(spark, root), DEFAULT_BUCKETS), weights, labels)
+    return lr.score(_hashed(_test_docs(spark, root), DEFAULT_BUCKETS), weights, labels, DEFAULT_BUCKETS)
 
 
 def lr_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def lr_train_test(spark: SparkSession, root: str, out: str | None = None) -> Dat
     test = _test_docs(spark, root)
     k = len(labels)
     fx = _hashed(test, DEFAULT_BUCKETS)
-    z = lr.margins(fx.select("line_id", F.explode("features").alias("feature")), weights, k)
+    z = lr.margins(fx.select("line_id", F.explode("features").alias("feature")), weights, k, DEFAULT_BUCKETS)
     parts = [
         F.when(
             lr.sigmoid(F.coalesce(F.col(f"z{i}"), F.lit(0.0))) > 0.5,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import sig12
 from tessera.operators import phrases as ph
-from tessera.session import load_table, scratch_path
+from tessera.session import cut_lineage, load_table, scratch_path
 from tessera.sources.ngrams import read_bigram_counts as _bigrams
 from tessera.sources.ngrams import read_stopwords as _stop
 from tessera.sources.ngrams import read_unigram_counts as _unigrams
@@ -88,8 +88,10 @@ def top_phrases_by_period(spark: SparkSession, root: str, n: int = 50) -> DataFr
 def phrase_finding_job(spark: SparkSession, root: str, out: str | None = None, n: int = 10) -> DataFrame:
     """The ten best 1960s phrases as ``w1-w2:score`` lines, written best first."""
     out = out or scratch_path(spark, "phrases")
-    lines = top_phrases(spark, root, n).select(
-        "rank", F.concat("w1", F.lit("-"), "w2", F.lit(":"), sig12("score")).alias("value")
+    lines = cut_lineage(
+        top_phrases(spark, root, n).select(
+            "rank", F.concat("w1", F.lit("-"), "w2", F.lit(":"), sig12("score")).alias("value")
+        )
     )
     write_single_text_file(lines, out, ["rank"])
     return lines
@@ -102,7 +104,7 @@ def phrase_decades_job(spark: SparkSession, root: str, out: str | None = None, n
     periods = spark.createDataFrame(DECADE_WEIGHTS, "period int, w_phrase double")
     pairs = bigrams_without_stopwords(spark, root)
     scores = ph.scores_for_periods(pairs, _unigrams_without_stopwords(spark, root), periods, W_INFO)
-    top = ph.top_phrases_per_period(scores, n)
+    top = cut_lineage(ph.top_phrases_per_period(scores, n))
     (
         top.repartition("period")
         .sortWithinPartitions("period", "rank")

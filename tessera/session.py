@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,49 +46,45 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Reliable checkpoints survive the loss of an executor, unlike local ones.
+    The result has no lineage, survives the loss of any executor, and carries
+    real size statistics for the optimiser.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = scratch_path(spark, "state")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_own_table(spark: SparkSession, path: str) -> None:
+    """Delete a table this job wrote earlier in the same run."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
 class IterationStore:
     """Keeps the state of an iterative job between iterations.
 
-    Every iteration's state is persisted (memory, then disk) and materialised;
-    every ``cut_every``-th one is also written as a reliable checkpoint in the
-    shared folder, so lineage never grows past ``cut_every`` iterations and a lost
-    executor costs at most that many recomputed iterations.  The previous
-    iteration's cached copy is released once the new one is materialised.
+    Each iteration's state is written as a table in the shared folder (see
+    :func:`cut_lineage`), so plans stay one iteration deep and a lost executor
+    costs nothing but the running task.  The table of the iteration before is
+    removed once the new one is written.
     """
 
-    def __init__(self, cut_every: int = 5):
-        self.cut_every = max(1, cut_every)
-        self._held: DataFrame | None = None
-        self._n = 0
+    def __init__(self) -> None:
+        self._paths: list[str] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        self._n += 1
-        if self._n % self.cut_every == 0:
-            out = cut_lineage(df)
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-            out.count()
-        if self._held is not None:
-            self._held.unpersist()
-        self._held = out if out.is_cached else None
+        spark = df.sparkSession
+        path = scratch_path(spark, "iteration")
+        df.write.mode("overwrite").parquet(path)
+        out = spark.read.parquet(path)
+        if len(self._paths) >= 2:
+            remove_own_table(spark, self._paths.pop(0))
+        self._paths.append(path)
         return out
 
     def final(self, df: DataFrame) -> DataFrame:
-        """Checkpoint the last state so the result no longer depends on the cache."""
-        out = cut_lineage(df) if self._n % self.cut_every != 0 else df
-        if self._held is not None and self._held is not out:
-            self._held.unpersist()
-        self._held = None
-        return out
+        return df

@@ -162,7 +162,7 @@ def lr_stream_train(
         )
         for f in file_nos:
             part = docs.where(F.col("file_no") == f)
-            ex = lr.prepare(hashed_features(part, n_buckets), lr.targets(part, labels), store=False)
+            ex = lr.prepare(hashed_features(part, n_buckets), lr.targets(part, labels), store=False, n_buckets=n_buckets)
             if ex.count == 0:
                 continue
             weights = cut_lineage(lr.gradient_step(ex, weights, k, eta, mu))
