@@ -160,13 +160,17 @@ def lr_stream_train(
         weights = (
             spark.read.parquet(version_path(weights_root, prev)) if prev is not None else lr.empty_weights(spark, k)
         )
-        for f in file_nos:
+        stepped = False
+        for i, f in enumerate(file_nos):
             part = docs.where(F.col("file_no") == f)
             ex = lr.prepare(hashed_features(part, n_buckets), lr.targets(part, labels), store=False, n_buckets=n_buckets)
             if ex.count == 0:
                 continue
-            weights = cut_lineage(lr.gradient_step(ex, weights, k, eta, mu))
-        if file_nos:
+            weights = lr.gradient_step(ex, weights, k, eta, mu)
+            stepped = True
+            if i < len(file_nos) - 1:
+                weights = cut_lineage(weights)
+        if stepped:
             write_version(weights, weights_root, batch_id)
         docs.unpersist()
 
