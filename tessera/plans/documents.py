@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_tokens, fixed6
@@ -302,6 +302,23 @@ def label_set_doc_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(label_set, "label", "right").select("label", "position", "n_docs")
 
 
+
+def label_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How many valid lines carry each unordered pair of different labels: the
+    co-occurrence table behind multi-label analysis."""
+    return doc_label_pairs(spark, root).groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def nb_top_words_per_label(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent training words of every label, ties by word: a
+    per-label report read from the count table with a ranking window, whose rank
+    filter keeps at most ``n`` rows per label in each task before the shuffle."""
+    counts = nb_word_label_counts(spark, root)
+    w = Window.partitionBy("label").orderBy(F.desc("n"), F.asc("word"))
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
+        "label", "rank", "word", "n"
+    )
+
 # Reference statements in DuckDB SQL over the tables registered as views.
 # ASCII white space in RE2 needs \x0B spelled out: its \s leaves out VT.
 _WS = r"[ \t\n\x0B\f\r]"
@@ -507,3 +524,15 @@ FROM used u FULL OUTER JOIN label_set s ON u.label = s.label"""
 
 LABEL_SET_DOC_COUNTS_SQL = PARSED_DOCS_CTE + _LABEL_STATS_CTE + """
 SELECT s.label, s.position, ls.n_docs FROM label_set s LEFT JOIN ls ON ls.label = s.label"""
+
+LABEL_COOCCURRENCE_SQL = DOC_LABEL_PAIRS_SQL.replace(
+    "SELECT a.line_id, a.lab AS label_a, b.lab AS label_b",
+    "SELECT a.lab AS label_a, b.lab AS label_b, CAST(count(*) AS BIGINT) AS n_docs",
+) + "\nGROUP BY a.lab, b.lab"
+
+NB_TOP_WORDS_PER_LABEL_SQL = NB_WORD_LABEL_COUNTS_SQL.replace(
+    "SELECT word, label, CAST(count(*) AS BIGINT) AS n FROM wl GROUP BY word, label",
+    """, c AS (SELECT word, label, CAST(count(*) AS BIGINT) AS n FROM wl GROUP BY word, label)
+, r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY n DESC, word) AS rank FROM c)
+SELECT label, CAST(rank AS INTEGER) AS rank, word, n FROM r WHERE rank <= 20""",
+)
