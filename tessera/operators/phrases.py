@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import checked_side
+from tessera.session import cut_lineage
 
 
 def drop_stopwords(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -157,7 +158,11 @@ def top_phrases_per_period(scores: DataFrame, n: int) -> DataFrame:
 
 
 def scores_for_periods(
-    bigrams: DataFrame, unigrams: DataFrame, periods: DataFrame, w_info: float = 100.0
+    bigrams: DataFrame,
+    unigrams: DataFrame,
+    periods: DataFrame | None = None,
+    w_info: float = 100.0,
+    w_phrase: float = 1.0,
 ) -> DataFrame:
     """Phrase scores of every pair with each row of ``periods`` (``period, w_phrase``)
     as the foreground, in one job.
@@ -168,14 +173,24 @@ def scores_for_periods(
     expanded over the small, size-checked period table; that expansion happens
     inside the tasks and feeds the per-period top-k directly, without a shuffle
     of the expanded rows.
+
+    Without ``periods`` every period of the pairs is a foreground, weighted
+    ``w_phrase``.  The per-period sums of pairs and words are stored once as
+    tables in the shared folder, since every total and join reads them.
     """
+    pair_period = cut_lineage(
+        bigrams.groupBy("w1", "w2", "period").agg(F.sum("n").cast("bigint").alias("n"))
+    )
+    if periods is None:
+        periods = pair_period.select("period").distinct().withColumn("w_phrase", F.lit(w_phrase))
     per = checked_side(periods.select("period", "w_phrase"))
-    pair_period = bigrams.groupBy("w1", "w2", "period").agg(F.sum("n").cast("bigint").alias("n"))
     pairs = pair_period.groupBy("w1", "w2").agg(
         F.sum("n").cast("bigint").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("period", "n"))).alias("by_period"),
     )
-    word_period = unigrams.groupBy("word", "period").agg(F.sum("n").cast("bigint").alias("n"))
+    word_period = cut_lineage(
+        unigrams.groupBy("word", "period").agg(F.sum("n").cast("bigint").alias("n"))
+    )
     words = word_period.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("period", "n"))).alias("by_period")
     )

@@ -80,8 +80,7 @@ def top_phrases(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def top_phrases_by_period(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """Top ``n`` phrases with every period of the stop-filtered pairs as foreground."""
     pairs = bigrams_without_stopwords(spark, root)
-    periods = pairs.select("period").distinct().withColumn("w_phrase", F.lit(W_PHRASE))
-    scores = ph.scores_for_periods(pairs, _unigrams_without_stopwords(spark, root), periods, W_INFO)
+    scores = ph.scores_for_periods(pairs, _unigrams_without_stopwords(spark, root), None, W_INFO, W_PHRASE)
     return ph.top_phrases_per_period(scores, n)
 
 
