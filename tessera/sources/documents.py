@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are split on LF with one trailing CR removed; blank lines are rows and
     characters are kept exactly.
     """
-    raw = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
+    raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(F.regexp_replace("value", "\r$", "").alias("value"))
 
 

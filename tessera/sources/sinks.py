@@ -14,7 +14,8 @@ def write_text_lines(
     With ``order_by`` the lines are range-partitioned and sorted, so the part
     files read in name order give the lines in that order.
     """
-    out = df.select(F.col(value).alias("value") if isinstance(value, str) else value.alias("value"), *(order_by or []))
+    line = F.col(value) if isinstance(value, str) else value
+    out = df.select(line.alias("value"), *(order_by or []))
     if order_by:
         out = out.orderBy(*order_by)
     out.select("value").write.mode("overwrite").text(path)
