@@ -111,7 +111,9 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
     model.counts.write.mode("overwrite").parquet(f"{out}/model/word_label_counts")
     model.labels.write.mode("overwrite").parquet(f"{out}/model/label_stats")
     model.vocab.write.mode("overwrite").parquet(f"{out}/model/vocabulary")
-    model.vocab_size.write.mode("overwrite").parquet(f"{out}/model/vocab_size")
+    spark.read.parquet(f"{out}/model/vocabulary").agg(F.count(F.lit(1)).alias("v")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/model/vocab_size")
     stored = nb.NaiveBayesModel(
         counts=spark.read.parquet(f"{out}/model/word_label_counts"),
         labels=spark.read.parquet(f"{out}/model/label_stats"),
