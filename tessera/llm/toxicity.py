@@ -20,7 +20,7 @@ from tessera.llm.wordhash import TextBlock, text_blocks
 from tessera.session import load_table
 
 #: Labelled texts that the model is fitted to, at most.
-SAMPLE = 8000
+SAMPLE = 5000
 LANDMARKS = 48
 #: A letter of a subsequence may lie this many places behind its first letter.
 REACH = 4
@@ -145,22 +145,29 @@ def _subsequence_vectors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np
     return word, keys % _CODES, values / np.sqrt(np.bincount(word, values**2, len(words)))[word]
 
 
-def _landmark_vectors(landmarks: list[bytes]) -> np.ndarray:
-    """Subsequence vectors as columns."""
-    out = np.zeros((_CODES, len(landmarks)), np.float32)
-    word, code, value = _subsequence_vectors(landmarks)
-    out[code, word] = value
-    return out
+class _Landmarks:
+    """Subsequence vectors of the landmarks: ``vectors[place[code]]`` has the value of a code in each."""
 
+    def __init__(self, words: list[bytes]) -> None:
+        word, code, value = _subsequence_vectors(words)
+        used, at = np.unique(code, return_inverse=True)
+        self.vectors = np.zeros((len(used) + 1, len(words)), np.float32)
+        self.vectors[at + 1, word] = value
+        self.place = np.zeros(_CODES, np.int32)
+        self.place[used] = np.arange(1, len(used) + 1)
 
-def _kernel(words: list[bytes], vectors: np.ndarray) -> np.ndarray:
+    def bound(self) -> np.ndarray:
+        return self.vectors.max(axis=1)[self.place]
+
+
+def _kernel(words: list[bytes], landmarks: _Landmarks) -> np.ndarray:
     """Kernel value of each word and each landmark: a power of the cosine of their subsequence vectors."""
-    out = np.zeros((len(words), vectors.shape[1]))
+    out = np.zeros((len(words), landmarks.vectors.shape[1]))
     for k in range(0, len(words), 500):
         word, code, value = _subsequence_vectors(words[k : k + 500])
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
         if len(first):
-            out[k + word[first]] = np.add.reduceat(vectors[code] * value[:, None], first)
+            out[k + word[first]] = np.add.reduceat(landmarks.vectors[landmarks.place[code]] * value[:, None], first)
     return out**DEGREE
 
 
@@ -168,20 +175,20 @@ class _Reader:
     """Finds how close each row comes to each landmark."""
 
     def __init__(self, landmarks: list[bytes], bound: np.ndarray) -> None:
-        self.vectors, self.bound, self.known = _landmark_vectors(landmarks), bound, {}
+        self.landmarks, self.bound, self.known = _Landmarks(landmarks), bound, {}
 
     def nearest(self, block: TextBlock) -> np.ndarray:
         """For each row and landmark, the kernel value of the row's most similar term; 0 if none is suspect."""
         terms = terms_of(block)
         at = _suspects(terms, self.bound)
-        out = np.zeros((len(block.offsets) - 1, self.vectors.shape[1]), np.float32)
+        out = np.zeros((len(block.offsets) - 1, self.landmarks.vectors.shape[1]), np.float32)
         if not len(at):
             return out
         words = _spelled(terms, at)
         if len(self.known) > 50_000:
             self.known = {}
         if new := list({w for w in words if w not in self.known}):
-            self.known.update(zip(new, _kernel(new, self.vectors).astype(np.float32)))
+            self.known.update(zip(new, _kernel(new, self.landmarks).astype(np.float32)))
         row = terms.row[at]
         first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         out[row[first]] = np.maximum.reduceat(np.stack([self.known[w] for w in words]), first)
@@ -198,8 +205,9 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """
     toxic, clean = int(labels.sum()), int((1 - labels).sum())
     counts = (Counter(), Counter())
-    blocks = [(b, terms_of(b)) for b in text_blocks(pa.array(texts, pa.large_string()), BLOCK_BYTES)]
-    for block, terms in blocks:
+    column = pa.array(texts, pa.large_string())
+    for block in text_blocks(column, BLOCK_BYTES):
+        terms = terms_of(block)
         words = _spelled(terms, range(len(terms.row)))
         for row, word in set(zip(terms.row.tolist(), words)):
             if 3 <= len(word) <= 40:
@@ -214,16 +222,18 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     if not telling or not clean:
         return ToxicityModel([], np.zeros(0), np.zeros(1), 0.0, float(np.log((toxic + 1) / (clean + 1))))
     marks = telling[:LANDMARKS]
-    bound = _landmark_vectors(marks).max(axis=1)
-    likely = {w for _, terms in blocks for w in _spelled(terms, _suspects(terms, bound))} - set(telling)
+    bound = _Landmarks(marks).bound()
+    likely = set()
+    for terms in map(terms_of, text_blocks(column, BLOCK_BYTES)):
+        likely.update(_spelled(terms, _suspects(terms, bound)))
+    likely -= set(telling)
     harmless = sorted((w for w in likely if counts[0][w]), key=lambda w: (-counts[0][w], w))
     marks = marks + harmless[:LANDMARKS]
-    vectors = _landmark_vectors(marks)
-    values, axes = np.linalg.eigh(_kernel(marks, vectors))
+    values, axes = np.linalg.eigh(_kernel(marks, _Landmarks(marks)))
     keep = values > FLOOR * values.max()
     project = axes[:, keep] / np.sqrt(values[keep])
     reader = _Reader(marks, bound)
-    points = np.concatenate([reader.nearest(block) for block, _ in blocks]) @ project
+    points = np.concatenate([reader.nearest(block) for block in text_blocks(column, BLOCK_BYTES)]) @ project
     every = np.arange(points.shape[1])
     fitted = fit_hinge([(every, x) for x in points], 2 * labels - 1, len(every) + 1, COST)
     slope, offset = fit_probability(points @ fitted[:-1] + fitted[-1], labels)
