@@ -28,6 +28,7 @@ FILE_PAGES, BLOCK_CAPTURES = 20_000, 2000
 #: Bytes before compression in a gzip member.  Below 16 MiB the last byte of a member, the top of its
 #: length field, is zero; that byte is written as the line separator of Spark's text files.
 MEMBER_BYTES = 8_000_000
+_READ_BYTES = 4096
 _DATE = "1970-01-01T00:00:00Z"
 _FIELDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _CAPTURE = f"key string, path string, offset long, size long, {_FIELDS}"
@@ -98,8 +99,13 @@ def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
         start, content, wanted, header = at, b"", None, {}
         while wanted is None or len(content) < wanted:
             member = zlib.decompressobj(31)
-            content += member.decompress(memoryview(data)[at:])
-            at = len(data) - len(member.unused_data)
+            while not member.eof:
+                part = data[at : at + _READ_BYTES]
+                if not part:
+                    raise ValueError(f"archive ends within the record at {start}")
+                content += member.decompress(part)
+                at += len(part)
+            at -= len(member.unused_data)
             if wanted is None and (end := content.find(b"\r\n\r\n")) >= 0:
                 header = dict(line.split(": ", 1) for line in content[:end].decode().split("\r\n")[1:])
                 wanted = end + 8 + int(header["Content-Length"])
@@ -162,6 +168,7 @@ def write_index(captures: DataFrame, path: str) -> None:
         if rows:
             yield block()
 
+    captures = cut_lineage(captures)  # the sort reads it twice
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     ordered.mapInArrow(blocks, "first_key string, last_key string, lines binary").write.parquet(f"{path}/blocks")
     written = captures.sparkSession.read.parquet(f"{path}/blocks")
