@@ -21,17 +21,17 @@ def _col(c: Column | str) -> Column:
 
 def clean_line(line: Column | str) -> Column:
     """The line without its trailing CR and LF characters."""
-    return F.regexp_replace(_col(line), r"[\r\n]+$", "")
+    return F.regexp_replace(_col(line), r"[\r\n]+\z", "")
 
 
 def is_blank(text: Column | str) -> Column:
     """True when the text is empty or holds only ASCII white space."""
-    return _col(text).rlike(f"^[{ASCII_SPACE}]*$")
+    return _col(text).rlike(f"^[{ASCII_SPACE}]*\\z")
 
 
 def trim_ws(text: Column | str) -> Column:
     """The text without leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(text), f"^[{ASCII_SPACE}]+|[{ASCII_SPACE}]+$", "")
+    return F.regexp_replace(_col(text), f"^[{ASCII_SPACE}]+|[{ASCII_SPACE}]+\\z", "")
 
 
 def ascii_tokens(text: Column | str) -> Column:

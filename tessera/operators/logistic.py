@@ -28,15 +28,11 @@ from tessera.operators.relational import portable
 from tessera.session import IterationStore, cut_lineage
 
 CLAMP = 20.0
-# Largest label set that is held as columns.
-MAX_LABELS = 1_000
 
 
 def label_names(label_set: DataFrame) -> list[str]:
-    """Labels of the label set in ``position`` order; the set is size-checked."""
-    rows = label_set.select("label", "position").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"label set larger than {MAX_LABELS}")
+    """Labels of the label set in ``position`` order."""
+    rows = label_set.select("label", "position").collect()
     return [r["label"] for r in sorted(rows, key=lambda r: r["position"])]
 
 
@@ -142,7 +138,7 @@ def gradient_step(ex: Examples, weights: DataFrame, k: int, rate: float, mu: flo
     )
     # The step's coefficients travel as a one-row table rather than literals, so
     # every epoch runs the same generated code instead of compiling it anew.
-    coef = ex.table.sparkSession.createDataFrame([(factor, rate / n)], "_decay double, _scale double")
+    coef = ex.table.sparkSession.createDataFrame([(factor, rate / max(n, 1))], "_decay double, _scale double")
     return grad.join(weights, "feature", "full").crossJoin(F.broadcast(coef)).select(
         "feature",
         *[

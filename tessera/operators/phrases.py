@@ -19,17 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import checked_side
 from tessera.session import cut_lineage
 
 
 def drop_stopwords(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Pairs whose two words are both absent from the stop list (exact match).
 
-    The stop list is size-checked and broadcast, so both anti-joins run inside
-    the scan's tasks without a shuffle.
+    Spark broadcasts a stop list below its broadcast limit, so that both anti-joins
+    run inside the scan's tasks, and shuffles a larger one.
     """
-    stop = checked_side(stopwords.select("word"))
+    stop = stopwords.select("word")
     return bigrams.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti").join(
         stop.withColumnRenamed("word", "w2"), "w2", "left_anti"
     ).select("w1", "w2", "period", "n")
@@ -37,7 +36,7 @@ def drop_stopwords(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def drop_stop_unigrams(unigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Word rows whose word is not a stop word."""
-    return unigrams.join(checked_side(stopwords.select("word")), "word", "left_anti")
+    return unigrams.join(stopwords.select("word"), "word", "left_anti")
 
 
 def _is_fg(period: Column | int) -> Column:
@@ -183,7 +182,7 @@ def scores_for_periods(
     )
     if periods is None:
         periods = pair_period.select("period").distinct().withColumn("w_phrase", F.lit(w_phrase))
-    per = checked_side(periods.select("period", "w_phrase"))
+    per = periods.select("period", "w_phrase")
     pairs = pair_period.groupBy("w1", "w2").agg(
         F.sum("n").cast("bigint").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("period", "n"))).alias("by_period"),

@@ -21,9 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# Largest side table that may be copied to every task.
-MAX_SIDE_ROWS = 100_000
-
 
 def portable(fn: Callable) -> Callable:
     """Make ``fn`` travel to Python workers by value when it is defined in this
@@ -104,19 +101,10 @@ def join_to(right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> Ca
     return lambda left: join(left, right, on, how)
 
 
-def checked_side(side: DataFrame, max_rows: int = MAX_SIDE_ROWS) -> DataFrame:
-    """Return ``side`` marked for broadcast after checking it has at most ``max_rows``."""
-    n = side.count()
-    if n > max_rows:
-        raise ValueError(f"side table has {n} rows, more than the {max_rows} allowed")
-    return F.broadcast(side)
-
-
-def augment_rows(df: DataFrame, side: DataFrame, name: str, max_rows: int = MAX_SIDE_ROWS) -> DataFrame:
+def augment_rows(df: DataFrame, side: DataFrame, name: str) -> DataFrame:
     """Attach the whole small relation ``side`` to every row as an array of structs
     ``name`` (an empty array when ``side`` is empty)."""
     one_row = side.agg(F.collect_list(F.struct(*side.columns)).alias(name))
-    checked_side(side, max_rows)
     return df.crossJoin(F.broadcast(one_row))
 
 

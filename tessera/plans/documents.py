@@ -38,9 +38,11 @@ def read_labeled_docs(spark: SparkSession, root: str) -> DataFrame:
     return documents(spark, root)
 
 
-def doc_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined lines with their reason."""
-    return _rejects(load_table(spark, root, "doc_lines"))
+def doc_line_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantined lines with their reason, stored as a table at ``out`` and read back."""
+    out = out or scratch_path(spark, "rejects")
+    _rejects(load_table(spark, root, "doc_lines")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +147,7 @@ def nb_event_count_job(spark: SparkSession, root: str, out: str | None = None) -
     events = nb.event_counts(train).select(nb.event_key().alias("key"), "n")
     lines = events.select("key", F.concat("key", F.lit("\t"), F.col("n").cast("string")).alias("value"))
     write_keyed_lines(lines, out, "key", NB_EVENT_FILES)
-    return spark.read.text(out)
+    return spark.read.option("lineSep", "\n").text(out)
 
 
 def nb_word_label_map(spark: SparkSession, root: str) -> DataFrame:

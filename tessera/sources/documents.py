@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     characters are kept exactly.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return raw.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def parse_labels(field: Column) -> Column:

@@ -52,3 +52,14 @@ def test_folds_maps_and_user_functions(spark):
 
     out = rel.group_combine(df, ["k"], total, total, "k string, v long", "k string, v long", salt_buckets=4)
     assert {r.k: r.v for r in out.collect()} == {"a": 3, "b": 5}
+
+
+def test_large_stop_lists_and_label_sets_are_used_whole(spark):
+    from tessera.operators.logistic import label_names
+    from tessera.operators.phrases import drop_stop_unigrams
+
+    stop = spark.range(100_001).selectExpr("cast(id as string) as word")
+    words = spark.createDataFrame([("100000",), ("other",)], "word string")
+    assert [r.word for r in drop_stop_unigrams(words, stop).collect()] == ["other"]
+    labels = spark.range(1_001).selectExpr("cast(id as string) as label", "cast(id as int) as position")
+    assert len(label_names(labels)) == 1_001

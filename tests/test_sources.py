@@ -81,3 +81,8 @@ def test_phrase_score_lines(spark):
         f.write("red-apple:62.401028\nx:y-z:1.5e-05\n\nnocolon\nbad:zz\n")
     got = sorted((r.phrase, r.score) for r in read_phrase_scores(spark, folder).collect())
     assert got == [("red-apple", 62.401028), ("x:y-z", 1.5e-05)]
+
+
+def test_only_one_trailing_cr_is_removed(spark, tmp_path):
+    (tmp_path / "lines.txt").write_bytes(b"abc\r\r\nabc\r\nabc\n")
+    assert [r.value for r in read_lines(spark, str(tmp_path)).collect()] == ["abc\r", "abc", "abc"]
