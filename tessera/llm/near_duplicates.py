@@ -32,11 +32,23 @@ IDF_SHARE = 1 / 16
 #: Documents and characters compared in one piece of work; larger groups are compared block by block.
 BLOCK_DOCS = 1024
 BLOCK_CHARS = 6_000_000
+#: Candidates are marked in this many words of 64 bits, at most so many rows, before texts are shuffled.
+MARK_WORDS = 1 << 18
 
-_LEVELS = 4096
-_gamma = np.sort(np.random.Generator(np.random.PCG64(11)).gamma(2.0, 1.0, _LEVELS * 64))
-#: Quantiles of the Gamma(2, 1) distribution.
-_GAMMA = _gamma.reshape(_LEVELS, 64).mean(1).astype(np.float32)
+#: Bytes of text sampled at a time, so that the arrays of a step stay in the processor's cache.
+SAMPLE_BYTES = 1 << 18
+
+
+def _gamma_quantiles(n: int) -> np.ndarray:
+    """``n`` equally likely values of a Gamma(2, 1) variable, ascending."""
+    x = np.geomspace(1e-4, 64, 1 << 16)
+    return np.interp((np.arange(n) + 0.5) / n, 1 - (1 + x) * np.exp(-x), x)
+
+
+#: Each sample takes 32 random bits of a shingle: ten name the width of the steps of the weight scale, six
+#: their shift, and 16 the logarithm of a Gamma(2, 1) value.
+_WIDTH = _gamma_quantiles(1024).astype(np.float32)
+_LOG_GAMMA = np.log(_gamma_quantiles(1 << 16)).astype(np.float32)
 
 
 def _whole_row(hashes: np.ndarray) -> np.uint64:
@@ -68,7 +80,7 @@ def _shingles(words: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _row_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, rows, row of each shingle, shingle, count) for runs of at most 65,535 rows."""
     for part in range(0, len(column), 1 << 15):
-        for block in text_blocks(column[part : part + (1 << 15)]):
+        for block in text_blocks(column[part : part + (1 << 15)], SAMPLE_BYTES):
             yield part + block.first, len(block.offsets) - 1, *_shingles(word_hashes(block))
 
 
@@ -103,21 +115,18 @@ def _samples(rows: int, row: np.ndarray, shingles: np.ndarray, weights: np.ndarr
         return keys
     at = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     log_weight = np.log(weights)
-    step = np.float32(1 / _LEVELS)
-    tail = np.float32(2.0**-20)
     for band in range(BANDS):
         key = np.full(len(at), band + 1, np.uint64)
-        for k in range(band * BAND_SAMPLES, (band + 1) * BAND_SAMPLES):
-            x = mix(shingles + np.uint64((k + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-            r = _GAMMA[x & np.uint64(_LEVELS - 1)]
-            shift = ((x >> np.uint64(12)) & np.uint64(_LEVELS - 1)).astype(np.float32) * step
-            u = ((x >> np.uint64(24)) & np.uint64(0xFFFFF)).astype(np.float32) + np.float32(0.5)
-            v = (x >> np.uint64(44)).astype(np.float32) + np.float32(0.5)
-            c = -np.log((u * tail) * (v * tail))
-            level = np.floor(log_weight / r + shift)
-            value = np.log(c) - r * (level - shift + np.float32(1))
-            least = np.minimum.reduceat(value, at)
-            key = mix(key * np.uint64(31) + least.view(np.uint32))
+        for k in range(band * BAND_SAMPLES, (band + 1) * BAND_SAMPLES, 2):
+            bits = mix(shingles + np.uint64((k + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)).view(np.uint16)
+            for part in (0, 2):
+                step = bits[part::4].astype(np.intp)
+                width = _WIDTH[step >> 6]
+                shift = (step & 63).astype(np.float32) * np.float32(1 / 64)
+                level = np.floor(log_weight / width + shift)
+                value = _LOG_GAMMA[bits[part + 1 :: 4].astype(np.intp)] - width * (level - shift + np.float32(1))
+                least = np.minimum.reduceat(value, at)
+                key = mix(key * np.uint64(31) + least.view(np.uint32))
         keys[row[at], band] = key.view(np.int64)
     return keys
 
@@ -149,7 +158,7 @@ def sketch_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 def _similar_pairs(texts: list[str], weights: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs i < j of texts whose weighted Jaccard similarity reaches ``similarity``."""
-    rows, features, values = [], [], []
+    rows, keys, values = [], [], []
     for first, _, row, shingles, counts in _row_blocks(pa.array(texts, pa.large_string())):
         weight = weights[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
         for copy in range(int(counts.max(initial=0))):
@@ -157,17 +166,17 @@ def _similar_pairs(texts: list[str], weights: np.ndarray, similarity: float) ->
             # weight of shared shingles is the sum of the smaller counts
             more = counts > copy
             rows.append(row[more] + first)
-            features.append(shingles[more] + np.uint64(copy << 48))
+            keys.append(shingles[more] + np.uint64(copy << 48))
             values.append(weight[more])
             if copy >= 64:  # the rest of a long repetition as one shingle per count
                 rest = counts > copy + 1
                 for r, s, w, n in zip(row[rest], shingles[rest], weight[rest], counts[rest]):
                     rows.append(np.full(n - copy - 1, r + first))
-                    features.append(mix(s + np.arange(copy + 1, n, dtype=np.uint64) * np.uint64(1 << 48)))
+                    keys.append(mix(s + np.arange(copy + 1, n, dtype=np.uint64) * np.uint64(1 << 48)))
                     values.append(np.full(n - copy - 1, w))
                 break
     row, value = np.concatenate(rows), np.concatenate(values)
-    _, feature, seen = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+    _, feature, seen = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     n = len(texts)
     total = np.bincount(row, value, n)
     shared = np.cumsum(seen > 1) - 1
@@ -176,8 +185,9 @@ def _similar_pairs(texts: list[str], weights: np.ndarray, similarity: float) ->
     order = np.argsort(feature, kind="stable")
     row, value, feature = row[order], value[order], feature[order]
     both = np.zeros((n, n), np.float32)
-    width = max(64, (1 << 22) // n)
-    for low in range(0, int(feature[-1]) + 1 if len(feature) else 0, width):
+    features = int(feature[-1]) + 1 if len(feature) else 0
+    width = max(1, min(features, max(64, (1 << 22) // n)))
+    for low in range(0, features, width):
         a, b = np.searchsorted(feature, (low, low + width))
         part = np.zeros((n, width), np.float32)
         part[row[a:b], feature[a:b] - low] = np.sqrt(value[a:b])
@@ -239,6 +249,18 @@ def _text_key() -> Column:
     return F.coalesce(F.unhex(F.md5("text")), F.encode(of_null, "UTF-8"))
 
 
+def _marked(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose text_key may be in ``candidates``; none that is in it is missing.
+
+    The marks have a fixed size whatever the input, so they can be broadcast.  They spare most texts
+    without candidates a shuffle; a corpus with very many candidates fills them and shuffles more.
+    """
+    place = F.xxhash64("text_key")
+    word, bit = F.pmod(place, F.lit(MARK_WORDS)), F.expr("shiftleft(1L, cast(shiftright(xxhash64(text_key), 40) & 63 as int))")
+    marks = candidates.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(marks), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of near copies of each document: ``(doc_id, text_key, class_key, class_id)``.
 
@@ -269,7 +291,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("text_key", "doc_id", "component", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     )
-    groups = own.join(cut_lineage(grouped), ["text_key", "doc_id"]).withColumnRenamed("text_key", "node")
+    grouped = cut_lineage(grouped)
+    groups = _marked(own, grouped).join(grouped, ["text_key", "doc_id"]).withColumnRenamed("text_key", "node")
     links = cut_lineage(verified_links(groups, weights, similarity))
     classes = shared_key_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
 
