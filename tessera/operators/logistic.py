@@ -28,6 +28,8 @@ from tessera.operators.relational import portable
 from tessera.session import IterationStore, cut_lineage
 
 CLAMP = 20.0
+#: Shards of the per-example trainer.  The model depends on it, so it doesn't follow the size of the input.
+SHARDS = 8
 
 
 def label_names(label_set: DataFrame) -> list[str]:
@@ -40,10 +42,11 @@ def _w(i: int) -> str:
     return f"w{i}"
 
 
-def targets(docs: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """``line_id, t0..tK``: 1.0 where the line carries the label, else 0.0."""
+def targets(docs: DataFrame, labels: Sequence[str], *keep: str) -> DataFrame:
+    """``line_id``, the columns ``keep`` and ``t0..tK``: 1.0 where the line carries the label, else 0.0."""
     return docs.select(
         "line_id",
+        *keep,
         *[F.array_contains("labels", F.lit(lab)).cast("double").alias(f"t{i}") for i, lab in enumerate(labels)],
     )
 
@@ -95,11 +98,11 @@ class Examples:
     n_buckets: int | None = None
 
 
-def prepare(features: DataFrame, tgt: DataFrame, store: bool = True, n_buckets: int | None = None) -> Examples:
-    """Join features to targets once.  With ``store`` (for many epochs) the table is
+def prepare(features: DataFrame, tgt: DataFrame | None = None, store: bool = True, n_buckets: int | None = None) -> Examples:
+    """Join features to targets once; without ``tgt``, ``features`` holds them already.  With ``store`` (for many epochs) the table is
     hash-partitioned by line and persisted, so every epoch aggregates per line
     without a shuffle; lost cache blocks are recomputed from the inputs."""
-    table = features.join(tgt, "line_id", "right").withColumn(
+    table = (features if tgt is None else features.join(tgt, "line_id", "right")).withColumn(
         "features", F.coalesce("features", F.array().cast("array<int>"))
     )
     if not store:
@@ -121,34 +124,26 @@ def _line_margins(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
 def gradient_step(ex: Examples, weights: DataFrame, k: int, rate: float, mu: float, m: int | None = None) -> DataFrame:
     """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples.
 
-    Margins are summed per line next to the cached examples; the gradient is
-    summed per feature with partial aggregation, the step's only shuffle of
-    example data.
+    Margins are summed per line next to the cached examples; decayed weights and
+    gradient rows are then summed per feature in one aggregate, the step's only
+    shuffle of example data.
     """
     factor = 1.0 - 2.0 * rate * mu
     if factor < 0:
         raise ValueError("rate * mu is too large: the decay factor would be negative")
     n = m if m is not None else ex.count
     z = _line_margins(ex, weights, k)
-    g = ex.table.join(z, "line_id").select(
-        "features", *[(F.col(f"t{i}") - sigmoid(F.col(f"z{i}"))).alias(f"g{i}") for i in range(k)]
-    )
-    grad = g.select(F.explode("features").alias("feature"), *[f"g{i}" for i in range(k)]).groupBy("feature").agg(
-        *[F.sum(f"g{i}").alias(f"g{i}") for i in range(k)]
-    )
     # The step's coefficients travel as a one-row table rather than literals, so
     # every epoch runs the same generated code instead of compiling it anew.
-    coef = ex.table.sparkSession.createDataFrame([(factor, rate / max(n, 1))], "_decay double, _scale double")
-    return grad.join(weights, "feature", "full").crossJoin(F.broadcast(coef)).select(
-        "feature",
-        *[
-            (
-                F.col("_decay") * F.coalesce(_w(i), F.lit(0.0))
-                + F.col("_scale") * F.coalesce(F.col(f"g{i}"), F.lit(0.0))
-            ).alias(_w(i))
-            for i in range(k)
-        ],
+    coef = F.broadcast(
+        ex.table.sparkSession.createDataFrame([(factor, rate / max(n, 1))], "_decay double, _scale double")
+    )
+    gradient = ex.table.join(z, "line_id").crossJoin(coef).select(
+        "features", *[(F.col("_scale") * (F.col(f"t{i}") - sigmoid(F.col(f"z{i}")))).alias(_w(i)) for i in range(k)]
     )
+    gradient = gradient.select(F.explode("features").alias("feature"), *[_w(i) for i in range(k)])
+    decayed = weights.crossJoin(coef).select("feature", *[(F.col("_decay") * F.col(_w(i))).alias(_w(i)) for i in range(k)])
+    return decayed.unionByName(gradient).groupBy("feature").agg(*[F.sum(_w(i)).alias(_w(i)) for i in range(k)])
 
 
 def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
@@ -293,8 +288,7 @@ def train_sharded(
     epochs: int = 20,
     eta: float = 0.5,
     mu: float = 0.1,
-    shards: int | None = None,
-    examples_per_shard: int = 20_000,
+    shards: int = SHARDS,
     seed: int = 17,
 ) -> DataFrame:
     """Per-example lazy-regularised SGD on shards, weights averaged after each epoch
@@ -304,8 +298,6 @@ def train_sharded(
     sequential per-example rule."""
     spark = features.sparkSession
     ex = cut_lineage(features.join(tgt, "line_id").repartition("line_id"))
-    m = ex.count()
-    s_count = shards or max(1, math.ceil(m / examples_per_shard))
     order = cut_lineage(epoch_order(ex.select("line_id"), epochs, seed))
     weights = empty_weights(spark, k)
     store = IterationStore()
@@ -317,7 +309,7 @@ def train_sharded(
         if factor < 0:
             raise ValueError("eta * mu is too large: the decay factor would be negative")
         ordered = ex.join(order.where(F.col("epoch") == t).select("line_id", "rank"), "line_id").withColumn(
-            "shard", F.pmod(F.col("rank"), F.lit(s_count)).cast("int")
+            "shard", F.pmod(F.col("rank"), F.lit(shards)).cast("int")
         )
         shard_feats = ordered.select(
             (F.col("shard") + F.lit(0)).alias("shard"), F.explode("features").alias("feature")
@@ -333,7 +325,7 @@ def train_sharded(
         )
         sizes = ordered.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
         keep = sizes.agg(
-            (F.sum(F.pow(F.lit(factor), F.col("n"))) + F.lit(s_count) - F.count(F.lit(1))).alias("keep")
+            (F.sum(F.pow(F.lit(factor), F.col("n"))) + F.lit(shards) - F.count(F.lit(1))).alias("keep")
         )
         summed = deltas.groupBy("feature").agg(*[F.sum(c).alias(f"d{i}") for i, c in enumerate(cols)])
         weights = store.keep(
@@ -343,7 +335,7 @@ def train_sharded(
                 "feature",
                 *[
                     ((F.coalesce(c, F.lit(0.0)) * F.col("keep") + F.coalesce(f"d{i}", F.lit(0.0)))
-                     / F.lit(float(s_count))).alias(c)
+                     / F.lit(float(shards))).alias(c)
                     for i, c in enumerate(cols)
                 ],
             )

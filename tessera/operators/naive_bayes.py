@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 @dataclass
 class NaiveBayesModel:
@@ -95,12 +97,28 @@ def term_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def word_rows(model: NaiveBayesModel) -> DataFrame:
+    """One row per training word with its label counts, stored: ``word, by_label``.
+
+    Terms are joined to it once, and since it is a stored table, adaptive execution
+    can split the terms of a word that stands in very many lines.
+    """
+    count = F.when(F.col("label").isNotNull(), F.struct("label", "n"))
+    rows = model.vocab.join(model.counts, "word", "left")
+    return cut_lineage(rows.groupBy("word").agg(F.collect_list(count).alias("by_label")))
+
+
+def known_terms(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``term_counts`` of the words that have a row in ``words``, with its columns."""
+    return term_counts(docs).join(words, "word")
+
+
 def scores(model: NaiveBayesModel, test_docs: DataFrame) -> DataFrame:
     """``line_id, label, score`` for every test line with a known token and every label."""
-    known = term_counts(test_docs).join(model.vocab, "word", "left_semi")
+    known = known_terms(test_docs, word_rows(model))
     m = known.groupBy("line_id").agg(F.sum("tf").alias("m"))
     partial = (
-        known.join(model.counts, "word")
+        known.select("line_id", "tf", F.inline("by_label"))
         .groupBy("line_id", "label")
         .agg(F.sum(F.col("tf") * F.log1p(F.col("n"))).alias("s"))
     )

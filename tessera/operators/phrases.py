@@ -75,9 +75,10 @@ def ngram_totals(pair_counts: DataFrame, word_counts: DataFrame) -> DataFrame:
 def bigram_with_unigrams(pair_counts: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Adds ``u1`` and ``u2``, each word's foreground count, 0 when unknown.
 
-    A hot first word makes a skewed join key; adaptive execution splits that
-    partition or broadcasts the word table when it is small enough.
+    The word counts are stored first.  A join with a fresh aggregate on the same key
+    can't be split, so a word that starts very many pairs would stay in one task.
     """
+    word_counts = cut_lineage(word_counts)
     u1 = word_counts.select(F.col("word").alias("w1"), F.col("u").alias("u1"))
     u2 = word_counts.select(F.col("word").alias("w2"), F.col("u").alias("u2"))
     return (
@@ -190,8 +191,11 @@ def scores_for_periods(
     word_period = cut_lineage(
         unigrams.groupBy("word", "period").agg(F.sum("n").cast("bigint").alias("n"))
     )
-    words = word_period.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("period", "n"))).alias("by_period")
+    # Stored, so that adaptive execution can split the pairs of a frequent word.
+    words = cut_lineage(
+        word_period.groupBy("word").agg(
+            F.map_from_entries(F.collect_list(F.struct("period", "n"))).alias("by_period")
+        )
     )
 
     pair_fg_tot = pair_period.groupBy("period").agg(F.sum("n").cast("bigint").alias("fg_tot"))

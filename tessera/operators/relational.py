@@ -31,12 +31,6 @@ def portable(fn: Callable) -> Callable:
     return fn
 
 
-def map_rows(df: DataFrame, *exprs: Column | str, **named: Column) -> DataFrame:
-    """Replace each row by the given expressions (a projection)."""
-    cols = list(exprs) + [c.alias(n) for n, c in named.items()]
-    return df.select(*cols)
-
-
 def flat_map_rows(df: DataFrame, array_expr: Column, name: str, *keep: str) -> DataFrame:
     """Replace each row by zero or more rows, one per element of ``array_expr``.
 
@@ -49,11 +43,6 @@ def flat_map_rows(df: DataFrame, array_expr: Column, name: str, *keep: str) -> D
     return exploded
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep the rows whose predicate is true (null counts as false)."""
-    return df.where(F.coalesce(predicate.cast("boolean"), F.lit(False)))
-
-
 def join(
     left: DataFrame,
     right: DataFrame,
@@ -96,11 +85,6 @@ def join_multiway(inputs: Sequence[DataFrame], on: Sequence[str] | str, null_saf
     return reduce(lambda a, b: join(a, b, on, "inner", null_safe), inputs)
 
 
-def join_to(right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
-    """``df.transform(join_to(other, key))`` continues a pipeline with one more join."""
-    return lambda left: join(left, right, on, how)
-
-
 def augment_rows(df: DataFrame, side: DataFrame, name: str) -> DataFrame:
     """Attach the whole small relation ``side`` to every row as an array of structs
     ``name`` (an empty array when ``side`` is empty)."""
@@ -125,26 +109,6 @@ def augment_scalar(df: DataFrame, *sides: DataFrame) -> DataFrame:
     return out
 
 
-def group_list(df: DataFrame, by: Sequence[str] | str, retaining: Column | str | None = None, name: str = "rows") -> DataFrame:
-    """Collect each group's rows (or only their retained value), sorted so the
-    result does not depend on partitioning.  Null is a key like any other."""
-    keys = [by] if isinstance(by, str) else list(by)
-    value = F.struct(*[c for c in df.columns if c not in keys]) if retaining is None else (
-        F.col(retaining) if isinstance(retaining, str) else retaining
-    )
-    return df.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(name))
-
-
-def group_count(df: DataFrame, by: Sequence[str] | str) -> DataFrame:
-    """Rows per group, column ``n``."""
-    return df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-
-
-def group_sum(df: DataFrame, by: Sequence[str] | str, value: str, name: str = "total") -> DataFrame:
-    """Sum of ``value`` per group."""
-    return df.groupBy(by).agg(F.sum(value).alias(name))
-
-
 def group_fold(
     df: DataFrame, by: Sequence[str] | str, value: str, init: Column, step: Callable[[Column, Column], Column], name: str = "acc"
 ) -> DataFrame:
@@ -167,8 +131,8 @@ def group_combine(
     salt_of: Column | None = None,
 ) -> DataFrame:
     """Two-level user aggregate for a hot key: ``fold`` makes partials per
-    (key, salt) bucket, then ``merge`` combines a key's partials.  No single task
-    ever holds a whole large group."""
+    (key, salt) bucket, then ``merge`` combines a key's partials.  The salt is a hash
+    of the row unless ``salt_of`` is given; pass a row id where many rows are equal."""
     keys = list(by)
     salt = salt_of if salt_of is not None else F.xxhash64(*df.columns)
     salted = df.withColumn("__salt", F.pmod(salt, F.lit(salt_buckets)))
@@ -188,43 +152,11 @@ def merge_maps(df: DataFrame, by: str, map_col: str) -> DataFrame:
     return group_to_map(summed, by, "__k", "__v", map_col)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """SQL ``DISTINCT``: nulls are equal to nulls and no row is dropped for being empty."""
-    return df.distinct()
-
-
 def union_distinct(*inputs: DataFrame) -> DataFrame:
     """Union of any number of inputs by column name, with duplicates removed."""
     return reduce(lambda a, b: a.unionByName(b), inputs).distinct()
 
 
-def union_to(*more: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """``df.transform(union_to(a, b))`` continues a pipeline with a deduplicating union."""
-    return lambda df: union_distinct(df, *more)
-
-
 def udf_scalar(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
     """Wrap a vectorised function of pandas Series as a pandas UDF (Arrow batches)."""
     return F.pandas_udf(portable(fn), return_type)
-
-
-def udf_table(
-    df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    """Apply a generator of rows to every batch of rows with ``mapInPandas``."""
-
-    portable(fn)
-
-    def batches(it):
-        for pdf in it:
-            yield fn(pdf)
-
-    return df.mapInPandas(batches, schema)
-
-
-def udf_aggregate(
-    df: DataFrame, by: Sequence[str] | str, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    """User accumulator over each group with ``applyInPandas``; for hot keys prefer
-    :func:`group_combine`."""
-    return df.groupBy(by).applyInPandas(portable(fn), schema)

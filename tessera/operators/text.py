@@ -20,12 +20,12 @@ def tokenize_corpus(docs: DataFrame) -> DataFrame:
     return docs.select("line_id", F.posexplode(ascii_tokens("text")).alias("pos", "token"))
 
 
-def hashed_features(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``line_id, features``: the ascending distinct hash buckets of a line's tokens.
+def hashed_features(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS, *keep: str) -> DataFrame:
+    """``line_id, features`` and the columns ``keep``: the ascending distinct hash buckets of a line's tokens.
 
     Each distinct token of a line is hashed once, inside the line's own task, so
     no shuffle is needed; a line without tokens gets an empty array.
     """
     distinct_tokens = F.array_distinct(ascii_tokens("text"))
     buckets = F.transform(distinct_tokens, lambda t: hash_bucket(t, n_buckets))
-    return docs.select("line_id", F.array_sort(F.array_distinct(buckets)).alias("features"))
+    return docs.select("line_id", F.array_sort(F.array_distinct(buckets)).alias("features"), *keep)

@@ -10,7 +10,7 @@ from tessera.functions.text import ascii_tokens, fixed6
 from tessera.operators import naive_bayes as nb
 from tessera.operators.relational import augment_rows, augment_scalar
 from tessera.operators.text import tokenize_corpus as _tokenize, with_tokens
-from tessera.session import load_table, scratch_path
+from tessera.session import cut_lineage, load_table, scratch_path
 from tessera.sources.documents import classify_doc_lines
 from tessera.sources.documents import doc_line_rejects as _rejects
 from tessera.sources.documents import read_labeled_docs as _parse
@@ -98,7 +98,7 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
     """End to end: parse and validate lines, quarantine rejects, store the model
     tables, score the test lines and store the predictions, which are returned."""
     out = out or scratch_path(spark, "nb")
-    classified = classify_doc_lines(load_table(spark, root, "doc_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_doc_lines(load_table(spark, root, "doc_lines"))
     classified.where(F.col("status").isin("fields", "no_id")).select(
         "line_id", "file_no", "source", "line", F.col("status").alias("reason")
     ).write.mode("overwrite").parquet(f"{out}/rejects")
@@ -107,7 +107,6 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
             "line_id", "file_no", "source", "doc_id", "labels", "text"
         )
     ).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
-    classified.unpersist()
     train, test = _split(docs)
     model = nb.train(train)
     model.counts.write.mode("overwrite").parquet(f"{out}/model/word_label_counts")
@@ -146,8 +145,9 @@ def nb_event_count_job(spark: SparkSession, root: str, out: str | None = None) -
     train, _ = _split(_tokenized(spark, root))
     events = nb.event_counts(train).select(nb.event_key().alias("key"), "n")
     lines = events.select("key", F.concat("key", F.lit("\t"), F.col("n").cast("string")).alias("value"))
+    lines = cut_lineage(lines)
     write_keyed_lines(lines, out, "key", NB_EVENT_FILES)
-    return spark.read.option("lineSep", "\n").text(out)
+    return lines.select("value")
 
 
 def nb_word_label_map(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def format_lines(spark: SparkSession, root: str, out: str | None = None) -> Data
     )
     lines.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    write_text_lines(stored, f"{out}/lines", "value", order_by=["line_id"])
+    write_text_lines(stored, f"{out}/lines", "value")
     return stored
 
 

@@ -15,10 +15,10 @@ from tessera.sources.sinks import write_text_lines
 
 EPOCHS = 20
 # Full-batch steps average the gradient, so they take a larger rate than the
-# per-example rule; 2 * eta * mu = 1 as in the reference's settings.
+# per-example rule; 2 * eta * mu = 1.
 ETA = 50.0
 MU = 0.01
-# Per-example (sharded) training keeps the reference's rate with a smaller mu.
+# Per-example (sharded) training keeps a usual rate with a smaller mu.
 SGD_ETA = 0.5
 SGD_MU = 0.1
 
@@ -48,18 +48,20 @@ def lr_epoch_shuffle(spark: SparkSession, root: str, seed: int = 17) -> DataFram
 
 
 def _examples(spark: SparkSession, root: str, labels: list[str]) -> lr.Examples:
-    train = _train_docs(spark, root)
-    return lr.prepare(_hashed(train, DEFAULT_BUCKETS), lr.targets(train, labels), n_buckets=DEFAULT_BUCKETS)
+    rows = _hashed(_train_docs(spark, root), DEFAULT_BUCKETS, "labels")
+    return lr.prepare(lr.targets(rows, labels, "features"), n_buckets=DEFAULT_BUCKETS)
 
 
-def _weights(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def _weights(
+    spark: SparkSession, root: str, epochs: int = EPOCHS, eta: float = ETA, mu: float = MU
+) -> tuple[DataFrame, list[str]]:
     labels = _labels(spark, root)
-    weights, _ = lr.train(_examples(spark, root, labels), len(labels), EPOCHS, ETA, MU)
+    weights, _ = lr.train(_examples(spark, root, labels), len(labels), epochs, eta, mu)
     return weights, labels
 
 
-def lr_train(spark: SparkSession, root: str) -> DataFrame:
-    weights, labels = _weights(spark, root)
+def lr_train(spark: SparkSession, root: str, epochs: int = EPOCHS, eta: float = ETA, mu: float = MU) -> DataFrame:
+    weights, labels = _weights(spark, root, epochs, eta, mu)
     return lr.long_weights(weights, labels)
 
 
@@ -69,7 +71,7 @@ def lr_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return lcl
 
 
-def lr_train_sharded(spark: SparkSession, root: str, shards: int | None = None) -> DataFrame:
+def lr_train_sharded(spark: SparkSession, root: str, shards: int = lr.SHARDS) -> DataFrame:
     labels = _labels(spark, root)
     train = _train_docs(spark, root)
     weights = lr.train_sharded(
@@ -90,11 +92,13 @@ def lr_predict(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def lr_train_test(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def lr_train_test(
+    spark: SparkSession, root: str, out: str | None = None, epochs: int = EPOCHS, eta: float = ETA, mu: float = MU
+) -> DataFrame:
     """Train, then write one line per test document: the passing labels in label-set
     order as ``label TAB p`` joined by commas, or an empty line."""
     out = out or scratch_path(spark, "lr-predictions")
-    weights, labels = _weights(spark, root)
+    weights, labels = _weights(spark, root, epochs, eta, mu)
     test = _test_docs(spark, root)
     k = len(labels)
     fx = _hashed(test, DEFAULT_BUCKETS)
@@ -111,7 +115,7 @@ def lr_train_test(spark: SparkSession, root: str, out: str | None = None) -> Dat
     )
     lines.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    write_text_lines(stored, f"{out}/lines", "value", order_by=["line_id"])
+    write_text_lines(stored, f"{out}/lines", "value")
     return stored
 
 

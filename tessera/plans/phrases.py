@@ -65,16 +65,23 @@ def phrase_scores(
     return ph.phrase_scores(ph.bigram_with_unigrams(pairs, words), ph.ngram_totals(pairs, words), w_info, w_phrase)
 
 
-def phraseness(spark: SparkSession, root: str) -> DataFrame:
-    return phrase_scores(spark, root).select("w1", "w2", "phraseness")
+def phraseness(spark: SparkSession, root: str, fg: int = FOREGROUND) -> DataFrame:
+    return phrase_scores(spark, root, fg).select("w1", "w2", "phraseness")
 
 
-def informativeness(spark: SparkSession, root: str) -> DataFrame:
-    return phrase_scores(spark, root).select("w1", "w2", "informativeness")
+def informativeness(spark: SparkSession, root: str, fg: int = FOREGROUND) -> DataFrame:
+    return phrase_scores(spark, root, fg).select("w1", "w2", "informativeness")
 
 
-def top_phrases(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return ph.top_phrases(phrase_scores(spark, root), n)
+def top_phrases(
+    spark: SparkSession,
+    root: str,
+    n: int = 10,
+    fg: int = FOREGROUND,
+    w_info: float = W_INFO,
+    w_phrase: float = W_PHRASE,
+) -> DataFrame:
+    return ph.top_phrases(phrase_scores(spark, root, fg, w_info, w_phrase), n)
 
 
 def top_phrases_by_period(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
@@ -84,11 +91,19 @@ def top_phrases_by_period(spark: SparkSession, root: str, n: int = 50) -> DataFr
     return ph.top_phrases_per_period(scores, n)
 
 
-def phrase_finding_job(spark: SparkSession, root: str, out: str | None = None, n: int = 10) -> DataFrame:
-    """The ten best 1960s phrases as ``w1-w2:score`` lines, written best first."""
+def phrase_finding_job(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    n: int = 10,
+    fg: int = FOREGROUND,
+    w_info: float = W_INFO,
+    w_phrase: float = W_PHRASE,
+) -> DataFrame:
+    """The ``n`` best phrases of the foreground period as ``w1-w2:score`` lines, written best first."""
     out = out or scratch_path(spark, "phrases")
     lines = cut_lineage(
-        top_phrases(spark, root, n).select(
+        top_phrases(spark, root, n, fg, w_info, w_phrase).select(
             "rank", F.concat("w1", F.lit("-"), "w2", F.lit(":"), sig12("score")).alias("value")
         )
     )

@@ -6,19 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_text_lines(
-    df: DataFrame, path: str, value: Column | str = "value", order_by: list | None = None
-) -> None:
-    """Write one text line per row of ``df`` at ``path``, replacing what is there.
-
-    With ``order_by`` the lines are range-partitioned and sorted, so the part
-    files read in name order give the lines in that order.
-    """
+def write_text_lines(df: DataFrame, path: str, value: Column | str = "value") -> None:
+    """Write one text line per row of ``df`` at ``path``, replacing what is there, in no given order."""
     line = F.col(value) if isinstance(value, str) else value
-    out = df.select(line.alias("value"), *(order_by or []))
-    if order_by:
-        out = out.orderBy(*order_by)
-    out.select("value").write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def write_single_text_file(df: DataFrame, path: str, order_by: list) -> None:

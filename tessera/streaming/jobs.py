@@ -101,6 +101,14 @@ def read_latest(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
     return spark.read.parquet(version_path(root, v))
 
 
+def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest event counts; the total of label assignments is there even when it is 0."""
+    schema = "kind string, label string, word string, n bigint"
+    counts = read_latest(spark, out, schema)
+    zero = spark.createDataFrame([("Y=*", None, None, 0)], schema)
+    return counts.unionByName(zero.join(counts.where("kind = 'Y=*'"), "kind", "left_anti"))
+
+
 def nb_model_incremental(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
     """Add each arriving file's word-label counts into the stored model.
 

@@ -4,12 +4,6 @@ from pyspark.sql import functions as F
 from tessera.operators import relational as rel
 
 
-def test_null_and_falsy_keys_group_and_distinct(spark):
-    df = spark.createDataFrame([(0,), (0,), (None,), (1,)], "k int")
-    assert {r.k: r.n for r in rel.group_count(df, "k").collect()} == {0: 2, None: 1, 1: 1}
-    assert rel.distinct_rows(df).count() == 3
-
-
 def test_joins(spark):
     a = spark.createDataFrame([(1, "a1"), (1, "a2"), (9, "a9"), (None, "an")], "k int, a string")
     b = spark.createDataFrame([(1, "b1"), (1, "b2"), (None, "bn")], "k int, b string")
