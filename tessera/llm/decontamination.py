@@ -1,7 +1,7 @@
 """Training documents that contain benchmark items, whole, edited or paraphrased.
 
-The rarest word n-grams of each item are seeds.  Where a document contains a seed, the words around it
-are aligned with the item by the Smith-Waterman method.
+The rarer word n-grams of each item are seeds, so many that no edited copy is without one.  Where a
+document contains a seed, the words around it are aligned with the item by the Smith-Waterman method.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from tessera.llm.wordhash import Places, WordBlock, gram_hashes, text_blocks, word_hashes
 from tessera.session import cut_lineage, load_table
 
-SEED_WORDS = 3
-#: Of each run of so many seeds of an item, the rarest is looked up.
-SEED_WINDOW = 5
+#: Seeds are word pairs; a pair of an item of fewer than ``SHORT`` words says too little, so there they have three.
+SEED_WORDS, SHORT_SEED_WORDS = 2, 3
+SHORT = 6
 #: An alignment earns 1 for an equal word and pays this for a different, missing or extra one.
 PENALTY = 0.5
 #: Share of the score of an exact copy from which a document counts as contaminated.
 SCORE = 0.6
+#: Missing, different and extra words that an alignment of that score can have, as a share of the item's length.
+EDITS = (1 - SCORE) / PENALTY
 #: Words of benchmark items that are searched for in one pass over the documents.
 BLOCK_WORDS = 500_000
 
@@ -32,6 +34,7 @@ class Seeds(NamedTuple):
     """Seed k stands in the items item[starts[k]:starts[k+1]] at the words place[...]."""
 
     grams: Places
+    sizes: list[int]
     starts: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -45,21 +48,36 @@ def _item_words(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _seed_words(item: np.ndarray) -> int:
+    return SEED_WORDS if len(item) >= SHORT else SHORT_SEED_WORDS
+
+
 def _item_grams(words: np.ndarray) -> np.ndarray:
-    grams, whole = gram_hashes(WordBlock(words, np.array([0, len(words)]), np.zeros(0)), SEED_WORDS)
+    grams, whole = gram_hashes(WordBlock(words, np.array([0, len(words)]), np.zeros(0)), _seed_words(words))
     return grams[whole]
 
 
-def count_in_documents(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """How often each of ``grams`` occurs in all texts."""
+def _look_up(words: WordBlock, grams: Places, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, place in ``grams``) of each n-gram of a block that is among ``grams``."""
+    found = []
+    for size in sizes:
+        here, whole = gram_hashes(words, size)
+        at = np.flatnonzero(whole)
+        place = grams.find(here[at].view(np.int64))
+        known = place < len(grams.values) - 1
+        found.append((at[known], place[known]))
+    return np.concatenate([at for at, _ in found]), np.concatenate([place for _, place in found])
+
+
+def count_in_documents(docs: DataFrame, grams: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """How often each of ``grams``, which have ``sizes`` words, occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, found = Places(grams.view(np.int64)), np.zeros(len(grams) + 1, np.int64)
+        places, found = Places(grams.view(np.int64)), np.zeros(len(grams), np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                here, whole = gram_hashes(word_hashes(block), SEED_WORDS)
-                found += np.bincount(places.find(here[whole].view(np.int64)), minlength=len(found))
-        at = np.flatnonzero(found[:-1])
+                found += np.bincount(_look_up(word_hashes(block), places, sizes)[1], minlength=len(found))
+        at = np.flatnonzero(found)
         yield pa.record_batch([pa.array(at), pa.array(found[at])], ["gram", "n"])
 
     table = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
@@ -69,19 +87,23 @@ def count_in_documents(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
 
 
 def choose_seeds(docs: DataFrame, items: list[np.ndarray]) -> Seeds:
-    """The rarest n-gram of each window of each item, by their counts over all documents."""
-    grams = [_item_grams(words) for words in items]
+    """The rarest n-grams of each item, by their counts over all documents.
+
+    An edit costs at least ``PENALTY`` for each word pair that it breaks, so an alignment that reaches
+    ``SCORE`` breaks at most ``EDITS`` pairs for each word of the item.  One seed more than that is
+    looked up, which leaves at least one in every such copy, whichever words were edited.
+    """
+    grams, sizes = [_item_grams(words) for words in items], sorted({_seed_words(words) for words in items})
     every = np.unique(np.concatenate(grams))
-    counts = count_in_documents(docs, every)
-    chosen = set()
+    counts = count_in_documents(docs, every, sizes)
+    chosen = []
     for item, own in enumerate(grams):
-        rarity = counts[np.searchsorted(every, own)]
-        for first in range(max(1, len(own) - SEED_WINDOW + 1)) if len(own) else ():
-            place = first + int(rarity[first : first + SEED_WINDOW].argmin())
-            chosen.add((int(np.searchsorted(every, own[place])), item, place))
+        gram = np.searchsorted(every, own)
+        places = np.argsort(counts[gram], kind="stable")[: int(EDITS * len(items[item])) + 1]
+        chosen += [(int(gram[place]), item, int(place)) for place in places]
     table = np.array(sorted(chosen), np.int64).reshape(-1, 3)
     used, starts = np.unique(table[:, 0], return_index=True)
-    return Seeds(Places(every[used].view(np.int64)), np.append(starts, len(table)), table[:, 1], table[:, 2])
+    return Seeds(Places(every[used].view(np.int64)), sizes, np.append(starts, len(table)), table[:, 1], table[:, 2])
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
@@ -101,10 +123,7 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
 
 def _matches(words: WordBlock, seeds: Seeds, items: list[np.ndarray]) -> Iterator[tuple[int, int, float, int, int]]:
     """(row, item, score, first word, last word) of the best place of each item in each row."""
-    grams, whole = gram_hashes(words, SEED_WORDS)
-    at = np.flatnonzero(whole)
-    seed = seeds.grams.find(grams[at].view(np.int64))
-    at, seed = at[seed < len(seeds.starts) - 1], seed[seed < len(seeds.starts) - 1]
+    at, seed = _look_up(words, seeds.grams, seeds.sizes)
     if not len(at):
         return
     sizes = seeds.starts[seed + 1] - seeds.starts[seed]
@@ -141,7 +160,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  There is one row for a document row
     and item, for the best-aligned place; ``score`` is 1 for an exact copy.  Of items with equal texts
     only the smallest item_id is reported.  Items of under three words, or without a text, are not
-    searched for.  The items are searched for in blocks of a bounded size, all documents for each.
+    searched for; of items of three to five words, three in a row must stand in the document.  The items are searched for in blocks of a bounded size, all documents for each.
     """
     kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, first_word long, last_word long"
@@ -168,7 +187,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     listed = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     for entry in listed.orderBy("item_id").toLocalIterator():
         words = _item_words([entry["text"]])[0]
-        if len(words) < SEED_WORDS:
+        if len(words) < SHORT_SEED_WORDS:
             continue
         if size + len(words) > BLOCK_WORDS and items:
             found, ids, items, size = found.unionByName(search(ids, items)), [], [], 0

@@ -61,6 +61,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_regular_edits_are_found_without_another_copy(spark):
+    items = [_text(30 + k, 40) for k in range(4)]
+    copies = [_edited(items[k], *range(k + 3, 40, k + 4)) for k in range(3)]
+    words = items[3].split()
+    copies.append(" ".join(f"{a} {b} extra" for a, b in zip(words[::2], words[1::2])))
+    docs = spark.createDataFrame([(k, f"{_text(40 + k)} {copy} {_text(50 + k)}") for k, copy in enumerate(copies)], COLUMNS)
+    found = find_contamination(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(4)]
+
+
 def test_packing_covers_every_byte_once_without_overlap(spark):
     texts = ["x" * n for n in [1, 7, 64, 65, 200, 30, 30, 16, 15]] + ["é" * 20, None, ""]
     packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), COLUMNS), (16, 64)).collect()
