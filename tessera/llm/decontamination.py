@@ -134,14 +134,15 @@ def _matches(words: WordBlock, seeds: Seeds, items: list[np.ndarray]) -> Iterato
     order = np.lexsort((start, item, row))
     row, item, start = row[order], item[order], start[order]
     length = np.array([len(x) for x in items])[item]
+    spare = (EDITS * length).astype(np.int64) + 1  # words that a copy can have besides the item's own
     new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2)
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > spare[1:])
     found: dict[tuple[int, int], tuple[float, int, int]] = {}
     first = np.flatnonzero(new)
     for a, b in zip(first, np.append(first[1:], len(row))):
-        own, spare = items[item[a]], length[a] // 4 + 2
-        low = max(words.rows[row[a]], start[a] - spare)
-        window = words.hashes[low : min(words.rows[row[a] + 1], start[b - 1] + length[a] + spare)]
+        own = items[item[a]]
+        low = max(words.rows[row[a]], start[a] - spare[a])
+        window = words.hashes[low : min(words.rows[row[a] + 1], start[b - 1] + length[a] + spare[a])]
         if np.isin(own, window).sum() < SCORE * len(own):
             continue  # too few equal words for the score
         score, end = align(own, window)

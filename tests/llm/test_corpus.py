@@ -71,6 +71,17 @@ def test_items_with_regular_edits_are_found_without_another_copy(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(4)]
 
 
+def test_items_with_a_passage_inserted_are_aligned_as_a_whole(spark):
+    rows, items = [], []
+    for k, (length, inserted) in enumerate([(20, 12), (40, 22), (40, 32), (40, 34)]):
+        words = _text(60 + k, length).split()
+        items.append((k, " ".join(words)))
+        rows.append((k, " ".join([_text(70 + k), *words[: length // 2], _text(80 + k, inserted), *words[length // 2 :], _text(90 + k)])))
+    found = find_contamination(spark.createDataFrame(rows, COLUMNS), spark.createDataFrame(items, "item_id long, text string"))
+    places = {r.doc_id: (r.item_id, round(r.score, 3), r.first_word, r.last_word) for r in found.collect()}
+    assert places == {0: (0, 0.7, 200, 231), 1: (1, 0.725, 200, 261), 2: (2, 0.6, 200, 271)}
+
+
 def test_packing_covers_every_byte_once_without_overlap(spark):
     texts = ["x" * n for n in [1, 7, 64, 65, 200, 30, 30, 16, 15]] + ["é" * 20, None, ""]
     packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), COLUMNS), (16, 64)).collect()
