@@ -21,7 +21,8 @@ from tessera.session import load_table
 
 #: Labelled texts that the model is fitted to, at most.
 SAMPLE = 5000
-LANDMARKS = 48
+#: Landmarks that are terms of clean texts, at most.
+HARMLESS = 48
 #: A letter of a subsequence may lie this many places behind its first letter.
 REACH = 4
 DECAY = 0.6
@@ -32,6 +33,9 @@ COST = 1.0
 #: A term is a toxic landmark if its share of toxic texts exceeds its share of clean ones by so many standard
 #: errors and by this factor.
 LEAN, RATIO = 4.0, 8.0
+#: The standard error says little about a term of few texts.  That all of them are toxic by chance must be as
+#: unlikely as a deviation of ``LEAN`` standard errors.
+CHANCE = 3.2e-5
 #: Terms less similar than this to every toxic landmark count as harmless.
 SUSPECT = 0.7
 BLOCK_BYTES = 1 << 18
@@ -216,19 +220,18 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     for word, n in counts[1].items():
         share = (n + counts[0][word]) / len(texts)
         error = np.sqrt(share * (1 - share + 1e-9) * (1 / toxic + 1 / max(1, clean)))
-        if n > 1 and n / toxic > RATIO * counts[0][word] / max(1, clean):
+        if n > 1 and (toxic / len(texts)) ** n < CHANCE and n / toxic > RATIO * counts[0][word] / max(1, clean):
             lean[word] = (n / toxic - counts[0][word] / max(1, clean)) / error
     telling = sorted((w for w, z in lean.items() if z >= LEAN), key=lambda w: (-lean[w], w))
     if not telling or not clean:
         return ToxicityModel([], np.zeros(0), np.zeros(1), 0.0, float(np.log((toxic + 1) / (clean + 1))))
-    marks = telling[:LANDMARKS]
-    bound = _Landmarks(marks).bound()
+    bound = _Landmarks(telling).bound()
     likely = set()
     for terms in map(terms_of, text_blocks(column, BLOCK_BYTES)):
         likely.update(_spelled(terms, _suspects(terms, bound)))
     likely -= set(telling)
     harmless = sorted((w for w in likely if counts[0][w]), key=lambda w: (-counts[0][w], w))
-    marks = marks + harmless[:LANDMARKS]
+    marks = telling + harmless[:HARMLESS]
     values, axes = np.linalg.eigh(_kernel(marks, _Landmarks(marks)))
     keep = values > FLOOR * values.max()
     project = axes[:, keep] / np.sqrt(values[keep])

@@ -40,6 +40,16 @@ def test_insults_are_found_with_gaps_and_inserted_letters(spark):
     assert score[7] > 2 * score[4]
 
 
+def test_each_of_many_insults_is_found(spark):
+    # Invented words stand for the insults; each marks ten toxic texts.
+    random = np.random.Generator(np.random.PCG64(8))
+    insults = ["".join(random.choice(list("bcdfgjkmpqsuxz"), 7)) for _ in range(60)]
+    texts = [*_sentences(3000), *(f"{text} {insults[k % 60]}" for k, text in enumerate(_sentences(600)))]
+    model = fit_toxicity(texts, np.repeat([0, 1], [3000, 600]))
+    rows = [(k, f"the old {word} near the mill") for k, word in enumerate(insults)]
+    assert all(r.score >= 0.5 for r in score_toxicity(spark.createDataFrame(rows, COLUMNS), model).collect())
+
+
 def test_models_without_two_kinds_of_labels_score_all_texts_alike(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, None)], COLUMNS)
     for fit, score in ((fit_toxicity, score_toxicity), (fit_quality, score_quality)):
