@@ -1,12 +1,13 @@
 """Toxic texts by a support vector machine over a subsequence string kernel.
 
 Two terms are similar if they share subsequences of three letters; letters that lie further apart
-count less, so an insult is still found with letters inserted or left out.
+count less, so an insult is still found with letters inserted or left out.  With one letter inserted
+it counts as much as without.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,15 +30,15 @@ DECAY = 0.6
 DEGREE = 4
 #: Eigenvalues of the landmark kernel below this share of the largest are left out.
 FLOOR = 1e-2
-COST = 1.0
+COST = 10.0
 #: A term is a toxic landmark if its share of toxic texts exceeds its share of clean ones by so many standard
 #: errors and by this factor.
 LEAN, RATIO = 4.0, 8.0
 #: The standard error says little about a term of few texts.  That all of them are toxic by chance must be as
 #: unlikely as a deviation of ``LEAN`` standard errors.
 CHANCE = 3.2e-5
-#: Terms less similar than this to every toxic landmark count as harmless.
-SUSPECT = 0.7
+#: A telling term is a landmark if one of its toxic texts has fewer stronger landmarks than this.
+COVER = 3
 BLOCK_BYTES = 1 << 18
 
 _GAPS = [(i, j) for j in range(2, REACH + 1) for i in range(1, j)]
@@ -64,12 +65,13 @@ class Terms(NamedTuple):
 class ToxicityModel(NamedTuple):
     """``landmarks`` are terms; ``weights`` belong to the similarity with each, the last is the bias.
 
-    ``bound`` holds for each subsequence its largest value in a toxic landmark.  Without landmarks,
-    which happens if all labels are alike, every text gets the same score.
+    ``cuts`` belong to the toxic landmarks, which come first: a term less similar than that to each of
+    them counts as harmless.  Without landmarks, which happens if all labels are alike, every text gets
+    the same score.
     """
 
     landmarks: list[bytes]
-    bound: np.ndarray
+    cuts: np.ndarray
     weights: np.ndarray
     slope: float
     offset: float
@@ -114,9 +116,9 @@ def _subsequences(terms: Terms) -> Iterator[tuple[np.ndarray, np.ndarray, float]
 
 
 def _suspects(terms: Terms, bound: np.ndarray) -> np.ndarray:
-    """The terms that can have a similarity of at least ``SUSPECT`` with a toxic landmark.
+    """The terms that can be as similar to a toxic landmark as its cut demands.
 
-    The similarity is a sum over shared subsequences, so it is at most the sum with ``bound``.
+    The similarity is a sum over shared subsequences, so its ratio to the cut is at most the sum with ``bound``.
     """
     found = np.zeros(len(terms.letters), np.float32)
     for code, weight in _subsequences(terms):
@@ -125,7 +127,7 @@ def _suspects(terms: Terms, bound: np.ndarray) -> np.ndarray:
     if not len(lengths):
         return np.zeros(0, np.int64)
     sums = np.add.reduceat(found, terms.starts[:-1])
-    return np.flatnonzero(sums >= SUSPECT * np.maximum(_norms(int(lengths.max()))[lengths], 1e-6))
+    return np.flatnonzero(sums >= 0.999 * np.maximum(_norms(int(lengths.max()))[lengths], 1e-6))
 
 
 def _spelled(terms: Terms, which: np.ndarray | range) -> list[bytes]:
@@ -160,26 +162,51 @@ class _Landmarks:
         self.place = np.zeros(_CODES, np.int32)
         self.place[used] = np.arange(1, len(used) + 1)
 
-    def bound(self) -> np.ndarray:
-        return self.vectors.max(axis=1)[self.place]
+    def bound(self, cuts: np.ndarray) -> np.ndarray:
+        """For each subsequence its largest value in a toxic landmark, as a share of the landmark's cut."""
+        return (self.vectors[:, : len(cuts)] / cuts.astype(np.float32)).max(axis=1)[self.place]
 
 
-def _kernel(words: list[bytes], landmarks: _Landmarks) -> np.ndarray:
-    """Kernel value of each word and each landmark: a power of the cosine of their subsequence vectors."""
+def _similarity(words: list[bytes], landmarks: _Landmarks) -> np.ndarray:
+    """Cosine of the subsequence vectors of each word and each landmark."""
     out = np.zeros((len(words), landmarks.vectors.shape[1]))
     for k in range(0, len(words), 500):
         word, code, value = _subsequence_vectors(words[k : k + 500])
+        shared = landmarks.place[code] > 0
+        word, code, value = word[shared], code[shared], value[shared]
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
         if len(first):
             out[k + word[first]] = np.add.reduceat(landmarks.vectors[landmarks.place[code]] * value[:, None], first)
-    return out**DEGREE
+    return out
+
+
+def _with_letter(word: bytes) -> list[bytes]:
+    """The copies of a term with one letter inserted between two others."""
+    return [word[:k] + bytes([letter]) + word[k:] for k in range(1, len(word)) for letter in range(1, 27)]
 
 
 class _Reader:
     """Finds how close each row comes to each landmark."""
 
-    def __init__(self, landmarks: list[bytes], bound: np.ndarray) -> None:
-        self.landmarks, self.bound, self.known = _Landmarks(landmarks), bound, {}
+    def __init__(self, landmarks: list[bytes], cuts: np.ndarray) -> None:
+        self.landmarks, self.cuts, self.known = _Landmarks(landmarks), cuts, {}
+        self.bound = self.landmarks.bound(cuts)
+        self.lengths = np.array([len(w) for w in landmarks[: len(cuts)]])
+        self.between = _similarity(landmarks, self.landmarks)
+
+    def kernel(self, words: list[bytes]) -> np.ndarray:
+        """Kernel value of each word and landmark, a power of their similarity; 0 for harmless words.
+
+        A word that is no landmark, but one letter longer than a toxic one and as similar to it as its
+        cut demands, is taken for that one.
+        """
+        near = _similarity(words, self.landmarks)
+        ratio = near[:, : len(self.cuts)] / (self.cuts - 1e-6)
+        near[(ratio < 1).all(axis=1)] = 0
+        ratio[np.array([len(w) for w in words])[:, None] != self.lengths + 1] = 0
+        copies = np.flatnonzero((ratio.max(axis=1) >= 1) & (near.max(axis=1) < 1 - 1e-6))
+        near[copies] = self.between[ratio[copies].argmax(axis=1)]
+        return (near**DEGREE).astype(np.float32)
 
     def nearest(self, block: TextBlock) -> np.ndarray:
         """For each row and landmark, the kernel value of the row's most similar term; 0 if none is suspect."""
@@ -192,7 +219,7 @@ class _Reader:
         if len(self.known) > 50_000:
             self.known = {}
         if new := list({w for w in words if w not in self.known}):
-            self.known.update(zip(new, _kernel(new, self.landmarks).astype(np.float32)))
+            self.known.update(zip(new, self.kernel(new)))
         row = terms.row[at]
         first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         out[row[first]] = np.maximum.reduceat(np.stack([self.known[w] for w in words]), first)
@@ -202,13 +229,14 @@ class _Reader:
 def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fit the model to labelled texts.
 
-    Landmarks are terms that occur in a much larger share of toxic texts than of clean ones, and the
-    most frequent terms of clean texts that resemble them.  A text is described by the kernel value of
+    Landmarks are terms that occur in a much larger share of toxic texts than of clean ones, as many
+    as it takes for each toxic text to have some, and the most frequent terms of clean texts that resemble them.  Each toxic one is also learnt from as a text of
+    its own, since most toxic texts have several.  A text is described by the kernel value of
     its most similar term with each landmark.  The kernel matrix of the landmarks turns these into
     Nyström features, in which a linear machine is fitted.
     """
     toxic, clean = int(labels.sum()), int((1 - labels).sum())
-    counts = (Counter(), Counter())
+    counts, toxic_rows = (Counter(), Counter()), defaultdict(list)
     column = pa.array(texts, pa.large_string())
     for block in text_blocks(column, BLOCK_BYTES):
         terms = terms_of(block)
@@ -216,6 +244,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         for row, word in set(zip(terms.row.tolist(), words)):
             if 3 <= len(word) <= 40:
                 counts[labels[block.first + row]][word] += 1
+                if labels[block.first + row]:
+                    toxic_rows[word].append(block.first + row)
     lean = {}
     for word, n in counts[1].items():
         share = (n + counts[0][word]) / len(texts)
@@ -225,22 +255,31 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     telling = sorted((w for w, z in lean.items() if z >= LEAN), key=lambda w: (-lean[w], w))
     if not telling or not clean:
         return ToxicityModel([], np.zeros(0), np.zeros(1), 0.0, float(np.log((toxic + 1) / (clean + 1))))
-    bound = _Landmarks(telling).bound()
+    covered, ranked, telling = Counter(), telling, []
+    for word in ranked:
+        if any(covered[row] < COVER for row in toxic_rows[word]):
+            telling.append(word)
+            covered.update(toxic_rows[word])
+    # The least similarity that is left with a letter inserted.
+    cuts = np.array([_similarity(_with_letter(word), _Landmarks([word])).min() for word in telling])
+    bound = _Landmarks(telling).bound(cuts)
     likely = set()
     for terms in map(terms_of, text_blocks(column, BLOCK_BYTES)):
         likely.update(_spelled(terms, _suspects(terms, bound)))
     likely -= set(telling)
     harmless = sorted((w for w in likely if counts[0][w]), key=lambda w: (-counts[0][w], w))
     marks = telling + harmless[:HARMLESS]
-    values, axes = np.linalg.eigh(_kernel(marks, _Landmarks(marks)))
+    reader = _Reader(marks, cuts)
+    values, axes = np.linalg.eigh(reader.between**DEGREE)
     keep = values > FLOOR * values.max()
     project = axes[:, keep] / np.sqrt(values[keep])
-    reader = _Reader(marks, bound)
     points = np.concatenate([reader.nearest(block) for block in text_blocks(column, BLOCK_BYTES)]) @ project
+    alone = reader.kernel(telling) @ project
+    points, sides = np.concatenate([points, alone]), np.append(labels, np.ones(len(alone), np.int64))
     every = np.arange(points.shape[1])
-    fitted = fit_hinge([(every, x) for x in points], 2 * labels - 1, len(every) + 1, COST)
-    slope, offset = fit_probability(points @ fitted[:-1] + fitted[-1], labels)
-    return ToxicityModel(marks, bound, np.append(project @ fitted[:-1], fitted[-1]), slope, offset)
+    fitted = fit_hinge([(every, x) for x in points], 2 * sides - 1, len(every) + 1, COST)
+    slope, offset = fit_probability(points @ fitted[:-1] + fitted[-1], sides)
+    return ToxicityModel(marks, cuts, np.append(project @ fitted[:-1], fitted[-1]), slope, offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -251,7 +290,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scorer() -> Callable[[pa.Array], np.ndarray]:
-        reader = _Reader(model.landmarks, model.bound) if model.landmarks else None
+        reader = _Reader(model.landmarks, model.cuts) if model.landmarks else None
 
         def score(texts: pa.Array) -> np.ndarray:
             margins = np.full(len(texts), model.weights[-1])

@@ -40,6 +40,16 @@ def test_insults_are_found_with_gaps_and_inserted_letters(spark):
     assert score[7] > 2 * score[4]
 
 
+def test_short_insults_are_found_with_a_letter_inserted(spark):
+    # Invented texts; the insults mark the toxic ones.
+    insults = ["scum", "clown", "moron", "loser"]
+    model = fit_toxicity([*_sentences(300), *_sentences(100, insults)], np.repeat([0, 1], [300, 100]))
+    copies = [f"{w[:k]}{letter}{w[k:]}" for w in insults for k in range(1, len(w)) for letter in "aeqx"]
+    rows = [(k, f"the old {word} near the mill") for k, word in enumerate(copies)]
+    scored = score_toxicity(spark.createDataFrame([*rows, (-1, "the old mill near the village")], COLUMNS), model).collect()
+    assert all((r.score >= 0.5) == (r.doc_id >= 0) for r in scored)
+
+
 def test_each_of_many_insults_is_found(spark):
     # Invented words stand for the insults; each marks ten toxic texts.
     random = np.random.Generator(np.random.PCG64(8))
