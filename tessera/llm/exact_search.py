@@ -50,15 +50,16 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int) ->
     Both tables have ``vec_id`` and ``embedding``; components x count as floor(256 x), so scores are
     exact.  Ties go to the smaller vec_id.  A query is not compared with candidates of its own vec_id.
     Vectors that are null or empty, or hold a null or non-finite component, take no part, and only
-    vectors of the same length are compared.  Repeated rows are candidates of their own.
+    vectors of the same length are compared.  Repeated rows are candidates of their own,
+    and each row of a repeated query has its own ``count`` results.
     """
 
     def blocks(vectors: DataFrame, size: int) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
         valid = vectors.where(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0))
-        valid = valid.select("vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width"))
+        valid = valid.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width"))
         number = max(1, -(-valid.count() // size))
-        entry = F.struct("vec_id", "vector")
+        entry = F.struct("row", "vec_id", "vector")
         block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number))
         return valid.groupBy("width", block.alias("block")).agg(F.collect_list(entry).alias("vectors"))
 
@@ -73,18 +74,19 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int) ->
                 scores = rows @ columns.T
                 scores[query_ids[:, None] == ids[None, :]] = -np.inf
                 row, column = _top(scores, ids, count)
-                found = [query_ids[row], ids[column], scores[row, column].astype(np.int64), np.full(len(row), block.as_py())]
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score", "list"])
+                query = asked.values.field("row").to_numpy(zero_copy_only=False)
+                found = [query[row], query_ids[row], ids[column], scores[row, column].astype(np.int64), np.full(len(row), block.as_py())]
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in found], ["query", "query_id", "vec_id", "score", "list"])
 
-    lists = cut_lineage(tiles.mapInArrow(multiply, "query_id long, vec_id long, score long, list long"))
+    lists = cut_lineage(tiles.mapInArrow(multiply, "query long, query_id long, vec_id long, score long, list long"))
     number = lists.agg(F.max("list")).first()[0] or 0
     best = [F.desc("score"), F.asc("vec_id")]
     while number >= FAN_IN:
         number //= FAN_IN
         lists = lists.withColumn("list", F.floor(F.col("list") / FAN_IN))
-        ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "list").orderBy(*best)))
+        ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("query", "list").orderBy(*best)))
         lists = ranked.where(F.col("rank") <= count).drop("rank")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(*best))
     return lists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 

@@ -111,6 +111,9 @@ def test_search_matches_a_full_product(spark):
         own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         assert own == [(n + 1, k, scores[k]) for n, k in enumerate(best)]
     assert len(found) == 30
+    query = table.where("vec_id = 50")
+    twice = top_inner_products(query.union(query), table, 5).collect()
+    assert sorted((r.rank, r.vec_id) for r in twice) == sorted(2 * [(r.rank, r.vec_id) for r in found if r.query_id == 50])
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
