@@ -25,39 +25,68 @@ CHUNK, OVERLAP = 16_384, 64
 LIMIT = 4096
 #: Words whose token counts a task remembers, and characters that it works on at a time.
 REMEMBERED, SLICE = 300_000, 1_000_000
+#: Longer words are cut between characters that no token holds side by side.
+LONG_WORD = 64
 
 _SPACE = "▁"
 _PART = re.compile(" *[^ ]+| +")
 
 
+def _neighbours(text: str) -> np.ndarray:
+    """Each character with the next one, as a number."""
+    codes = np.frombuffer(text.replace(" ", _SPACE).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return codes[:-1] << np.uint64(32) | codes[1:]
+
+
 class TokenCounter:
     """Counts tokens with one model file, without begin, end or special tokens.
 
     The model writes a space before each text and merges neighbouring characters into tokens.  If no
     token holds a space behind another character, no merge crosses the start of the spaces before a
-    word.  A boundary there is stable whatever surrounds it, and the counts of words can be remembered.
+    word.  Nor does one cross the place between two characters that stand side by side in no token, which
+    cuts texts of scripts without spaces.  Such boundaries are stable whatever surrounds them, and the
+    counts of the parts between them can be remembered.
     """
 
     def __init__(self, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model, self.chunk, self.overlap = SentencePieceProcessor(model_file=path), chunk, overlap
-        tokens = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        tokens = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
         self.stable = not any(_SPACE in token.lstrip(_SPACE) for token in tokens)
+        self.neighbours = np.unique(_neighbours(" ".join(tokens)))
+        # no token holds this character, so it shields what follows from the space that the model puts before a text
+        self.shield = next(c for c in map(chr, range(1, 1 << 16)) if not any(c in token for token in tokens))
+        self.shield_tokens = len(self.model.encode(self.shield))
         self.known: dict[str, int] = {}
 
     def _learn(self, parts: list[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set(parts) - self.known.keys())
-        # all parts but the first of a later chunk begin with the space that the model puts before a text
-        counts = map(len, self.model.encode([part.removeprefix(" ") for part in new], num_threads=1))
-        self.known.update(zip(new, counts, strict=True))
+        known, shield = self.known, self.shield
+        new = [part for part in set(parts) if part not in known]
+        whole = [part[1:] if part[0] == " " else shield + part for part in new]
+        for part, ids in zip(new, self.model.encode(whole, num_threads=1), strict=True):
+            known[part] = len(ids) - (0 if part[0] == " " else self.shield_tokens)
         self.known[" "] = 1  # an empty text gets no space before it
 
+    def _parts(self, text: str) -> list[str]:
+        """The text cut at stable boundaries: before words, and within long ones."""
+        parts = _PART.findall(text)
+        if max(map(len, parts), default=0) <= LONG_WORD:
+            return parts
+        out: list[str] = []
+        for part in parts:
+            if len(part) > LONG_WORD:
+                cuts = [0, *(np.flatnonzero(~np.isin(_neighbours(part), self.neighbours)) + 1).tolist(), len(part)]
+                out += [part[a:b] for a, b in zip(cuts, cuts[1:])]
+            else:
+                out.append(part)
+        return out
+
     def _encode(self, chunk: str) -> tuple[np.ndarray, np.ndarray]:
         """Start of each part of a chunk, and the number of tokens before it; last the end and the total."""
-        parts = _PART.findall(chunk)
+        parts = self._parts(chunk)
         self._learn(parts)
         sizes = [self.known[part] for part in parts]
         return np.append(0, np.cumsum([len(part) for part in parts])), np.append(0, np.cumsum(sizes))
@@ -90,7 +119,7 @@ class TokenCounter:
         if not self.stable:
             return [len(ids) for ids in self.model.encode(texts, num_threads=1)]
         texts = [" " + text.replace(_SPACE, " ") if text else "" for text in texts]
-        short = [_PART.findall(text) if len(text) <= self.chunk else [] for text in texts]
+        short = [self._parts(text) if len(text) <= self.chunk else [] for text in texts]
         self._learn([part for parts in short for part in parts])
         known = self.known
         counts = [sum([known[part] for part in parts]) for parts in short]

@@ -123,6 +123,9 @@ def test_joined_chunks_count_like_whole_texts(spark):
     parts = ["a", "the", " ", "  ", "▁", "\n", "é", "漢", "ing", "<s>", "!", "0", "\x00", "\xa0", "z" * 60]
     texts = ["", " ", "x" * 500, *("".join(source.choices(parts, k=source.randrange(90))) for _ in range(500))]
     assert counter.count(texts) == [len(ids) for ids in counter.model.encode(texts)]
+    scripts = ["".join(source.choices("漢字世界。aé한국", k=400)) for _ in range(100)]
+    assert counter.count(scripts) == [len(ids) for ids in counter.model.encode(scripts)]
+    assert len(counter._parts("漢字世界" * 100)) > 100
     row = count_tokens(spark.createDataFrame([(1, None)], COLUMNS), path).first()
     assert (row.n_bytes, row.n_tokens) == (0, 0)
 
