@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import shared_key_components
-from tessera.llm.wordhash import WordBlock, gram_hashes, mix, text_blocks, word_hashes
+from tessera.llm.components import link_classes, shared_key_components
+from tessera.llm.shingles import shingle_blocks, shingle_document_counts
+from tessera.llm.wordhash import mix
 from tessera.session import cut_lineage, load_table
 
 SHINGLE_WORDS = 5
@@ -35,9 +36,6 @@ BLOCK_CHARS = 6_000_000
 #: Candidates are marked in this many words of 64 bits, at most so many rows, before texts are shuffled.
 MARK_WORDS = 1 << 18
 
-#: Bytes of text sampled at a time, so that the arrays of a step stay in the processor's cache.
-SAMPLE_BYTES = 1 << 18
-
 
 def _gamma_quantiles(n: int) -> np.ndarray:
     """``n`` equally likely values of a Gamma(2, 1) variable, ascending."""
@@ -51,58 +49,6 @@ _WIDTH = _gamma_quantiles(1024).astype(np.float32)
 _LOG_GAMMA = np.log(_gamma_quantiles(1 << 16)).astype(np.float32)
 
 
-def _whole_row(hashes: np.ndarray) -> np.uint64:
-    places = np.arange(1, len(hashes) + 1, dtype=np.uint64)
-    return mix(mix(hashes + places).sum(keepdims=True))[0] >> np.uint64(16)
-
-
-def _shingles(words: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each row: row number, 48-bit shingle, count.
-
-    A row of fewer than five words has one shingle of all its words; a row without words has none.
-    """
-    sizes = np.diff(words.rows)
-    grams, whole = gram_hashes(words, SHINGLE_WORDS)
-    row = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    keys = (row[whole] << np.uint64(48)) | (grams[whole] >> np.uint64(16))
-    short = [
-        (np.uint64(i) << np.uint64(48)) | _whole_row(words.hashes[words.rows[i] : words.rows[i + 1]])
-        for i in np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS))
-    ]
-    keys = np.sort(np.concatenate([keys, np.array(short, np.uint64)]))
-    first = np.ones(len(keys), bool)
-    first[1:] = keys[1:] != keys[:-1]
-    at = np.flatnonzero(first)
-    keys = keys[at]
-    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), np.diff(np.append(at, len(first)))
-
-
-def _row_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, rows, row of each shingle, shingle, count) for runs of at most 65,535 rows."""
-    for part in range(0, len(column), 1 << 15):
-        for block in text_blocks(column[part : part + (1 << 15)], SAMPLE_BYTES):
-            yield part + block.first, len(block.offsets) - 1, *_shingles(word_hashes(block))
-
-
-def shingle_document_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """In how many texts the shingles of each hashed counter occur, and the number of texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(COUNTERS + 1, np.int64)
-        for batch in batches:
-            found[COUNTERS] += len(batch)
-            for _, _, _, shingles, _ in _row_blocks(batch.column(0)):
-                found[:COUNTERS] += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(found)
-        yield pa.record_batch([pa.array(at), pa.array(found[at])], ["counter", "n"])
-
-    table = texts.select("text").mapInArrow(count, "counter long, n long")
-    table = table.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(COUNTERS + 1, np.int64)
-    out[table["counter"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
-    return out[:COUNTERS], int(out[COUNTERS])
-
-
 def shingle_weights(document_counts: np.ndarray, documents: int) -> np.ndarray:
     """Weight of one occurrence of a shingle, by its counter."""
     return (1 + IDF_SHARE * np.log((documents + 1) / (np.minimum(document_counts, documents) + 1))).astype(np.float32)
@@ -141,7 +87,7 @@ def sketch_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             texts = batch.column(2)
             sizes = pc.binary_length(texts).cast(pa.int64())
-            for first, rows, row, shingles, counts in _row_blocks(texts):
+            for first, rows, row, shingles, counts in shingle_blocks(texts, SHINGLE_WORDS):
                 weight = weights[(shingles % np.uint64(COUNTERS)).astype(np.int64)] * counts.astype(np.float32)
                 keys = _samples(rows, row, shingles, weight)
                 filled = np.zeros(rows, np.int64)
@@ -159,7 +105,7 @@ def sketch_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 def _similar_pairs(texts: list[str], weights: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs i < j of texts whose weighted Jaccard similarity reaches ``similarity``."""
     rows, keys, values = [], [], []
-    for first, _, row, shingles, counts in _row_blocks(pa.array(texts, pa.large_string())):
+    for first, _, row, shingles, counts in shingle_blocks(pa.array(texts, pa.large_string()), SHINGLE_WORDS):
         weight = weights[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
         for copy in range(int(counts.max(initial=0))):
             # the second, third ... occurrence of a shingle count as shingles of their own, so that the
@@ -198,20 +144,6 @@ def _similar_pairs(texts: list[str], weights: np.ndarray, similarity: float) ->
     return i[enough], j[enough]
 
 
-def _classes(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The smallest member of the component of each of n items under the links (i, j)."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[i], label[j])
-        new = label.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def verified_links(groups: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """Rows ``(key, node)`` of classes of similar texts, from ``(component, low, high, node, text)``.
 
@@ -220,7 +152,7 @@ def verified_links(groups: DataFrame, weights: np.ndarray, similarity: float) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def classes() -> pa.RecordBatch:
-            found = _classes(len(texts), *_similar_pairs(texts, weights, similarity))
+            found = link_classes(len(texts), *_similar_pairs(texts, weights, similarity))
             keep = np.flatnonzero(np.bincount(found, minlength=len(texts))[found] > 1)
             columns = [pa.array([nodes[k] for k in at], pa.binary()) for at in (found[keep], keep)]
             return pa.record_batch(columns, ["key", "node"])
@@ -243,13 +175,13 @@ def verified_links(groups: DataFrame, weights: np.ndarray, similarity: float) ->
     return dealt.mapInArrow(compare, "key binary, node binary")
 
 
-def _text_key() -> Column:
+def text_key() -> Column:
     """Names a text; a null text is named by its document."""
     of_null = F.concat(F.lit("null "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     return F.coalesce(F.unhex(F.md5("text")), F.encode(of_null, "UTF-8"))
 
 
-def _marked(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+def marked_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Rows of ``texts`` whose text_key may be in ``candidates``; none that is in it is missing.
 
     The marks have a fixed size whatever the input, so they can be broadcast.  They spare most texts
@@ -270,8 +202,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shingles is at least ``similarity``; a class is all that is connected by links.  Texts without
     words only have exact copies.  A null text has none: its class is its own doc_id.
     """
-    own = docs.select("doc_id", "text", _text_key().alias("text_key"))
-    weights = shingle_weights(*shingle_document_counts(own))
+    own = docs.select("doc_id", "text", text_key().alias("text_key"))
+    weights = shingle_weights(*shingle_document_counts(own, COUNTERS, SHINGLE_WORDS))
     sketches = cut_lineage(sketch_documents(own, weights))
     distinct = sketches.groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands")
@@ -292,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .select("text_key", "doc_id", "component", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     )
     grouped = cut_lineage(grouped)
-    groups = _marked(own, grouped).join(grouped, ["text_key", "doc_id"]).withColumnRenamed("text_key", "node")
+    groups = marked_texts(own, grouped).join(grouped, ["text_key", "doc_id"]).withColumnRenamed("text_key", "node")
     links = cut_lineage(verified_links(groups, weights, similarity))
     classes = shared_key_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
 
@@ -312,7 +244,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key", "copies")).alias("first")
     kept = cut_lineage(rows.groupBy("class_key").agg(first).select("first.text_key", "first.doc_id", "first.copies"))
     kept = kept.select(F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    same = (_text_key() == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    same = (text_key() == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     found = docs.where("text is not null").join(kept, same)
     once = found.where("_copies = 1").select(*docs.columns)
     repeated = found.where("_copies > 1").dropDuplicates(["_key", "_id"]).select(*docs.columns)

@@ -20,7 +20,21 @@ LETTER = np.zeros(256, np.uint8)
 for _b in [*range(48, 58), *range(97, 123), *range(128, 256)]:
     LETTER[_b] = _b
 LETTER[65:91] = LETTER[97:123]
-_BYTE_VALUE = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, np.uint64)[LETTER]
+_BYTE_VALUE = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, np.uint64)
+
+
+class Alphabet(NamedTuple):
+    """Which bytes belong to words, and the value of each byte."""
+
+    inside: np.ndarray
+    values: np.ndarray
+
+
+LETTERS = Alphabet(LETTER != 0, _BYTE_VALUE[LETTER])
+#: Everything but ASCII white space belongs to words.
+_LOWER = np.arange(256)
+_LOWER[65:91] += 32
+UNSPACED = Alphabet(~np.isin(_LOWER, [*range(9, 14), 32]), _BYTE_VALUE[_LOWER])
 
 
 class TextBlock(NamedTuple):
@@ -79,11 +93,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(block: TextBlock) -> WordBlock:
+def word_hashes(block: TextBlock, alphabet: Alphabet = LETTERS) -> WordBlock:
     """A 64-bit hash of each word of each row, by prefix sums of a polynomial over the bytes."""
     n = len(block.data)
     inside = np.zeros(n + 1, bool)
-    np.not_equal(LETTER[block.data], 0, out=inside[:n])
+    inside[:n] = alphabet.inside[block.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = ~inside
@@ -95,7 +109,7 @@ def word_hashes(block: TextBlock) -> WordBlock:
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
     power, inverse = _power_tables(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[block.data] * power[:n], out=sums[1:])
+    np.cumsum(alphabet.values[block.data] * power[:n], out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * inverse[starts])
     return WordBlock(hashes, np.searchsorted(starts, block.offsets), starts)
 
