@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import link_classes, shared_key_components
@@ -29,7 +29,7 @@ PERCENT = 90
 #: Shingles of a counter stand together; the order decides how many sets are compared, not which are linked.
 COUNTERS = 1 << 18
 #: Shingles of a set are also counted in classes.  Where the counts of two sets differ too much, so do the sets.
-CLASSES = 256
+CLASSES = 64
 #: Sets in a group, and shingles of all its sets; larger groups are compared block by block.
 GROUP_SETS, GROUP_SHINGLES = 1024, 2_000_000
 
@@ -59,7 +59,7 @@ def describe_sets(docs: DataFrame, order: np.ndarray) -> DataFrame:
                 ends = np.searchsorted(row, np.arange(rows + 1))
                 placed = order[(shingles % np.uint64(len(order))).astype(np.int64)] << np.uint64(48) | shingles
                 mixed = mix(shingles)
-                group = (mixed >> np.uint64(56)).astype(np.int64)
+                group = (mixed >> np.uint64(58)).astype(np.int64)
                 ids, first, classes = [], [], []
                 for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                     n = b - a
@@ -134,6 +134,16 @@ def likely_groups(members: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "group binary, set_id binary").distinct()
 
 
+def _joined_groups(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Groups ``(group, set_id)`` that share sets, as one where this fits into a task, so that each text is sent once."""
+    whole = shared_key_components(groups.select(F.col("group").alias("key"), F.col("set_id").alias("node")))
+    whole = whole.withColumnRenamed("node", "set_id")
+    fits = (F.count("*") <= GROUP_SETS) & (F.sum("n_shingles") <= GROUP_SHINGLES)
+    small = whole.join(sizes, "set_id").groupBy("component").agg(fits.alias("fits"))
+    group = F.when(F.col("fits"), F.col("component")).otherwise(F.col("group")).alias("group")
+    return groups.join(whole.join(small, "component"), "set_id").select(group, "set_id").distinct()
+
+
 def linked_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All linked pairs of some sets of numbers, once or twice each, by a walk through their prefix tree.
 
@@ -230,21 +240,24 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     found = described.where("set_id is not null").groupBy("set_id")
     sets = cut_lineage(found.agg(one, *[F.first(c).alias(c) for c in ("n_shingles", "first", "classes")]))
 
-    tokens = sets.select(F.explode("first").alias("token"), "set_id")
-    place = F.xxhash64("set_id")
-    shared = tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(place).alias("who")).where("n > 1")
+    # Eight bytes name a set here; two sets of one name only cost a comparison.
+    place = F.xxhash64("set_id").alias("place")
+    tokens = sets.select(F.explode("first").alias("token"), place)
+    number = F.count("*").over(Window.partitionBy("token")).alias("n")
+    tokens = cut_lineage(tokens.select("token", "place", number).where("n > 1"))
     # tokens of the same sets make one group
+    shared = tokens.groupBy("token", "n").agg(F.bit_xor("place").alias("who"))
     shared = cut_lineage(shared.groupBy("n", "who").agg(F.min("token").alias("token")))
-    blocks = F.ceil(F.col("n") / GROUP_SETS)
-    block, other = F.pmod(place, "blocks"), F.col("other")
+    blocks, other = F.ceil(F.col("n") / GROUP_SETS), F.col("other")
+    block = F.pmod("place", blocks)
     members = (
-        tokens.join(shared.withColumn("blocks", blocks), "token")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("token", "set_id", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+        tokens.join(shared.select("token"), "token")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("token", "place", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     )
-    groups = cut_lineage(likely_groups(members.join(sets.select("set_id", "n_shingles", "classes"), "set_id")))
+    likely = cut_lineage(likely_groups(members.join(sets.select(place, "set_id", "n_shingles", "classes"), "place")))
 
-    placed = cut_lineage(groups.join(sets.select("set_id", "one.*"), "set_id"))
+    placed = cut_lineage(_joined_groups(likely, sets.select("set_id", "n_shingles")).join(sets.select("set_id", "one.*"), "set_id"))
     texts = marked_texts(own, placed).join(placed, ["text_key", "doc_id"])
     links = cut_lineage(verified_sets(texts))
     classes = shared_key_components(links).select(F.col("node").alias("set_id"), "component")
