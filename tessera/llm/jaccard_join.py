@@ -29,7 +29,8 @@ PERCENT = 90
 #: Shingles of a counter stand together; the order decides how many sets are compared, not which are linked.
 COUNTERS = 1 << 18
 #: Shingles of a set are also counted in classes.  Where the counts of two sets differ too much, so do the sets.
-CLASSES = 64
+#: A class has so many shingles at most on average; the number of classes is 64 or 4, 16 ... times as many.
+CLASS_SHINGLES = 16
 #: Sets in a group, and shingles of all its sets; larger groups are compared block by block.
 GROUP_SETS, GROUP_SHINGLES = 1024, 2_000_000
 
@@ -39,6 +40,11 @@ def least_common(sizes: np.ndarray, other: int | np.ndarray) -> np.ndarray:
     return -(-PERCENT * (sizes + other) // (100 + PERCENT))
 
 
+def class_bits(size: int) -> int:
+    """Bits that name the class of a shingle in a set of this size."""
+    return 6 + 2 * max(0, ((size - 1) // (64 * CLASS_SHINGLES)).bit_length() + 1 >> 1)
+
+
 def shingle_order(document_counts: np.ndarray) -> np.ndarray:
     """The place of each counter, from the fewest documents to the most, in 16 bits."""
     places = np.empty(len(document_counts), np.uint64)
@@ -59,7 +65,6 @@ def describe_sets(docs: DataFrame, order: np.ndarray) -> DataFrame:
                 ends = np.searchsorted(row, np.arange(rows + 1))
                 placed = order[(shingles % np.uint64(len(order))).astype(np.int64)] << np.uint64(48) | shingles
                 mixed = mix(shingles)
-                group = (mixed >> np.uint64(58)).astype(np.int64)
                 ids, first, classes = [], [], []
                 for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                     n = b - a
@@ -67,7 +72,9 @@ def describe_sets(docs: DataFrame, order: np.ndarray) -> DataFrame:
                     own = placed[a:b]
                     first.append((np.partition(own, few - 1)[:few] if few < n else own).view(np.int64))
                     ids.append(hashlib.blake2b(shingles[a:b].tobytes(), digest_size=16).digest() if n else None)
-                    classes.append(np.minimum(np.bincount(group[a:b], minlength=CLASSES), 255).astype(np.uint8).tobytes())
+                    bits = class_bits(n)
+                    counts = np.bincount((mixed[a:b] >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+                    classes.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 keys = [c[start : start + rows] for c in batch.columns[:2]]
                 columns = [*keys, pa.array(ids, pa.binary()), pa.array(np.diff(ends)), pa.array(first, pa.list_(pa.int64())), pa.array(classes)]
                 yield pa.record_batch(columns, ["text_key", "doc_id", "set_id", "n_shingles", "first", "classes"])
@@ -91,6 +98,24 @@ def _blocks(size: int, weights: np.ndarray, sets: int, shingles: int) -> Iterato
             yield np.concatenate([part, other])
 
 
+def similar_counts(sizes: np.ndarray, classes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets, in order of size, whose class counts don't rule out a link."""
+    i, j = [], []
+    last = np.searchsorted(sizes, 100 * sizes // PERCENT, "right")
+    for width in sorted(set(map(len, classes))):
+        own = [k for k, counts in enumerate(classes) if len(counts) == width]
+        first, end = own[0], int(last[own[-1]])
+        # larger sets that may be linked have finer classes, of which neighbours are added up
+        counts = np.stack([np.frombuffer(c, np.uint8).astype(np.int32).reshape(width, -1).sum(axis=1) for c in classes[first:end]])
+        for k in own:
+            others = np.arange(k + 1, last[k])
+            differ = np.abs(counts[others - first] - counts[k - first]).sum(axis=1)
+            others = others[sizes[k] + sizes[others] - differ >= 2 * least_common(sizes[others], int(sizes[k]))]
+            i.append(np.full(len(others), k))
+            j.append(others)
+    return np.concatenate(i), np.concatenate(j)
+
+
 def likely_groups(members: DataFrame) -> DataFrame:
     """``(group, set_id)`` of sets that may be linked, from ``(token, low, high, set_id, n_shingles, classes)``.
 
@@ -101,18 +126,12 @@ def likely_groups(members: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[pa.RecordBatch]:
-            n, counts = np.array(sizes), np.frombuffer(b"".join(classes), np.uint8).reshape(len(ids), CLASSES).astype(np.int16)
-            near = [], []
-            for k in range(len(ids) - 1):
-                common = n[k] + n[k + 1 :] - np.abs(counts[k + 1 :] - counts[k]).sum(axis=1, dtype=np.int64)
-                others = np.flatnonzero(common >= 2 * least_common(n[k + 1 :], n[k])) + k + 1
-                near[0].append(np.full(len(others), k))
-                near[1].append(others)
-            found = link_classes(len(ids), *map(np.concatenate, near))
+            n = np.array(sizes)
+            found = link_classes(len(ids), *similar_counts(n, classes))
             for name in np.flatnonzero(np.bincount(found) > 1):
                 own = np.flatnonzero(found == name)
                 for block in _blocks(len(own), n[own], GROUP_SETS, GROUP_SHINGLES):
-                    some = [ids[k] for k in own[block]]
+                    some = sorted(ids[k] for k in own[block])
                     group = hashlib.blake2b(b"".join(some), digest_size=16).digest()
                     yield pa.record_batch([pa.array([group] * len(some)), pa.array(some)], ["group", "set_id"])
 
@@ -130,7 +149,7 @@ def likely_groups(members: DataFrame) -> DataFrame:
             yield from groups()
 
     names = ["token", "low", "high"]
-    dealt = members.select(*names, "set_id", "n_shingles", "classes").repartition(*names).sortWithinPartitions(*names, "set_id")
+    dealt = members.select(*names, "set_id", "n_shingles", "classes").repartition(*names).sortWithinPartitions(*names, "n_shingles", "set_id")
     return dealt.mapInArrow(compare, "group binary, set_id binary").distinct()
 
 

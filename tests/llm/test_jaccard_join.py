@@ -5,7 +5,7 @@ import numpy as np
 
 from tessera.llm import jaccard_join
 from tessera.llm.components import shared_key_components
-from tessera.llm.jaccard_join import linked_documents, linked_sets
+from tessera.llm.jaccard_join import class_bits, linked_documents, linked_sets, similar_counts
 
 COLUMNS = "doc_id long, text string, component int, n_shingles string"
 
@@ -65,6 +65,20 @@ def test_tree_finds_every_linked_pair():
         assert set(zip(*(x.tolist() for x in linked_sets(sets)))) == wanted
 
 
+def test_class_counts_rule_out_no_linked_pair():
+    pick = np.random.Generator(np.random.PCG64(2))
+    sets = []
+    for size in (3, 30, 1000, 1024, 1030, 4100, 4000):
+        base = np.unique(pick.integers(0, 1 << 62, size))
+        sets += [base, *(np.append(pick.permutation(base)[: len(base) - less], pick.integers(0, 1 << 62, more)) for less, more in ((size // 20, size // 21), (0, size // 9), (size // 10, 0)))]
+    sets.sort(key=len)
+    classes = [np.bincount((s >> 62 - class_bits(len(s))), minlength=1 << class_bits(len(s))).astype(np.uint8).tobytes() for s in sets]
+    found = set(zip(*(x.tolist() for x in similar_counts(np.array([len(s) for s in sets]), classes))))
+    linked = {(i, j) for j in range(len(sets)) for i in range(j) if 100 * (n := len(np.intersect1d(sets[i], sets[j]))) >= 90 * (len(sets[i]) + len(sets[j]) - n)}
+    assert linked and linked <= found
+    assert len(found) < 60
+
+
 def test_empty_and_repeated_rows(spark):
     assert linked_documents(spark.createDataFrame([], COLUMNS)).count() == 0
     rows = [(4, "a b c d", 0, ""), (4, "a b c d", 0, ""), (None, "A b c d", 0, ""), (None, None, 0, ""), (7, None, 0, "")]
