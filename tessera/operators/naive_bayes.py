@@ -27,7 +27,10 @@ from tessera.session import cut_lineage
 @dataclass
 class NaiveBayesModel:
     """The model tables: ``counts(word, label, n)``, ``labels(label, n_docs, n_tokens,
-    log_prior)`` and ``vocab(word)``; ``vocab_size`` is a one-row table ``v``."""
+    log_prior)`` and ``vocab(word)``; ``vocab_size`` is a one-row table ``v``.
+
+    Several models can share these tables, told apart by further columns, such as a fold, that
+    the functions below take as ``by``."""
 
     counts: DataFrame
     labels: DataFrame
@@ -58,15 +61,20 @@ def label_stats(train: DataFrame) -> DataFrame:
     )
 
 
-def priors(stats: DataFrame) -> DataFrame:
+def _to_each(rows: DataFrame, few: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Every row with the rows of the same model from a table of labels or totals."""
+    return rows.join(few, list(by)) if by else rows.crossJoin(few)
+
+
+def priors(stats: DataFrame, *by: str) -> DataFrame:
     """Adds ``log_prior = ln((n + 1) / (S + K))`` to label statistics.
 
-    ``S`` and ``K`` come from a one-row global aggregate joined to every label.
+    ``S`` and ``K`` come from an aggregate with one row for each model, joined to every label.
     """
-    totals = stats.agg(
+    totals = stats.groupBy(*by).agg(
         F.sum("n_docs").alias("_s"), F.count(F.lit(1)).alias("_k")
     )
-    return stats.crossJoin(totals).select(
+    return _to_each(stats, totals, by).select(
         *stats.columns,
         F.log((F.col("n_docs") + 1) / (F.col("_s") + F.col("_k"))).alias("log_prior"),
     )
@@ -88,45 +96,88 @@ def train(train_docs: DataFrame) -> NaiveBayesModel:
     )
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
+def without_each_fold(train_docs: DataFrame, folds: int) -> NaiveBayesModel:
+    """One model for each fold of documents with a ``fold`` from 0, trained on all other folds.
+
+    Everything is counted once.  A model is the total less what its own fold counted.
+    """
+
+    def others(rows: DataFrame, keys: list[str], *values: str) -> DataFrame:
+        own = [F.sum(F.when(F.col("fold") == k, F.col(v)).otherwise(0)).alias(f"{v}_{k}") for v in values for k in range(folds)]
+        summed = rows.groupBy(*keys).agg(*own)
+        left = [
+            F.struct(F.lit(k).alias("fold"), *[sum((F.col(f"{v}_{j}") for j in range(folds) if j != k), F.lit(0)).alias(v) for v in values])
+            for k in range(folds)
+        ]
+        return summed.select(*keys, F.inline(F.array(*left))).where(F.col(values[0]) > 0)
+
+    one = F.lit(1).cast("bigint").alias("n")
+    words = train_docs.select("fold", F.explode_outer("labels").alias("label"), "tokens")
+    counts = cut_lineage(others(words.select("fold", "label", F.explode("tokens").alias("word"), one), ["word", "label"], "n"))
+    stats = train_docs.select("fold", F.explode("labels").alias("label"), one.alias("n_docs"), F.size("tokens").cast("bigint").alias("n_tokens"))
+    vocab = counts.select("fold", "word").distinct()
+    return NaiveBayesModel(
+        counts=counts.where("label is not null"),
+        labels=priors(others(stats, ["label"], "n_docs", "n_tokens"), "fold"),
+        vocab=vocab,
+        vocab_size=vocab.groupBy("fold").agg(F.count(F.lit(1)).alias("v")),
+    )
+
+
+def from_counts(words: DataFrame, stats: DataFrame) -> NaiveBayesModel:
+    """The model of ``words(word, label, n)`` and ``stats(label, n_docs, n_tokens)``.
+
+    Words of unlabelled documents have a null label and only count for the vocabulary.
+    """
+    vocab = words.select("word").distinct()
+    return NaiveBayesModel(words.where("label is not null"), priors(stats), vocab, vocab.agg(F.count(F.lit(1)).alias("v")))
+
+
+def all_word_counts(train_docs: DataFrame) -> DataFrame:
+    """``word, label, n`` with a null label for unlabelled documents, for :func:`from_counts`."""
+    pairs = train_docs.select(F.explode_outer("labels").alias("label"), "tokens")
+    return pairs.select("label", F.explode("tokens").alias("word")).groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def term_counts(docs: DataFrame, *by: str) -> DataFrame:
     """``line_id, word, tf``: occurrences of each token per line."""
     return (
-        docs.select("line_id", F.explode("tokens").alias("word"))
-        .groupBy("line_id", "word")
+        docs.select("line_id", *by, F.explode("tokens").alias("word"))
+        .groupBy("line_id", *by, "word")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
 
 
-def word_rows(model: NaiveBayesModel) -> DataFrame:
+def word_rows(model: NaiveBayesModel, *by: str) -> DataFrame:
     """One row per training word with its label counts, stored: ``word, by_label``.
 
     Terms are joined to it once, and since it is a stored table, adaptive execution
     can split the terms of a word that stands in very many lines.
     """
     count = F.when(F.col("label").isNotNull(), F.struct("label", "n"))
-    rows = model.vocab.join(model.counts, "word", "left")
-    return cut_lineage(rows.groupBy("word").agg(F.collect_list(count).alias("by_label")))
+    rows = model.vocab.join(model.counts, [*by, "word"], "left")
+    return cut_lineage(rows.groupBy(*by, "word").agg(F.collect_list(count).alias("by_label")))
 
 
-def known_terms(docs: DataFrame, words: DataFrame) -> DataFrame:
+def known_terms(docs: DataFrame, words: DataFrame, *by: str) -> DataFrame:
     """``term_counts`` of the words that have a row in ``words``, with its columns."""
-    return term_counts(docs).join(words, "word")
+    return term_counts(docs, *by).join(words, [*by, "word"])
 
 
-def scores(model: NaiveBayesModel, test_docs: DataFrame) -> DataFrame:
+def scores(model: NaiveBayesModel, test_docs: DataFrame, *by: str) -> DataFrame:
     """``line_id, label, score`` for every test line with a known token and every label."""
-    known = known_terms(test_docs, word_rows(model))
-    m = known.groupBy("line_id").agg(F.sum("tf").alias("m"))
+    known = known_terms(test_docs, word_rows(model, *by), *by)
+    m = known.groupBy("line_id", *by).agg(F.sum("tf").alias("m"))
     partial = (
         known.select("line_id", "tf", F.inline("by_label"))
         .groupBy("line_id", "label")
         .agg(F.sum(F.col("tf") * F.log1p(F.col("n"))).alias("s"))
     )
-    lab = model.labels.crossJoin(model.vocab_size).select(
-        "label", "log_prior", F.log(F.col("n_tokens") + F.col("v")).alias("log_denom")
+    lab = _to_each(model.labels, model.vocab_size, by).select(
+        *by, "label", "log_prior", F.log(F.col("n_tokens") + F.col("v")).alias("log_denom")
     )
     return (
-        m.crossJoin(lab)
+        _to_each(m, lab, by)
         .join(partial, ["line_id", "label"], "left")
         .select(
             "line_id",
@@ -140,27 +191,27 @@ def scores(model: NaiveBayesModel, test_docs: DataFrame) -> DataFrame:
     )
 
 
-def best_label(scored: DataFrame) -> DataFrame:
+def best_label(scored: DataFrame, digits: int | None = None) -> DataFrame:
     """``line_id, label, score``: the highest score per line, ties to the smallest label.
 
-    A single hash aggregate over ``min(struct(-score, label))``, no sort.
+    With ``digits``, scores that are equal after rounding tie.  A single hash aggregate, no sort.
     """
-    best = scored.groupBy("line_id").agg(
-        F.min(F.struct((-F.col("score")).alias("ns"), F.col("label"))).alias("b")
-    )
-    return best.select("line_id", F.col("b.label").alias("label"), (-F.col("b.ns")).alias("score"))
+    rounded = F.col("score") if digits is None else F.round("score", digits)
+    best = scored.groupBy("line_id").agg(F.min(F.struct((-rounded).alias("ns"), "label", "score")).alias("b"))
+    return best.select("line_id", "b.label", "b.score")
 
 
-def accuracy(test_docs: DataFrame, predictions: DataFrame) -> DataFrame:
+def accuracy(test_docs: DataFrame, predictions: DataFrame, *by: str) -> DataFrame:
     """``n_test, n_correct, accuracy`` over all test lines; unpredicted lines are misses."""
-    joined = test_docs.select("line_id", "labels").join(
+    joined = test_docs.select("line_id", *by, "labels").join(
         predictions.select("line_id", F.col("label").alias("pred")), "line_id", "left"
     )
     hit = F.coalesce(F.array_contains("labels", F.col("pred")), F.lit(False))
-    return joined.agg(
+    return joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum(hit.cast("bigint")).alias("n_correct"),
     ).select(
+        *by,
         "n_test",
         F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
         F.try_divide(F.col("n_correct").cast("double"), F.col("n_test")).alias("accuracy"),

@@ -18,6 +18,7 @@ from tessera.sources.sinks import write_keyed_lines, write_text_lines
 from tessera.sources.store import load_or_compute
 
 NB_EVENT_FILES = 5
+FOLDS = 5
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -94,6 +95,20 @@ def nb_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return nb.accuracy(test, nb.best_label(nb.scores(model, test)))
 
 
+def document_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Adds the ``fold`` of each training line; all lines of a document share that of the first."""
+    first = F.min(F.struct("line_id", "file_no"))["file_no"]
+    return train.join(train.groupBy("doc_id").agg(F.pmod(first, F.lit(folds)).alias("fold")), "doc_id")
+
+
+def nb_cross_validation(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
+    """Accuracy on each fold of the training documents of a model trained on the others."""
+    train, _ = _split(_tokenized(spark, root))
+    train = cut_lineage(document_folds(train.select("line_id", "file_no", "doc_id", "labels", "tokens"), folds))
+    scored = nb.scores(nb.without_each_fold(train, folds), train, "fold")
+    return nb.accuracy(train, nb.best_label(scored, 6), "fold").withColumnRenamed("n_test", "n_docs")
+
+
 def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """End to end: parse and validate lines, quarantine rejects, store the model
     tables, score the test lines and store the predictions, which are returned."""
@@ -129,6 +144,28 @@ def nb_train_classify(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/predictions")
 
 
+def nb_text_files_job(spark: SparkSession, train: str, test: str, out: str | None = None) -> DataFrame:
+    """Train on the text files below one folder and label the documents of another: ``doc_id, label, score``.
+
+    Each line is a document ``doc_id TAB label,label TAB text``.  Below ``out``, all lines are judged once in
+    ``lines``, with what is wrong with rejected ones as their status, and the predictions are written as a
+    table and as text lines ``doc_id TAB label TAB score``.
+    """
+    out = out or scratch_path(spark, "nb-text")
+    lines = [spark.read.option("lineSep", "\n").text(folder).select(F.lit(source).alias("source"), F.col("value").alias("line"))
+             for source, folder in (("train", train), ("test", test))]
+    judged = classify_doc_lines(lines[0].unionByName(lines[1])).withColumn("line_id", F.monotonically_increasing_id())
+    judged.where("status != 'blank'").write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines")
+    stored = spark.read.schema(judged.schema).parquet(f"{out}/lines")
+    learnt, asked = _split(with_tokens(stored.where("status = 'valid'")).select("line_id", "source", "doc_id", "labels", "tokens"))
+    model = nb.from_counts(cut_lineage(nb.all_word_counts(learnt)), nb.label_stats(learnt))
+    best = nb.best_label(nb.scores(model, asked)).join(asked.select("line_id", "doc_id"), "line_id")
+    best.select("doc_id", "label", "score").write.mode("overwrite").parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    write_text_lines(predictions, f"{out}/text", F.concat_ws("\t", "doc_id", "label", fixed6("score")))
+    return predictions
+
+
 def nb_event_counts(spark: SparkSession, root: str) -> DataFrame:
     train, _ = _split(_tokenized(spark, root))
     return nb.event_counts(train)
@@ -426,6 +463,38 @@ SELECT CAST(count(*) AS BIGINT) AS n_test,
          coalesce(sum(CASE WHEN list_contains(t.labels, b.label) THEN 1 ELSE 0 END), 0) / count(*) END AS accuracy
 FROM test t LEFT JOIN (SELECT * FROM best WHERE rk = 1) b ON t.line_id = b.line_id"""
 
+# Every fold's model is counted anew from the lines of the other folds.
+NB_CROSS_VALIDATION_SQL = PARSED_DOCS_CTE + """
+, folded AS (
+  SELECT *, first_value(file_no) OVER (PARTITION BY doc_id ORDER BY line_id) % 5 AS fold FROM train
+), learnt AS (
+  SELECT h.fold AS held, l.* FROM (SELECT DISTINCT fold FROM folded) h JOIN folded l ON l.fold <> h.fold
+), ls AS (
+  SELECT held, label, count(*) AS n_docs, sum(len(tokens)) AS n_tokens
+  FROM (SELECT held, unnest(labels) AS label, tokens FROM learnt) GROUP BY held, label
+), pri AS (
+  SELECT *, ln((n_docs + 1) / (sum(n_docs) OVER (PARTITION BY held) + count(*) OVER (PARTITION BY held))) AS log_prior FROM ls
+), vocab AS (SELECT DISTINCT held, unnest(tokens) AS word FROM learnt
+), vs AS (SELECT held, count(*) AS v FROM vocab GROUP BY held
+), c AS (
+  SELECT held, word, label, count(*) AS n
+  FROM (SELECT held, label, unnest(tokens) AS word FROM (SELECT held, unnest(labels) AS label, tokens FROM learnt))
+  GROUP BY held, word, label
+), tt AS (
+  SELECT line_id, fold AS held, word, count(*) AS tf
+  FROM (SELECT line_id, fold, unnest(tokens) AS word FROM folded) GROUP BY line_id, fold, word
+), sc AS (
+  SELECT tt.line_id, label, max(log_prior) + sum(tf * ln((coalesce(n, 0) + 1) / (n_tokens + v))) AS score
+  FROM tt JOIN vocab USING (held, word) JOIN pri USING (held) JOIN vs USING (held) LEFT JOIN c USING (held, word, label)
+  GROUP BY tt.line_id, label
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY round(score, 6) DESC, label) AS rk FROM sc
+)
+SELECT CAST(fold AS INTEGER) AS fold, count(*) AS n_docs,
+       CAST(sum(CASE WHEN list_contains(labels, label) THEN 1 ELSE 0 END) AS BIGINT) AS n_correct,
+       avg(CASE WHEN list_contains(labels, label) THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM folded LEFT JOIN (SELECT * FROM best WHERE rk = 1) USING (line_id) GROUP BY fold"""
+
 FORMAT_LINES_SQL = _NB_SCORES_CTE + """
 SELECT line_id, doc_id || chr(9) || label || chr(9) || printf('%.6f', round(score, 6)) AS value
 FROM best WHERE rk = 1"""

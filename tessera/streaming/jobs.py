@@ -13,8 +13,18 @@ from tessera.operators import naive_bayes as nb
 from tessera.operators.text import DEFAULT_BUCKETS, hashed_features, with_tokens
 from tessera.session import cut_lineage
 from tessera.sources.documents import DOC_COLUMNS, classify_doc_lines
-from tessera.streaming.versions import latest, latest_before, version_path, write_version
-
+from tessera.streaming.versions import (
+    committed_versions,
+    latest,
+    latest_before,
+    read_total,
+    version_path,
+    write_changes,
+    write_version,
+)
+
+#: Later than any batch.
+END = 1 << 62
 DOC_LINE_SCHEMA = "line_id bigint, source string, line string, file_no int"
 
 
@@ -109,39 +119,67 @@ def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
     return counts.unionByName(zero.join(counts.where("kind = 'Y=*'"), "kind", "left_anti"))
 
 
+WORD_COUNTS, LABEL_COUNTS = "word string, label string, n bigint", "label string, n_docs bigint, n_tokens bigint"
+
+
 def nb_model_incremental(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Add each arriving file's word-label counts into the stored model.
+    """Add each arriving file's word-label counts to the stored model.
 
-    Version ``b`` of ``<out>/model`` is the newest older version plus the counts of
-    batch ``b``'s landing files not yet listed in ``<out>/files``; replaying a
-    batch recomputes the same version and a file already merged is skipped.
+    A batch only writes its own counts, of landing files that no older batch has counted.  So the work
+    for a file doesn't grow with the model, and a replayed batch overwrites what it wrote.
     """
-    model_root, files_root = f"{out}/model", f"{out}/files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_before(spark, files_root, batch_id)
-        merged = (
-            spark.read.parquet(version_path(files_root, prev))
-            if prev is not None
-            else spark.createDataFrame([], "source_file string")
-        )
+        merged = read_total(spark, f"{out}/files", batch_id, ["source_file"], "source_file string, n bigint")
         fresh = batch.join(merged, "source_file", "left_anti")
         docs = with_tokens(
             classify_doc_lines(fresh).where((F.col("status") == "valid") & (F.col("source") == "train"))
         )
-        add = nb.word_label_counts(docs)
-        old = (
-            spark.read.parquet(version_path(model_root, prev))
-            if prev is not None
-            else spark.createDataFrame([], "word string, label string, n bigint")
-        )
-        new = old.unionByName(add).groupBy("word", "label").agg(F.sum("n").alias("n"))
-        write_version(new, model_root, batch_id)
-        write_version(merged.unionByName(fresh.select("source_file")).distinct(), files_root, batch_id)
+        write_changes(nb.word_label_counts(docs), f"{out}/model", batch_id, ["word", "label"], WORD_COUNTS)
+        files = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+        write_changes(files, f"{out}/files", batch_id, ["source_file"], "source_file string, n bigint")
+
+    _run(doc_line_stream(spark, landing).writeStream.foreachBatch(handle), checkpoint)
+
+
+def read_model(spark: SparkSession, out: str) -> DataFrame:
+    """``word, label, n`` of all files that :func:`nb_model_incremental` has counted."""
+    return read_total(spark, f"{out}/model", END, ["word", "label"], WORD_COUNTS)
+
+
+def nb_classify_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+    """Label the test documents of each arriving file, then learn from its training documents.
+
+    A batch reads the counts of older batches only, and writes its predictions and what it adds to the
+    counts.  After a stop anywhere, also between these tables, the replayed batch gives the same rows, so
+    predictions are final.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = with_tokens(classify_doc_lines(batch).where("status = 'valid'"))
+        docs = valid.select("line_id", "file_no", "source", "doc_id", "labels", "tokens").persist()
+        test, train = docs.where("source = 'test'"), docs.where("source = 'train'")
+        words = read_total(spark, f"{out}/words", batch_id, ["word", "label"], WORD_COUNTS)
+        labels = read_total(spark, f"{out}/labels", batch_id, ["label"], LABEL_COUNTS)
+        model = nb.from_counts(words, labels)
+        asked = test.select(F.explode("tokens").alias("word")).distinct()
+        model.counts, model.vocab = (t.join(asked, "word", "left_semi") for t in (model.counts, model.vocab))
+        best = nb.best_label(nb.scores(model, test), 6).join(test.select("line_id", "file_no", "doc_id"), "line_id")
+        write_version(best.select("line_id", "file_no", "doc_id", "label", "score"), f"{out}/predictions", batch_id)
+        write_changes(nb.all_word_counts(train), f"{out}/words", batch_id, ["word", "label"], WORD_COUNTS)
+        write_changes(nb.label_stats(train), f"{out}/labels", batch_id, ["label"], LABEL_COUNTS)
+        docs.unpersist()
 
     _run(doc_line_stream(spark, landing).writeStream.foreachBatch(handle), checkpoint)
 
 
+def read_predictions(spark: SparkSession, out: str) -> DataFrame:
+    """``line_id, file_no, doc_id, label, score`` of all test documents labelled so far."""
+    schema = "line_id bigint, file_no int, doc_id string, label string, score double"
+    paths = [version_path(f"{out}/predictions", v) for v in committed_versions(spark, f"{out}/predictions")]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def lr_stream_train(
     spark: SparkSession,
     landing: str,
@@ -168,18 +206,15 @@ def lr_stream_train(
         weights = (
             spark.read.parquet(version_path(weights_root, prev)) if prev is not None else lr.empty_weights(spark, k)
         )
-        stepped = False
         for i, f in enumerate(file_nos):
             part = docs.where(F.col("file_no") == f)
             ex = lr.prepare(hashed_features(part, n_buckets), lr.targets(part, labels), store=False, n_buckets=n_buckets)
             if ex.count == 0:
                 continue
             weights = lr.gradient_step(ex, weights, k, eta, mu)
-            stepped = True
             if i < len(file_nos) - 1:
                 weights = cut_lineage(weights)
-        if stepped:
-            write_version(weights, weights_root, batch_id)
+        write_version(weights, weights_root, batch_id)
         docs.unpersist()
 
     _run(doc_line_stream(spark, landing).writeStream.foreachBatch(handle), checkpoint)

@@ -4,6 +4,7 @@ its ``_SUCCESS`` marker exists."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,3 +46,27 @@ def version_path(root: str, batch_id: int) -> str:
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     """Write (or, on replay, overwrite) the version of ``batch_id``."""
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+#: Changes that are read one by one before their total is stored.
+MERGED = 16
+
+
+def read_total(spark: SparkSession, root: str, before: int, keys: list[str], schema: str) -> DataFrame:
+    """Counts by ``keys``, summed over the changes that batches older than ``before`` have made."""
+    merged = latest_before(spark, f"{root}/totals", before)
+    changes = [v for v in committed_versions(spark, f"{root}/changes") if (merged is None or v > merged) and v < before]
+    paths = [version_path(f"{root}/changes", v) for v in changes]
+    paths += [] if merged is None else [version_path(f"{root}/totals", merged)]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
+def write_changes(df: DataFrame, root: str, batch_id: int, keys: list[str], schema: str) -> None:
+    """Write what a batch adds to the counts; now and then also their total, so that few tables are read.
+
+    What a batch writes depends on itself and older batches only, so it can be replayed.
+    """
+    write_version(df, f"{root}/changes", batch_id)
+    if batch_id % MERGED == MERGED - 1:
+        write_version(read_total(df.sparkSession, root, batch_id + 1, keys, schema), f"{root}/totals", batch_id)

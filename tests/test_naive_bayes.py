@@ -69,3 +69,23 @@ def test_merged_maps_equal_whole_map(spark):
     b = nb.word_label_map(nb.word_label_counts(docs.where(F.col("line_id") > 1)))
     merged = {r.word: dict(r.counts) for r in nb.merge_label_maps(a, b).collect()}
     assert merged == whole
+
+
+def test_text_folders_give_the_same_predictions_however_they_are_split(spark):
+    from tessera.plans.documents import nb_text_files_job
+    from tessera.session import scratch_path
+
+    # made-up lines, among them rejected ones
+    train = ["a\tX\tred red blue", "b\tX,Y\tblue green\r", "", "no fields", "\tX\tno id", "c\tÉ\tgrün green"]
+    test = ["t1\tX\tred", "t1\tX\tred", "é\t\tblue unseen", "t3\tX\tunseen", "t4\tX"]
+    found = []
+    for files in (1, 3):
+        base = scratch_path(spark, "text-test")
+        for folder, lines in (("train", train), ("test", test)):
+            spark.createDataFrame([(x,) for x in lines], "line string").repartition(files).write.text(f"{base}/{folder}")
+        found.append(sorted((r.doc_id, r.label, round(r.score, 9)) for r in nb_text_files_job(spark, f"{base}/train", f"{base}/test", f"{base}/out").collect()))
+        rejected = spark.read.parquet(f"{base}/out/lines").where("status != 'valid'")
+        assert sorted((r.line, r.status) for r in rejected.collect()) == [("\tX\tno id", "no_id"), ("no fields", "fields"), ("t4\tX", "fields")]
+        assert spark.read.text(f"{base}/out/text").count() == 3
+    assert found[0] == found[1]
+    assert [r[0] for r in found[0]] == ["t1", "t1", "é"]
