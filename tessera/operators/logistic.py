@@ -15,11 +15,11 @@ per feature, every aggregate combining partially before its shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from tessera.session import IterationStore, cut_lineage
 
 CLAMP = 20.0
 #: Shards of the per-example trainer.  The model depends on it, so it doesn't follow the size of the input.
-SHARDS = 8
+SHARDS = 16
 
 
 def label_names(label_set: DataFrame) -> list[str]:
@@ -239,48 +239,71 @@ def epoch_order(docs: DataFrame, epochs: int = 20, seed: int = 17, rows_per_buck
     )
 
 
-def _shard_sgd(k: int, rate: float, factor: float):
-    """Per-shard pass of per-example SGD with lazy regularisation.
+def _shard_pass(k: int, rate: float, factor: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One pass of per-example steps over each shard, with lazy regularisation.
 
-    The probability uses the stored weights before pending decay; decay is
-    applied when a feature is next touched and at the end of the pass.  Returns,
-    per touched feature, the difference from the start weights decayed over the
-    whole shard, so untouched weights need not be shipped back.
+    A shard's rows are the weights of its features, by feature, and then its examples in the order of the
+    epoch.  Only the weights are held.  A probability uses the weights as they stand, before pending decay;
+    decay is applied when a feature is next met and at the end.  Returned is how far each weight ends from
+    its start decayed over the whole shard.
     """
-
-    def run(examples: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        cols = [f"w{i}" for i in range(k)]
-        if examples.empty:
-            return pd.DataFrame({"shard": [], "feature": [], **{c: [] for c in cols}})
-        examples = examples.sort_values("rank")
-        feats = start["feature"].to_numpy()
-        index = {int(f): i for i, f in enumerate(feats)}
-        w0 = start[cols].to_numpy(dtype=float).reshape(len(feats), k)
-        w = w0.copy()
-        last = np.zeros(len(feats), dtype=np.int64)
-        tmat = np.stack([examples[f"t{i}"].to_numpy(dtype=float) for i in range(k)], axis=1)
-        step = 0
-        for row, fl in enumerate(examples["features"]):
-            step += 1
-            if fl is None or len(fl) == 0:
-                continue
-            idx = np.fromiter((index[int(f)] for f in fl), dtype=np.int64, count=len(fl))
-            z = np.clip(w[idx].sum(axis=0), -CLAMP, CLAMP)
-            p = 1.0 / (1.0 + np.exp(-z))
-            decay = np.power(factor, step - last[idx])
-            w[idx] = w[idx] * decay[:, None] + rate * (tmat[row] - p)[None, :]
-            last[idx] = step
-        total = step
-        w = w * np.power(factor, total - last)[:, None]
-        delta = w - w0 * (factor**total)
-        out = pd.DataFrame(delta, columns=cols)
-        out.insert(0, "feature", feats.astype("int32"))
-        out.insert(0, "shard", int(examples["shard"].iloc[0]))
-        return out
+    names = ["feature", *[_w(i) for i in range(k)]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, step = None, 0
+        features, start = [], []
+        w = last = known = None
+
+        def opened() -> None:
+            nonlocal w, last, known
+            known = np.concatenate([np.zeros(0, np.int32), *features])
+            w = np.concatenate([np.zeros((0, k)), *start])
+            last = np.zeros(len(known), np.int64)
+
+        def closed() -> pa.RecordBatch:
+            if w is None:
+                opened()
+            moved = w * np.power(factor, step - last)[:, None] - np.concatenate([np.zeros((0, k)), *start]) * factor**step
+            return pa.record_batch([pa.array(known), *map(pa.array, moved.T)], names)
+
+        for batch in batches:
+            of, feature, lists, values = batch.columns
+            of, is_weight = of.to_numpy(), np.asarray(feature.is_valid())
+            ends, found = lists.offsets.to_numpy(), lists.values.to_numpy()
+            values = values.flatten().to_numpy().reshape(len(batch), k)
+            row = 0
+            while row < len(batch):
+                if of[row] != shard:
+                    if shard is not None:
+                        yield closed()
+                    shard, step, features, start, w = of[row], 0, [], [], None
+                if is_weight[row]:
+                    same = is_weight[row:] & (of[row:] == shard)
+                    end = len(batch) if same.all() else row + int(np.argmin(same))
+                    features.append(feature[row:end].to_numpy())
+                    start.append(values[row:end])
+                    row = end
+                    continue
+                if w is None:
+                    opened()
+                step += 1
+                at = np.searchsorted(known, found[ends[row] : ends[row + 1]])
+                own = w[at]
+                p = 1.0 / (1.0 + np.exp(-np.clip(own.sum(axis=0), -CLAMP, CLAMP)))
+                w[at] = own * np.power(factor, step - last[at])[:, None] + rate * (values[row] - p)
+                last[at] = step
+                row += 1
+        if shard is not None:
+            yield closed()
 
     return run
 
 
+def by_digest(epoch: int) -> Column:
+    """A fixed order of the examples of an epoch, unlike that of any other."""
+    return F.md5(F.concat(F.lit(f"{epoch}:"), F.col("line_id").cast("string")))
+
+
 def train_sharded(
     features: DataFrame,
     tgt: DataFrame,
@@ -289,55 +312,36 @@ def train_sharded(
     eta: float = 0.5,
     mu: float = 0.1,
     shards: int = SHARDS,
-    seed: int = 17,
+    order: Callable[[int], Column] = by_digest,
 ) -> DataFrame:
     """Per-example lazy-regularised SGD on shards, weights averaged after each epoch
-    (iterative parameter mixing).  Each epoch visits the examples in the order of
-    :func:`epoch_order`; shard ``s`` takes every ``S``-th example of that order and
-    receives only the weights of its own features.  With one shard this is the
-    sequential per-example rule."""
-    spark = features.sparkSession
-    ex = cut_lineage(features.join(tgt, "line_id").repartition("line_id"))
-    order = cut_lineage(epoch_order(ex.select("line_id"), epochs, seed))
-    weights = empty_weights(spark, k)
+    (iterative parameter mixing).  Shard ``s`` has the lines whose ``line_id`` leaves
+    ``s`` when divided by ``shards``, in the order of ``order``, a string for each
+    line and epoch.  A task streams its shard and holds no more than the weights of
+    the shard's features.  With one shard this is the sequential per-example rule."""
+    shard = F.pmod("line_id", F.lit(shards)).cast("int").alias("shard")
+    values = F.array(*[f"t{i}" for i in range(k)]).alias("values")
+    examples = cut_lineage(features.join(tgt, "line_id").select("line_id", shard, "features", values))
+    own = cut_lineage(examples.select("shard", F.explode("features").alias("feature")).distinct())
+    sizes = [row["count"] for row in examples.groupBy("shard").count().collect()]
+    weights = empty_weights(features.sparkSession, k)
     store = IterationStore()
-    cols = [f"w{i}" for i in range(k)]
-    schema = "shard int, feature int, " + ", ".join(f"{c} double" for c in cols)
+    cols = [_w(i) for i in range(k)]
+    schema = "feature int, " + ", ".join(f"{c} double" for c in cols)
     for t in range(1, epochs + 1):
         rate = eta / (t * t)
         factor = 1.0 - 2.0 * rate * mu
         if factor < 0:
             raise ValueError("eta * mu is too large: the decay factor would be negative")
-        ordered = ex.join(order.where(F.col("epoch") == t).select("line_id", "rank"), "line_id").withColumn(
-            "shard", F.pmod(F.col("rank"), F.lit(shards)).cast("int")
-        )
-        shard_feats = ordered.select(
-            (F.col("shard") + F.lit(0)).alias("shard"), F.explode("features").alias("feature")
-        ).distinct()
-        start = shard_feats.join(weights, "feature", "left").select(
-            "shard", "feature", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols]
-        )
-        deltas = (
-            ordered.select("shard", "rank", "features", *[f"t{i}" for i in range(k)])
-            .groupBy("shard")
-            .cogroup(start.groupBy("shard"))
-            .applyInPandas(portable(_shard_sgd(k, rate, factor)), schema)
-        )
-        sizes = ordered.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
-        keep = sizes.agg(
-            (F.sum(F.pow(F.lit(factor), F.col("n"))) + F.lit(shards) - F.count(F.lit(1))).alias("keep")
-        )
-        summed = deltas.groupBy("feature").agg(*[F.sum(c).alias(f"d{i}") for i, c in enumerate(cols)])
-        weights = store.keep(
-            summed.join(weights, "feature", "full")
-            .crossJoin(keep)
-            .select(
-                "feature",
-                *[
-                    ((F.coalesce(c, F.lit(0.0)) * F.col("keep") + F.coalesce(f"d{i}", F.lit(0.0)))
-                     / F.lit(float(shards))).alias(c)
-                    for i, c in enumerate(cols)
-                ],
-            )
+        start = own.join(weights, "feature", "left").select(
+            "shard", F.lit("").alias("place"), "feature", F.array().cast("array<int>").alias("features"),
+            F.array(*[F.coalesce(c, F.lit(0.0)) for c in cols]).alias("values"),
         )
+        rows = examples.select("shard", order(t).alias("place"), F.lit(None).cast("int").alias("feature"), "features", "values")
+        dealt = start.unionByName(rows).repartition(shards, "shard").sortWithinPartitions("shard", "place", "feature")
+        moved = dealt.select("shard", "feature", "features", "values").mapInArrow(portable(_shard_pass(k, rate, factor)), schema)
+        kept = sum(factor**n for n in sizes) + shards - len(sizes)
+        decayed = weights.select("feature", *[(F.col(c) * F.lit(kept)).alias(c) for c in cols])
+        summed = decayed.unionByName(moved).groupBy("feature")
+        weights = store.keep(summed.agg(*[(F.sum(c) / F.lit(float(shards))).alias(c) for c in cols]))
     return store.final(weights)

@@ -1,3 +1,7 @@
+import hashlib
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,15 +22,14 @@ def _weights(df):
     return {r.feature: r.w0 for r in df.collect()}
 
 
-def test_sharded_single_shard_follows_the_per_example_rule(spark, monkeypatch):
+def test_sharded_single_shard_follows_the_per_example_rule(spark):
     feats, tgt = _frames(spark)
-    order = spark.createDataFrame([(1, i, i) for i, _, _ in EXAMPLES], "epoch int, line_id long, rank long")
-    monkeypatch.setattr(lr, "epoch_order", lambda *a, **k: order)
-    w = _weights(lr.train_sharded(feats, tgt, 1, epochs=1, eta=0.5, mu=0.1, shards=1))
+    in_turn = {"shards": 1, "order": lambda epoch: F.col("line_id").cast("string")}
+    w = _weights(lr.train_sharded(feats, tgt, 1, epochs=1, eta=0.5, mu=0.1, **in_turn))
     assert w[1] == pytest.approx(0.421412, abs=1e-6)
     assert w[2] == pytest.approx(-0.050479, abs=1e-6)
     assert w[3] == pytest.approx(-0.252979, abs=1e-6)
-    w = _weights(lr.train_sharded(feats, tgt, 1, epochs=1, eta=0.5, mu=1.0, shards=1))
+    w = _weights(lr.train_sharded(feats, tgt, 1, epochs=1, eta=0.5, mu=1.0, **in_turn))
     assert (w[1], w[2], w[3]) == pytest.approx((0.218912, 0.0, 0.0), abs=1e-6)
 
 
@@ -69,3 +72,28 @@ def test_epoch_order_is_a_reproducible_permutation(spark):
     assert len(set(orders)) == 3
     again = lr.epoch_order(docs.repartition(7), epochs=3, seed=5, rows_per_bucket=50).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_sharded_training_matches_a_plain_loop(spark):
+    pick, k, shards, eta, mu = random.Random(1), 2, 4, 0.5, 1.0
+    examples = [(i, sorted(pick.sample(range(12), pick.randrange(5))), [float(pick.random() < 0.5) for _ in range(k)]) for i in range(60) if i % shards != 2]
+    common = np.zeros((12, k))
+    for t in (1, 2, 3):
+        rate, after = eta / t**2, []
+        for shard in range(shards):
+            w, last, step, f = common.copy(), np.zeros(12, int), 0, 1 - 2 * rate * mu
+            for _, features, target in sorted((e for e in examples if e[0] % shards == shard), key=lambda e: hashlib.md5(f"{t}:{e[0]}".encode()).hexdigest()):
+                step += 1
+                p = 1 / (1 + np.exp(-sum((w[j] for j in features), np.zeros(k))))
+                for j in features:
+                    w[j] = w[j] * f ** (step - last[j]) + rate * (np.array(target) - p)
+                    last[j] = step
+            after.append(w * np.array([f ** (step - n) for n in last])[:, None])
+        common = sum(after) / shards
+    feats = spark.createDataFrame([(i, f) for i, f, _ in examples], "line_id long, features array<int>")
+    tgt = spark.createDataFrame([(i, *t) for i, _, t in examples], "line_id long, t0 double, t1 double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    found = {r.feature: (r.w0, r.w1) for r in lr.train_sharded(feats, tgt, k, 3, eta, mu, shards).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found.keys() == {j for _, f, _ in examples for j in f}
+    assert all(np.abs(common[j] - w).max() < 1e-13 for j, w in found.items())
