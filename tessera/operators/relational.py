@@ -160,3 +160,20 @@ def union_distinct(*inputs: DataFrame) -> DataFrame:
 def udf_scalar(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
     """Wrap a vectorised function of pandas Series as a pandas UDF (Arrow batches)."""
     return F.pandas_udf(portable(fn), return_type)
+
+
+def label_report(labels: DataFrame, carried: DataFrame, given: dict[str, DataFrame]) -> DataFrame:
+    """Confusion counts of several models for each label, and the rates that follow from them.
+
+    ``carried`` and each model's rows are ``(line_id, label)``: the true labels of each line, and those that
+    the model gives it.  Labels outside ``labels`` are left out.  A rate without a denominator is null.
+    """
+    marks = [carried.select(F.lit(model).alias("model"), "line_id", "label", F.lit(1).alias("true"), F.lit(0).alias("said")) for model in given]
+    marks += [rows.select(F.lit(model).alias("model"), "line_id", "label", F.lit(0).alias("true"), F.lit(1).alias("said")) for model, rows in given.items()]
+    none = labels.select(F.explode(F.array(*map(F.lit, given))).alias("model"), F.lit(None).cast("bigint").alias("line_id"), "label", F.lit(0).alias("true"), F.lit(0).alias("said"))
+    lines = reduce(DataFrame.unionByName, [*marks, none]).groupBy("model", "label", "line_id").agg(F.max("true").alias("true"), F.max("said").alias("said"))
+    tp, fp, fn = (F.sum(x.cast("bigint")).alias(n) for x, n in (
+        (F.col("true") * F.col("said"), "tp"), ((1 - F.col("true")) * F.col("said"), "fp"), (F.col("true") * (1 - F.col("said")), "fn")))
+    counts = lines.groupBy("model", "label").agg(tp, fp, fn).join(labels, "label", "left_semi")
+    rates = {"precision": F.try_divide("tp", F.expr("tp + fp")), "recall": F.try_divide("tp", F.expr("tp + fn")), "f1": F.try_divide(F.expr("2 * tp"), F.expr("2 * tp + fp + fn"))}
+    return counts.select("model", "label", "tp", "fp", "fn", *[rate.alias(name) for name, rate in rates.items()])

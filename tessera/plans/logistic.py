@@ -9,7 +9,8 @@ from tessera.functions.text import fixed6
 from tessera.operators import logistic as lr
 from tessera.operators.text import DEFAULT_BUCKETS
 from tessera.operators.text import hashed_features as _hashed
-from tessera.plans.documents import PARSED_DOCS_CTE, documents
+from tessera.operators.relational import label_report
+from tessera.plans.documents import PARSED_DOCS_CTE, documents, nb_predict
 from tessera.session import load_table, scratch_path
 from tessera.sources.sinks import write_text_lines
 
@@ -100,6 +101,14 @@ def lr_predict(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def classifier_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall per label of both classifiers, trained and tested on the same documents."""
+    labels = load_table(spark, root, "label_set").select("label")
+    test = _test_docs(spark, root).select("line_id", F.explode("labels").alias("label"))
+    given = {"nb": nb_predict(spark, root), "lr": lr_predict(spark, root)}
+    return label_report(labels, test, {model: rows.select("line_id", "label") for model, rows in given.items()})
+
+
 def lr_train_test(
     spark: SparkSession, root: str, out: str | None = None, epochs: int = EPOCHS, eta: float = ETA, mu: float = MU
 ) -> DataFrame:

@@ -57,3 +57,17 @@ def test_large_stop_lists_and_label_sets_are_used_whole(spark):
     assert [r.word for r in drop_stop_unigrams(words, stop).collect()] == ["other"]
     labels = spark.range(1_001).selectExpr("cast(id as string) as label", "cast(id as int) as position")
     assert len(label_names(labels)) == 1_001
+
+
+def test_label_report_counts_each_outcome(spark):
+    from tessera.operators.relational import label_report
+
+    labels = spark.createDataFrame([("X",), ("Y",), ("Z",)], "label string")
+    rows = "line_id long, label string"
+    carried = spark.createDataFrame([(1, "X"), (2, "X"), (2, "Y"), (3, "other")], rows)
+    given = {"one": spark.createDataFrame([(1, "X"), (2, "Y"), (3, "Y")], rows), "many": spark.createDataFrame([(1, "Y"), (1, "X"), (2, "X"), (3, "other")], rows)}
+    found = {(r.model, r.label): tuple(r)[2:] for r in label_report(labels, carried, given).collect()}
+    assert found == {
+        ("one", "X"): (1, 0, 1, 1.0, 0.5, 2 / 3), ("one", "Y"): (1, 1, 0, 0.5, 1.0, 2 / 3), ("one", "Z"): (0, 0, 0, None, None, None),
+        ("many", "X"): (2, 0, 0, 1.0, 1.0, 1.0), ("many", "Y"): (0, 1, 1, 0.0, 0.0, 0.0), ("many", "Z"): (0, 0, 0, None, None, None),
+    }
