@@ -2,8 +2,8 @@
 
 Each record is a gzip member of its own, so that one can be read without the rest of its archive.  The
 index has the reversed-host keys of all captures in order, in compressed blocks, and a sparse directory
-with the first key of each block.  A look-up searches the directory, reads one or a few blocks, and then
-only the bytes of the records.
+with the first key of each block.  A look-up searches a small part of the directory, reads one or a few
+blocks, and then only the bytes of the records.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from tessera.session import cut_lineage, load_table, scratch_path
 
 #: Payloads of at least so many bytes are stored once; further captures refer to the first.
 REVISIT_BYTES = 1000
-#: Pages in an archive file, at most, and captures in a block of the index.
-FILE_PAGES, BLOCK_CAPTURES = 20_000, 2000
+#: Compressed bytes after which a new archive file begins, always between records.
+FILE_BYTES = 64_000_000
+#: Captures in a block of the index, and blocks for each key that a look-up begins with.
+BLOCK_CAPTURES, STRIDE = 2000, 1000
 #: Bytes before compression in a gzip member.  Below 16 MiB the last byte of a member, the top of its
-#: length field, is zero; that byte is written as the line separator of Spark's text files.
+#: length field, is zero; that of a record is written as the line separator of Spark's text files.
 MEMBER_BYTES = 8_000_000
 _READ_BYTES = 4096
 _DATE = "1970-01-01T00:00:00Z"
@@ -78,18 +80,23 @@ def write_archives(pages: DataFrame, path: str) -> None:
     owner = F.when(F.col("owner") != F.col("page_id"), F.col("owner"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file = size = 0
         for batch in batches:
             for first in range(0, len(batch), 200):
-                members = []
+                records, files = [], []
                 for row in zip(*(c.to_pylist() for c in batch.slice(first, 200).columns)):
                     record = _record(*row)
-                    for k in range(0, len(record), MEMBER_BYTES):
-                        members.append(gzip.compress(record[k : k + MEMBER_BYTES], 4, mtime=0)[:-1])
-                yield pa.record_batch([pa.array(members, pa.binary())], ["member"])
+                    parts = [gzip.compress(record[k : k + MEMBER_BYTES], 4, mtime=0) for k in range(0, len(record), MEMBER_BYTES)]
+                    records.append(b"".join(parts)[:-1])
+                    if size and size + len(records[-1]) > FILE_BYTES:
+                        file, size = file + 1, 0
+                    size += len(records[-1]) + 1
+                    files.append(file)
+                yield pa.record_batch([pa.array(records, pa.binary()), pa.array(files)], ["record", "file"])
 
-    members = marked.select("page_id", "url", "html", "digest", owner.alias("owner")).mapInArrow(compress, "member binary")
-    text = members.select(F.col("member").cast("string").alias("value"))
-    text.write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_PAGES).text(path)
+    records = marked.select("page_id", "url", "html", "digest", owner.alias("owner")).mapInArrow(compress, "record binary, file long")
+    text = records.select(F.col("record").cast("string").alias("value"), "file")
+    text.write.option("lineSep", "\0").partitionBy("file").text(path)
 
 
 def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
@@ -174,6 +181,15 @@ def write_index(captures: DataFrame, path: str) -> None:
     written = captures.sparkSession.read.parquet(f"{path}/blocks")
     written.select("first_key", "last_key").orderBy("first_key", "last_key").write.parquet(f"{path}/directory")
 
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = 0
+        for batch in batches:
+            yield batch.take(pa.array(range(-passed % STRIDE, len(batch), STRIDE), pa.int64()))
+            passed += len(batch)
+
+    directory = captures.sparkSession.read.parquet(f"{path}/directory")
+    directory.select("first_key").mapInArrow(some, "first_key string").write.parquet(f"{path}/top")
+
 
 def read_index(blocks: DataFrame) -> DataFrame:
     """The captures in some blocks of an index."""
@@ -192,10 +208,16 @@ def read_index(blocks: DataFrame) -> DataFrame:
 def find_captures(spark: SparkSession, index: str, url: str) -> list[tuple[dict, bytes]]:
     """All captures of a URL with their payloads; that of a revisit is empty.
 
-    The directory is searched by bisection.  Of the archives only the bytes of the records are read.
+    Every ``STRIDE``-th key of the directory says which part of it to read, and both are searched by
+    bisection.  Of the archives only the bytes of the records are read.
     """
     key = spark.range(1).select(url_key(F.lit(url))).first()[0]
-    directory = spark.read.parquet(f"{index}/directory").orderBy("first_key", "last_key").collect()
+    top = sorted((row[0] for row in spark.read.parquet(f"{index}/top").collect()), key=str.encode)
+    before = bisect_left(top, key.encode(), key=str.encode)
+    part = spark.read.parquet(f"{index}/directory").where(F.col("first_key") <= key)
+    if before:
+        part = part.where(F.col("first_key") >= top[before - 1])
+    directory = part.orderBy("first_key", "last_key").collect()
     last = bisect_right(directory, key, key=lambda row: row["first_key"])
     first = bisect_left(directory, key, hi=last, key=lambda row: row["last_key"])
     keys = [row["first_key"] for row in directory[first:last]]

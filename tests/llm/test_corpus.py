@@ -144,3 +144,20 @@ def test_archives_return_every_page(spark):
     assert [(row["page_id"], payload.decode()) for row, payload in captures] == [(2, long), (4, html)]
     assert [row["page_id"] for row, _ in find_captures(spark, f"{path}/index", pages[0][1])] == [1, 5]
     assert find_captures(spark, f"{path}/index", "http://none.example.com/") == []
+
+
+def test_records_of_several_parts_stay_in_one_file(spark, monkeypatch):
+    from tessera.llm import web_archive
+
+    for name, value in (("MEMBER_BYTES", 3000), ("FILE_BYTES", 4000), ("BLOCK_CAPTURES", 2), ("STRIDE", 3)):
+        monkeypatch.setattr(web_archive, name, value)
+    pages = [(k, f"http://{chr(97 + k % 5)}.example.com/{k % 11}", _text(k, 100 * (k % 17))) for k in range(60)]
+    path = scratch_path(spark, "archive-test")
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2)
+    found = {r.page_id: r for r in archive_pages(table, path).collect()}
+    assert {k: r.payload_digest for k, r in found.items()} == {k: hashlib.sha1(text.encode()).hexdigest() for k, _, text in pages}
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{path}/archives").select("length").collect()]
+    assert len(sizes) > 10 and max(sizes) < 4000 + 8000
+    for url in sorted({url for _, url, _ in pages})[::9]:
+        captures = find_captures(spark, f"{path}/index", url)
+        assert [(row["page_id"], payload.decode()) for row, payload in captures] == [(k, text) for k, u, text in pages if u == url]
