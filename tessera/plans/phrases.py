@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import sig12
 from tessera.operators import phrases as ph
+from tessera.operators.label_phrases import top_phrases_per_label
+from tessera.operators.text import with_tokens
+from tessera.plans.documents import PARSED_DOCS_CTE
 from tessera.session import cut_lineage, load_table, scratch_path
+from tessera.sources.documents import read_labeled_docs
 from tessera.sources.ngrams import read_bigram_counts as _bigrams
 from tessera.sources.ngrams import read_stopwords as _stop
 from tessera.sources.ngrams import read_unigram_counts as _unigrams
@@ -91,6 +95,12 @@ def top_phrases_by_period(spark: SparkSession, root: str, n: int = 50) -> DataFr
     return ph.top_phrases_per_period(scores, n)
 
 
+def phrases_by_label_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` word pairs most typical of each document label against all other documents."""
+    docs = with_tokens(read_labeled_docs(load_table(spark, root, "doc_lines"))).select("labels", "tokens")
+    return top_phrases_per_label(docs, read_stopwords(spark, root), n, W_INFO, W_PHRASE)
+
+
 def phrase_finding_job(
     spark: SparkSession,
     root: str,
@@ -231,3 +241,26 @@ PHRASE_DECADES_JOB_SQL = _PERIOD_SCORES_CTE.replace(
     "{periods}",
     "SELECT * FROM (VALUES (1960, 50.0), (1970, 50.0), (1980, 50.0), (1990, 1.0)) v(period, w_phrase)",
 ) + "\nSELECT CAST(period AS INTEGER) AS period, CAST(rank AS INTEGER) AS rank, w1, w2, score FROM r WHERE rank <= 50"
+
+# Every pair is scored for every label.
+PHRASES_BY_LABEL_JOB_SQL = PARSED_DOCS_CTE + """
+, stop AS (SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
+), tk AS (SELECT line_id, labels, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS pos FROM docs
+), wd AS (SELECT * FROM tk WHERE word NOT IN (SELECT word FROM stop)
+), pr AS (SELECT a.labels, a.word AS w1, b.word AS w2 FROM wd a JOIN wd b ON a.line_id = b.line_id AND b.pos = a.pos + 1
+), al AS (SELECT w1, w2, count(*) AS total FROM pr GROUP BY w1, w2
+), fp AS (SELECT w1, w2, label, count(*) AS fg FROM (SELECT w1, w2, unnest(labels) AS label FROM pr) GROUP BY ALL
+), fw AS (SELECT word, label, count(*) AS u FROM (SELECT word, unnest(labels) AS label FROM wd) GROUP BY ALL
+), lb AS (
+  SELECT label, (SELECT count(*) FROM al) AS b, (SELECT sum(total) FROM al) AS n, (SELECT count(DISTINCT word) FROM wd) AS v,
+         coalesce((SELECT sum(fg) FROM fp WHERE fp.label = l.label), 0) AS fgt,
+         coalesce((SELECT sum(u) FROM fw WHERE fw.label = l.label), 0) AS ufg
+  FROM (SELECT DISTINCT unnest(labels) AS label FROM docs) l
+), cn AS (
+  SELECT lb.*, al.w1, al.w2, coalesce(fg, 0) AS fg, (coalesce(fg, 0) + 1) / (b + fgt) AS p,
+         (total - coalesce(fg, 0) + 1) / (b + n - fgt) AS pb, (coalesce(x.u, 0) + 1) / (v + ufg) * ((coalesce(y.u, 0) + 1) / (v + ufg)) AS q
+  FROM al CROSS JOIN lb LEFT JOIN fp ON fp.w1 = al.w1 AND fp.w2 = al.w2 AND fp.label = lb.label
+  LEFT JOIN fw x ON x.word = al.w1 AND x.label = lb.label LEFT JOIN fw y ON y.word = al.w2 AND y.label = lb.label
+), sc AS (SELECT label, w1, w2, fg, p * (ln(p) - ln(q)) + 100 * p * (ln(p) - ln(pb)) AS score FROM cn
+), rk AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY round(score, 12) DESC, w1, w2) AS rank FROM sc)
+SELECT label, CAST(rank AS INTEGER) AS rank, w1, w2, fg, score FROM rk WHERE rank <= 10"""
