@@ -19,7 +19,7 @@ from tessera.session import cut_lineage, load_table
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
 #: Lists that are merged at once.
 FAN_IN = 32
-#: An inner product of whole numbers is exact in double precision below this.
+#: Components are counted in whole parts of one over this.
 QUANTUM = 256
 
 
@@ -54,17 +54,20 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int) ->
     and each row of a repeated query has its own ``count`` results.
     """
 
-    def blocks(vectors: DataFrame, size: int) -> DataFrame:
+    def blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
         finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
         valid = vectors.where(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0))
         valid = valid.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width"))
         number = max(1, -(-valid.count() // size))
         entry = F.struct("row", "vec_id", "vector")
         block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number))
-        return valid.groupBy("width", block.alias("block")).agg(F.collect_list(entry).alias("vectors"))
+        return valid.groupBy("width", block.alias("block")).agg(F.collect_list(entry).alias("vectors")), number
 
-    asked = blocks(queries, QUERY_BLOCK).select("width", F.col("vectors").alias("asked"))
-    tiles = blocks(candidates, CANDIDATE_BLOCK).join(cut_lineage(asked), "width").select("asked", "vectors", "block")
+    packed, number = blocks(candidates, CANDIDATE_BLOCK)
+    asked = cut_lineage(blocks(queries, QUERY_BLOCK)[0].select("width", F.col("vectors").alias("asked")))
+    # each block of queries goes to every block of candidates, so that the products are spread over all tasks
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long"))))
+    tiles = packed.join(asked, ["width", "block"]).select("asked", "vectors", "block")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

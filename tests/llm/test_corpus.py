@@ -116,6 +116,31 @@ def test_search_matches_a_full_product(spark):
     assert sorted((r.rank, r.vec_id) for r in twice) == sorted(2 * [(r.rank, r.vec_id) for r in found if r.query_id == 50])
 
 
+def test_products_are_spread_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tessera.llm import exact_search
+
+    monkeypatch.setattr(exact_search, "CANDIDATE_BLOCK", 20)
+    parts, keep = [], exact_search.cut_lineage
+
+    def counted(df):
+        if "list" in df.columns:
+            parts.append(df.select(F.spark_partition_id().alias("part")).distinct().count())
+        return keep(df)
+
+    monkeypatch.setattr(exact_search, "cut_lineage", counted)
+    source = np.random.Generator(np.random.PCG64(1))
+    table = spark.createDataFrame([(k, source.normal(size=4).tolist()) for k in range(400)], "vec_id long, embedding array<double>")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    assert top_inner_products(table.where("vec_id % 50 = 0"), table, 5).count() == 40
+    for name in settings:
+        spark.conf.unset(name)
+    assert parts[0] >= 6  # of eight
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_joined_chunks_count_like_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
