@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tessera.llm.wordhash import Places, WordBlock, gram_hashes, text_blocks, word_hashes
 from tessera.session import cut_lineage, load_table
 
-#: Seeds are word pairs; a pair of an item of fewer than ``SHORT`` words says too little, so there they have three.
+#: Seeds are word pairs.  In an item of fewer than ``SHORT`` words a pair alone would reach the score, so there they have three.
 SEED_WORDS, SHORT_SEED_WORDS = 2, 3
-SHORT = 6
+SHORT = 4
 #: An alignment earns 1 for an equal word and pays this for a different, missing or extra one.
 PENALTY = 0.5
 #: Share of the score of an exact copy from which a document counts as contaminated.
@@ -161,7 +161,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  There is one row for a document row
     and item, for the best-aligned place; ``score`` is 1 for an exact copy.  Of items with equal texts
     only the smallest item_id is reported.  Items of under three words, or without a text, are not
-    searched for; of items of three to five words, three in a row must stand in the document.  The items are searched for in blocks of a bounded size, all documents for each.
+    searched for; items of three words must stand in the document as they are.  The items are searched for
+    in blocks of a bounded size, all documents for each.
     """
     kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, first_word long, last_word long"

@@ -61,6 +61,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_edited_copies_of_short_items_are_found(spark):
+    items = [(1, "alpha beta gamma delta epsilon"), (2, "one two three four"), (3, "red green blue")]
+    texts = ["alpha beta changed delta epsilon", "one two more three four", "red green changed", "red green blue", "alpha beta changed delta", "one two"]
+    docs = spark.createDataFrame([(k, f"{_text(100 + k)} {text} {_text(200 + k)}") for k, text in enumerate(texts)], COLUMNS)
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, round(r.score, 3)) for r in found} == {(0, 1, 0.7), (1, 2, 0.875), (3, 3, 1.0)}
+
+
 def test_items_with_regular_edits_are_found_without_another_copy(spark):
     items = [_text(30 + k, 40) for k in range(4)]
     copies = [_edited(items[k], *range(k + 3, 40, k + 4)) for k in range(3)]
