@@ -121,29 +121,57 @@ def _line_margins(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
     return margins(fx, weights, k, ex.n_buckets)
 
 
-def gradient_step(ex: Examples, weights: DataFrame, k: int, rate: float, mu: float, m: int | None = None) -> DataFrame:
+def gradient_step(
+    ex: Examples, weights: DataFrame, k: int, rate: float | Sequence[float], mu: float | Sequence[float], m: int | None = None
+) -> DataFrame:
     """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples.
 
     Margins are summed per line next to the cached examples; decayed weights and
     gradient rows are then summed per feature in one aggregate, the step's only
-    shuffle of example data.
+    shuffle of example data.  With several rates and values of ``mu``, the weights have ``k`` columns
+    for each pair of them, side by side, and all are trained by the same joins.
     """
-    factor = 1.0 - 2.0 * rate * mu
-    if factor < 0:
+    settings = list(zip(rate, mu, strict=True)) if isinstance(rate, Sequence) else [(rate, mu)]
+    factors = [1.0 - 2.0 * r * u for r, u in settings]
+    if min(factors) < 0:
         raise ValueError("rate * mu is too large: the decay factor would be negative")
+    columns = range(k * len(settings))
     n = m if m is not None else ex.count
-    z = _line_margins(ex, weights, k)
+    z = _line_margins(ex, weights, len(columns))
     # The step's coefficients travel as a one-row table rather than literals, so
     # every epoch runs the same generated code instead of compiling it anew.
-    coef = F.broadcast(
-        ex.table.sparkSession.createDataFrame([(factor, rate / max(n, 1))], "_decay double, _scale double")
-    )
+    values = [*factors, *[r / max(n, 1) for r, _ in settings]]
+    names = [f"_{name}{s}" for name in ("decay", "scale") for s in range(len(settings))]
+    coef = F.broadcast(ex.table.sparkSession.createDataFrame([tuple(values)], ", ".join(f"{name} double" for name in names)))
     gradient = ex.table.join(z, "line_id").crossJoin(coef).select(
-        "features", *[(F.col("_scale") * (F.col(f"t{i}") - sigmoid(F.col(f"z{i}")))).alias(_w(i)) for i in range(k)]
+        "features", *[(F.col(f"_scale{i // k}") * (F.col(f"t{i % k}") - sigmoid(F.col(f"z{i}")))).alias(_w(i)) for i in columns]
     )
-    gradient = gradient.select(F.explode("features").alias("feature"), *[_w(i) for i in range(k)])
-    decayed = weights.crossJoin(coef).select("feature", *[(F.col("_decay") * F.col(_w(i))).alias(_w(i)) for i in range(k)])
-    return decayed.unionByName(gradient).groupBy("feature").agg(*[F.sum(_w(i)).alias(_w(i)) for i in range(k)])
+    gradient = gradient.select(F.explode("features").alias("feature"), *map(_w, columns))
+    decayed = weights.crossJoin(coef).select("feature", *[(F.col(f"_decay{i // k}") * F.col(_w(i))).alias(_w(i)) for i in columns])
+    return decayed.unionByName(gradient).groupBy("feature").agg(*[F.sum(_w(i)).alias(_w(i)) for i in columns])
+
+
+def train_settings(ex: Examples, k: int, epochs: int, settings: Sequence[tuple[float, float]]) -> DataFrame:
+    """Full-batch weights under several pairs of ``eta`` and ``mu``, ``k`` columns for each, trained in one pass."""
+    weights, store = empty_weights(ex.table.sparkSession, k * len(settings)), IterationStore()
+    etas, mus = zip(*settings)
+    for t in range(1, epochs + 1):
+        weights = store.keep(gradient_step(ex, weights, k, [eta / (t * t) for eta in etas], mus))
+    ex.table.unpersist()
+    return weights
+
+
+def setting_outcomes(features: DataFrame, tgt: DataFrame, weights: DataFrame, k: int, settings: int, n_buckets: int | None = None) -> DataFrame:
+    """``setting, tp, fp, fn`` of the labels that each of several models side by side gives to some lines."""
+    z = margins(features.select("line_id", F.explode("features").alias("feature")), weights, k * settings, n_buckets)
+    rows = tgt.join(z, "line_id", "left")
+
+    def outcome(s: int, true: float, said: bool) -> Column:
+        hits = [((F.col(f"t{i}") == true) & ((sigmoid(F.coalesce(f"z{s * k + i}", F.lit(0.0))) > 0.5) == said)).cast("bigint") for i in range(k)]
+        return F.coalesce(F.sum(sum(hits, F.lit(0))), F.lit(0))
+
+    each = [F.struct(F.lit(s).alias("setting"), *(outcome(s, *of).alias(n) for n, of in (("tp", (1.0, True)), ("fp", (0.0, True)), ("fn", (1.0, False))))) for s in range(settings)]
+    return rows.agg(F.array(*each).alias("each")).select(F.inline("each"))
 
 
 def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> DataFrame:

@@ -10,8 +10,8 @@ from tessera.operators import logistic as lr
 from tessera.operators.text import DEFAULT_BUCKETS
 from tessera.operators.text import hashed_features as _hashed
 from tessera.operators.relational import label_report
-from tessera.plans.documents import PARSED_DOCS_CTE, documents, nb_predict
-from tessera.session import load_table, scratch_path
+from tessera.plans.documents import PARSED_DOCS_CTE, document_folds, documents, nb_predict
+from tessera.session import cut_lineage, load_table, scratch_path
 from tessera.sources.sinks import write_text_lines
 
 EPOCHS = 20
@@ -22,6 +22,8 @@ MU = 0.01
 # Per-example (sharded) training keeps a usual rate with a smaller mu.
 SGD_ETA = 0.5
 SGD_MU = 0.1
+# Rates and regularisation that are tried together.
+SETTINGS = [(0.5, 1.0), (5.0, 0.1), (50.0, 0.01), (50.0, 0.001)]
 
 
 def hashed_features(spark: SparkSession, root: str) -> DataFrame:
@@ -101,6 +103,24 @@ def lr_predict(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lr_tuning_job(spark: SparkSession, root: str, out: str | None = None, epochs: int = EPOCHS) -> DataFrame:
+    """Try all ``SETTINGS`` on held-out documents, then train with the best one on all training documents.
+
+    Held out is the first fold of the cross-validation.  The final weights are stored at ``out`` as
+    ``label, feature, weight``.  Of settings with the same result the first is best.
+    """
+    labels = _labels(spark, root)
+    rows = cut_lineage(document_folds(_hashed(_train_docs(spark, root), DEFAULT_BUCKETS, "labels", "doc_id", "file_no")))
+    learnt, held = (lr.targets(rows.where(of), labels, "features") for of in ("fold != 0", "fold = 0"))
+    weights = lr.train_settings(lr.prepare(learnt, n_buckets=DEFAULT_BUCKETS), len(labels), epochs, SETTINGS)
+    found = lr.setting_outcomes(held, held.drop("features"), weights, len(labels), len(SETTINGS), DEFAULT_BUCKETS).collect()
+    f1 = {r.setting: 2 * r.tp / (2 * r.tp + r.fp + r.fn) if r.tp + r.fp + r.fn else 0.0 for r in found}
+    best = min(f1, key=lambda s: (-f1[s], s))
+    lr_train(spark, root, epochs, *SETTINGS[best]).write.mode("overwrite").parquet(out or scratch_path(spark, "lr-tuned"))
+    report = [(*SETTINGS[r.setting], r.tp, r.fp, r.fn, f1[r.setting], r.setting == best) for r in found]
+    return spark.createDataFrame(report, "eta double, mu double, tp bigint, fp bigint, fn bigint, f1 double, best boolean")
+
+
 def classifier_report(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall per label of both classifiers, trained and tested on the same documents."""
     labels = load_table(spark, root, "label_set").select("label")

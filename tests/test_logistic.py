@@ -97,3 +97,17 @@ def test_sharded_training_matches_a_plain_loop(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found.keys() == {j for _, f, _ in examples for j in f}
     assert all(np.abs(common[j] - w).max() < 1e-13 for j, w in found.items())
+
+
+def test_settings_trained_together_equal_separate_runs(spark):
+    feats, tgt = _frames(spark)
+    settings = [(0.5, 1.0), (5.0, 0.01)]
+    both = lr.train_settings(lr.prepare(feats, tgt), 1, 3, settings)
+    rows = {r.feature: (r.w0, r.w1) for r in both.collect()}
+    given = {r.setting: (r.tp, r.fp, r.fn) for r in lr.setting_outcomes(feats, tgt, both, 1, 2).collect()}
+    for s, (eta, mu) in enumerate(settings):
+        weights, _ = lr.train(lr.prepare(feats, tgt), 1, 3, eta, mu)
+        alone = _weights(weights)
+        assert {f: w[s] for f, w in rows.items()} == pytest.approx(alone, abs=1e-12)
+        said = {r.line_id for r in lr.score(feats, weights, ["L"]).where("p > 0.5").collect()}
+        assert given[s] == (len(said & {1, 3}), len(said - {1, 3}), len({1, 3} - said))
