@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from tessera.llm.labelled import labelled_sample
 from tessera.llm.language import fit_languages, predict_languages
+from tessera.llm.licence_texts import PASSAGES
 from tessera.llm.licenses import BASE_PHRASES, scan_licences
 from tessera.llm.quality import fit_quality, score_quality
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
@@ -110,3 +111,23 @@ def test_licence_places_match_a_plain_search(spark):
         assert (found[k].first_word, found[k].last_word) == (min(starts, default=None), max(starts, default=None))
         assert found[k].base_labels == ",".join(sorted({label for _, label in places}))
     assert found[7].labels == "mit" and found[8].labels == "cc-by,cc-by-nc"
+
+
+def test_licence_texts_are_found_without_their_names(spark):
+    passages = {label: " ".join(text.split()) for label, _, text in PASSAGES}
+    mit, bsd = passages["mit"], passages["bsd-3-clause"]
+    middle = mit.index("without limitation")
+    texts = [
+        f"Copyright 2020 The Authors\n\n{mit}\nint main() {{}}", f"{mit[:middle]}but, as agreed, {mit[middle:]}", f"{bsd} {mit}",
+        mit.replace("deal in", "trade in"), mit[middle:], " ".join(sorted(mit.split())), passages["gpl-2.0"], passages["lgpl"],
+    ]
+    found = {r.doc_id: r for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), COLUMNS)).collect()}
+    assert [found[k].labels for k in range(8)] == ["mit", "mit", "bsd-3-clause,mit", "", "", "", "gpl,gpl-2.0", "gpl,lgpl"]
+    assert found[0].score > 0.999 and found[1].score > 0.9 and found[3].score == 0
+    assert scan_licences(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_each_licence_passage_is_found_in_a_long_text(spark):
+    texts = [f"{' '.join(_sentences(50))} {text} {' '.join(_sentences(50))}" for _, _, text in PASSAGES]
+    found = {r.doc_id: r.labels.split(",") for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), COLUMNS)).collect()}
+    assert all(label in found[k] for k, (label, _, _) in enumerate(PASSAGES))
