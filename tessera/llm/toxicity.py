@@ -1,8 +1,7 @@
 """Toxic texts by a support vector machine over a subsequence string kernel.
 
 Two terms are similar if they share subsequences of three letters; letters that lie further apart
-count less, so an insult is still found with letters inserted or left out.  With one letter inserted
-it counts as much as without.
+count less, so an insult is still found with letters inserted or left out.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from tessera.session import load_table
 
 #: Labelled texts that the model is fitted to, at most.
 SAMPLE = 5000
-#: Landmarks that are terms of clean texts, at most.
-HARMLESS = 48
+#: Landmarks that are terms of clean texts, at most.  All terms of clean texts are learnt from, landmarks or not.
+HARMLESS = 400
 #: A letter of a subsequence may lie this many places behind its first letter.
 REACH = 4
 DECAY = 0.6
@@ -67,7 +66,7 @@ class ToxicityModel(NamedTuple):
 
     ``cuts`` belong to the toxic landmarks, which come first: a term less similar than that to each of
     them counts as harmless.  Without landmarks, which happens if all labels are alike, every text gets
-    the same score.
+    the same score.  ``harmless`` are terms of clean texts that resemble toxic landmarks.
     """
 
     landmarks: list[bytes]
@@ -75,6 +74,7 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
     slope: float
     offset: float
+    harmless: list[bytes]
 
 
 def terms_of(block: TextBlock) -> Terms:
@@ -188,24 +188,24 @@ def _with_letter(word: bytes) -> list[bytes]:
 class _Reader:
     """Finds how close each row comes to each landmark."""
 
-    def __init__(self, landmarks: list[bytes], cuts: np.ndarray) -> None:
-        self.landmarks, self.cuts, self.known = _Landmarks(landmarks), cuts, {}
+    def __init__(self, landmarks: list[bytes], cuts: np.ndarray, harmless: list[bytes]) -> None:
+        self.landmarks, self.cuts, self.known, self.harmless = _Landmarks(landmarks), cuts, {}, set(harmless)
+        self.toxic = {word: k for k, word in enumerate(landmarks[: len(cuts)])}
         self.bound = self.landmarks.bound(cuts)
-        self.lengths = np.array([len(w) for w in landmarks[: len(cuts)]])
         self.between = _similarity(landmarks, self.landmarks)
 
     def kernel(self, words: list[bytes]) -> np.ndarray:
-        """Kernel value of each word and landmark, a power of their similarity; 0 for harmless words.
+        """Kernel value of each word and landmark, a power of their similarity; 0 for words unlike all toxic ones.
 
-        A word that is no landmark, but one letter longer than a toxic one and as similar to it as its
-        cut demands, is taken for that one.
+        A word that is not known from clean texts, but is a toxic landmark with one letter inserted, is taken for it.
         """
         near = _similarity(words, self.landmarks)
-        ratio = near[:, : len(self.cuts)] / (self.cuts - 1e-6)
-        near[(ratio < 1).all(axis=1)] = 0
-        ratio[np.array([len(w) for w in words])[:, None] != self.lengths + 1] = 0
-        copies = np.flatnonzero((ratio.max(axis=1) >= 1) & (near.max(axis=1) < 1 - 1e-6))
-        near[copies] = self.between[ratio[copies].argmax(axis=1)]
+        near[(near[:, : len(self.cuts)] < self.cuts - 1e-6).all(axis=1)] = 0
+        for at, word in enumerate(words):
+            if word not in self.harmless and word not in self.toxic:
+                shorter = (word[:k] + word[k + 1 :] for k in range(1, len(word) - 1))
+                if (copied := next((self.toxic[w] for w in shorter if w in self.toxic), None)) is not None:
+                    near[at] = self.between[copied]
         return (near**DEGREE).astype(np.float32)
 
     def nearest(self, block: TextBlock) -> np.ndarray:
@@ -230,10 +230,10 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fit the model to labelled texts.
 
     Landmarks are terms that occur in a much larger share of toxic texts than of clean ones, as many
-    as it takes for each toxic text to have some, and the most frequent terms of clean texts that resemble them.  Each toxic one is also learnt from as a text of
-    its own, since most toxic texts have several.  A text is described by the kernel value of
-    its most similar term with each landmark.  The kernel matrix of the landmarks turns these into
-    Nyström features, in which a linear machine is fitted.
+    as it takes for each toxic text to have some, and the most frequent terms of clean texts that resemble them.
+    A text is described by the kernel value of its most similar term with each landmark.  The kernel
+    matrix of the landmarks turns these into Nyström features, in which a linear machine is fitted.
+    Single terms are learnt from as well: each toxic landmark, and every term of clean texts that resembles one.
     """
     toxic, clean = int(labels.sum()), int((1 - labels).sum())
     counts, toxic_rows = (Counter(), Counter()), defaultdict(list)
@@ -254,7 +254,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
             lean[word] = (n / toxic - counts[0][word] / max(1, clean)) / error
     telling = sorted((w for w, z in lean.items() if z >= LEAN), key=lambda w: (-lean[w], w))
     if not telling or not clean:
-        return ToxicityModel([], np.zeros(0), np.zeros(1), 0.0, float(np.log((toxic + 1) / (clean + 1))))
+        return ToxicityModel([], np.zeros(0), np.zeros(1), 0.0, float(np.log((toxic + 1) / (clean + 1))), [])
     covered, ranked, telling = Counter(), telling, []
     for word in ranked:
         if any(covered[row] < COVER for row in toxic_rows[word]):
@@ -267,19 +267,19 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     for terms in map(terms_of, text_blocks(column, BLOCK_BYTES)):
         likely.update(_spelled(terms, _suspects(terms, bound)))
     likely -= set(telling)
-    harmless = sorted((w for w in likely if counts[0][w]), key=lambda w: (-counts[0][w], w))
+    harmless = sorted((w for w in likely if counts[0][w] * toxic > counts[1][w] * clean), key=lambda w: (-counts[0][w], w))
     marks = telling + harmless[:HARMLESS]
-    reader = _Reader(marks, cuts)
+    reader = _Reader(marks, cuts, harmless)
     values, axes = np.linalg.eigh(reader.between**DEGREE)
     keep = values > FLOOR * values.max()
     project = axes[:, keep] / np.sqrt(values[keep])
     points = np.concatenate([reader.nearest(block) for block in text_blocks(column, BLOCK_BYTES)]) @ project
-    alone = reader.kernel(telling) @ project
-    points, sides = np.concatenate([points, alone]), np.append(labels, np.ones(len(alone), np.int64))
+    alone = reader.kernel(telling + harmless) @ project
+    points, sides = np.concatenate([points, alone]), np.concatenate([labels, np.repeat([1, 0], [len(telling), len(harmless)])])
     every = np.arange(points.shape[1])
     fitted = fit_hinge([(every, x) for x in points], 2 * sides - 1, len(every) + 1, COST)
-    slope, offset = fit_probability(points @ fitted[:-1] + fitted[-1], sides)
-    return ToxicityModel(marks, cuts, np.append(project @ fitted[:-1], fitted[-1]), slope, offset)
+    slope, offset = fit_probability(points[: len(labels)] @ fitted[:-1] + fitted[-1], labels)
+    return ToxicityModel(marks, cuts, np.append(project @ fitted[:-1], fitted[-1]), slope, offset, harmless)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -290,7 +290,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scorer() -> Callable[[pa.Array], np.ndarray]:
-        reader = _Reader(model.landmarks, model.cuts) if model.landmarks else None
+        reader = _Reader(model.landmarks, model.cuts, model.harmless) if model.landmarks else None
 
         def score(texts: pa.Array) -> np.ndarray:
             margins = np.full(len(texts), model.weights[-1])
