@@ -23,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def _kept(docs: DataFrame, score, model, condition: str) -> DataFrame:
     """The rows of ``docs`` whose score meets the condition."""
-    scored = score(docs.select("text", F.struct(*docs.columns).alias("row")), model)
+    scored = score(docs.select("text", F.struct(*map(labelled.quoted, docs.columns)).alias("row")), model)
     return scored.where(condition).select("row.*")
 
 

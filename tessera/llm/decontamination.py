@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.labelled import quoted
 from tessera.llm.wordhash import Places, WordBlock, gram_hashes, text_blocks, word_hashes
 from tessera.session import cut_lineage, load_table
 
@@ -200,7 +201,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item.  Rows without a doc_id stay."""
     found = cut_lineage(find_contamination(docs, benchmark).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -8,20 +8,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> tuple[list[str], np.ndarray]:
     """At most ``size`` whole texts with their 0/1 labels, picked by a hash of doc_id.
 
     ``labels`` has doc_id and the column ``label``.  Rows without a doc_id, label or text are not
-    used; of several labels for a document the largest counts.
+    used; of several labels for a document the largest counts, of several texts the first in order.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("_label"))
     found = docs.where("text is not null").select("doc_id").distinct().join(known, "doc_id")
     picked = found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     table = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
-    table = table.select("doc_id", "text", "_label").toPandas().sort_values(["doc_id", "text"])
-    table = table.drop_duplicates("doc_id")
+    table = table.groupBy("doc_id", "_label").agg(F.min("text").alias("text")).toPandas().sort_values("doc_id")
     return table["text"].tolist(), (table["_label"].to_numpy() > 0).astype(np.int64)
 
 
@@ -80,6 +80,11 @@ def probability(margins: np.ndarray, slope: float, offset: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def held_out(parts: int, part: int) -> Column:
     """Whether a document belongs to the part of the corpus that no label is learnt from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
@@ -97,5 +102,5 @@ def score_texts(docs: DataFrame, scorer: Callable[[], Callable[[pa.Array], np.nd
         for batch in batches:
             yield pa.record_batch([*batch.columns[1:], pa.array(score(batch.column(0)))], [*kept, "score"])
 
-    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
-    return docs.select("text", *kept).mapInArrow(run, f"{schema}score double")
+    schema = StructType([docs.schema[c] for c in kept]).add("score", DoubleType())
+    return docs.select("text", *map(quoted, kept)).mapInArrow(run, schema)

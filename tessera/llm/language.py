@@ -13,17 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import held_out, score_texts
 from tessera.llm.wordhash import Places, TextBlock, text_blocks
-from tessera.session import cut_lineage, load_table
+from tessera.session import load_table
 
 ORDER = 3
-#: A byte in its context is kept if it makes up this share of its language, so that a language has at most
-#: a hundred thousand of them, however large the corpus.
-LEAST_SHARE = 1e-5
+#: Labelled documents that each language is learnt from, at most.  All their contexts are kept.  Up to a thousand,
+#: Spark drops the others before it shuffles (``spark.sql.optimizer.windowGroupLimitThreshold``).
+SAMPLE = 1000
 BLOCK_BYTES = 1 << 18
 
 
@@ -81,12 +81,16 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return table.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Frozen statistics of each language over all rows of ``docs`` with a ``text`` and a ``lang``."""
-    counts = cut_lineage(count_grams(docs))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    table = kept.select("lang", "gram", "n").toPandas()
+def fit_languages(docs: DataFrame, size: int = SAMPLE) -> LanguageModel:
+    """Frozen statistics of each language over at most ``size`` documents with a ``text`` and that ``lang``.
+
+    They are picked by a hash of ``doc_id``; rows without one are not used, equal rows count once.
+    """
+    known = docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = known.select("doc_id", "lang").distinct().withColumn("_place", F.row_number().over(order))
+    picked = F.broadcast(ids.where(F.col("_place") <= size).select("doc_id", "lang"))
+    table = count_grams(known.join(picked, ["doc_id", "lang"]).distinct()).toPandas()
     languages = sorted(table["lang"].unique())
     grams, bits, contexts, escapes = [], [], [], []
     for order in range(ORDER + 1):

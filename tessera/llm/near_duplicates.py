@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import link_classes, shared_key_components
+from tessera.llm.labelled import quoted
 from tessera.llm.shingles import shingle_blocks, shingle_document_counts
 from tessera.llm.wordhash import mix
 from tessera.session import cut_lineage, load_table
@@ -246,8 +247,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     kept = kept.select(F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
     same = (text_key() == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     found = docs.where("text is not null").join(kept, same)
-    once = found.where("_copies = 1").select(*docs.columns)
-    repeated = found.where("_copies > 1").dropDuplicates(["_key", "_id"]).select(*docs.columns)
+    once = found.where("_copies = 1").select(*map(quoted, docs.columns))
+    repeated = found.where("_copies > 1").dropDuplicates(["_key", "_id"]).select(*map(quoted, docs.columns))
     return once.unionByName(repeated).unionByName(docs.where("text is null"))
 
 
