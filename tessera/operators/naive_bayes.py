@@ -201,6 +201,23 @@ def best_label(scored: DataFrame, digits: int | None = None) -> DataFrame:
     return best.select("line_id", "b.label", "b.score")
 
 
+def doubtful_labels(docs: DataFrame, scored: DataFrame, digits: int | None = None) -> DataFrame:
+    """``line_id, doc_id, labels, suggested, margin`` of labelled lines whose best label isn't among their own.
+
+    ``scored`` comes from a model that has not seen the lines.  ``margin`` is how far the suggested label's score
+    exceeds the best one of the line's own labels, null if the model knows none of these.
+    """
+    rounded = F.col("score") if digits is None else F.round("score", digits)
+    own = F.array_contains("labels", F.col("label"))
+    labelled = docs.where(F.size("labels") > 0).select("line_id", "doc_id", "labels")
+    best = labelled.join(scored, "line_id").groupBy("line_id", "doc_id", "labels").agg(
+        F.min(F.struct((-rounded).alias("ns"), "label", "score")).alias("b"), F.max(F.when(own, F.col("score"))).alias("own")
+    )
+    return best.where(~F.array_contains("labels", F.col("b.label"))).select(
+        "line_id", "doc_id", "labels", F.col("b.label").alias("suggested"), (F.col("b.score") - F.col("own")).alias("margin")
+    )
+
+
 def accuracy(test_docs: DataFrame, predictions: DataFrame, *by: str) -> DataFrame:
     """``n_test, n_correct, accuracy`` over all test lines; unpredicted lines are misses."""
     joined = test_docs.select("line_id", *by, "labels").join(

@@ -101,11 +101,21 @@ def document_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     return train.join(train.groupBy("doc_id").agg(F.pmod(first, F.lit(folds)).alias("fold")), "doc_id")
 
 
-def nb_cross_validation(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
-    """Accuracy on each fold of the training documents of a model trained on the others."""
+def _scored_by_other_folds(spark: SparkSession, root: str, folds: int) -> tuple[DataFrame, DataFrame]:
+    """The training documents with their folds, and their scores by models that saw no version of them."""
     train, _ = _split(_tokenized(spark, root))
     train = cut_lineage(document_folds(train.select("line_id", "file_no", "doc_id", "labels", "tokens"), folds))
-    scored = nb.scores(nb.without_each_fold(train, folds), train, "fold")
+    return train, nb.scores(nb.without_each_fold(train, folds), train, "fold")
+
+
+def nb_label_review_job(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
+    """Training documents whose labels are probably wrong, with a better label, for someone to check."""
+    return nb.doubtful_labels(*_scored_by_other_folds(spark, root, folds), 6)
+
+
+def nb_cross_validation(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
+    """Accuracy on each fold of the training documents of a model trained on the others."""
+    train, scored = _scored_by_other_folds(spark, root, folds)
     return nb.accuracy(train, nb.best_label(scored, 6), "fold").withColumnRenamed("n_test", "n_docs")
 
 
@@ -464,7 +474,7 @@ SELECT CAST(count(*) AS BIGINT) AS n_test,
 FROM test t LEFT JOIN (SELECT * FROM best WHERE rk = 1) b ON t.line_id = b.line_id"""
 
 # Every fold's model is counted anew from the lines of the other folds.
-NB_CROSS_VALIDATION_SQL = PARSED_DOCS_CTE + """
+_HELD_OUT_SCORES_CTE = PARSED_DOCS_CTE + """
 , folded AS (
   SELECT *, first_value(file_no) OVER (PARTITION BY doc_id ORDER BY line_id) % 5 AS fold FROM train
 ), learnt AS (
@@ -489,12 +499,20 @@ NB_CROSS_VALIDATION_SQL = PARSED_DOCS_CTE + """
   GROUP BY tt.line_id, label
 ), best AS (
   SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY round(score, 6) DESC, label) AS rk FROM sc
-)
+)"""
+
+NB_CROSS_VALIDATION_SQL = _HELD_OUT_SCORES_CTE + """
 SELECT CAST(fold AS INTEGER) AS fold, count(*) AS n_docs,
        CAST(sum(CASE WHEN list_contains(labels, label) THEN 1 ELSE 0 END) AS BIGINT) AS n_correct,
        avg(CASE WHEN list_contains(labels, label) THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM folded LEFT JOIN (SELECT * FROM best WHERE rk = 1) USING (line_id) GROUP BY fold"""
 
+NB_LABEL_REVIEW_JOB_SQL = _HELD_OUT_SCORES_CTE + """
+SELECT line_id, doc_id, labels, label AS suggested,
+       score - (SELECT max(o.score) FROM sc o WHERE o.line_id = b.line_id AND list_contains(f.labels, o.label)) AS margin
+FROM folded f JOIN best b USING (line_id)
+WHERE rk = 1 AND len(labels) > 0 AND NOT list_contains(labels, label)"""
+
 FORMAT_LINES_SQL = _NB_SCORES_CTE + """
 SELECT line_id, doc_id || chr(9) || label || chr(9) || printf('%.6f', round(score, 6)) AS value
 FROM best WHERE rk = 1"""

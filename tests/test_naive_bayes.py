@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import naive_bayes as nb
 from tessera.operators.text import with_tokens
+from tessera.plans.documents import nb_cross_validation, nb_label_review_job
 
 TRAIN = [(1, ["A"], "x x y"), (2, ["B"], "y z"), (3, ["A", "B"], "x z")]
 TEST = [(11, ["A"], "x x"), (12, ["B"], "z y unseen"), (13, ["A"], "unseen")]
@@ -89,3 +90,21 @@ def test_text_folders_give_the_same_predictions_however_they_are_split(spark):
         assert spark.read.text(f"{base}/out/text").count() == 3
     assert found[0] == found[1]
     assert [r[0] for r in found[0]] == ["t1", "t1", "é"]
+
+
+def test_doubtful_labels_name_a_better_one(spark):
+    docs = _docs(spark, [(1, ["B", "A"], "x"), (2, ["B"], "x"), (3, ["Z"], "x"), (4, [], "x"), (5, ["B"], "new")]).withColumn("doc_id", F.lit("d"))
+    scored = spark.createDataFrame(
+        [(k, label, score) for k in (1, 2, 3, 4) for label, score in (("A", -1.0), ("B", -3.0), ("C", -1.0000001))],
+        "line_id long, label string, score double",
+    )
+    found = {r.line_id: (r.labels, r.suggested, r.margin) for r in nb.doubtful_labels(docs, scored, 6).collect()}
+    assert found == {2: (["B"], "A", 2.0), 3: (["Z"], "A", None)}
+
+
+def test_every_doubtful_line_is_a_miss_of_the_cross_validation(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    doubtful = nb_label_review_job(spark, folder)
+    assert doubtful.where("array_contains(labels, suggested) or margin < -1e-6 or size(labels) = 0").isEmpty()
+    missed = nb_cross_validation(spark, folder).selectExpr("sum(n_docs - n_correct) n").first().n
+    assert 0 < doubtful.count() == doubtful.select("line_id").distinct().count() <= missed
