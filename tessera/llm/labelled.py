@@ -85,6 +85,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(names: list[str]) -> list[Column]:
+    """These columns under plain names, as ``mapInArrow`` takes no input column with a dot in its name."""
+    return [quoted(name).alias(f"_{k}") for k, name in enumerate(names)]
+
+
 def held_out(parts: int, part: int) -> Column:
     """Whether a document belongs to the part of the corpus that no label is learnt from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
@@ -103,4 +108,4 @@ def score_texts(docs: DataFrame, scorer: Callable[[], Callable[[pa.Array], np.nd
             yield pa.record_batch([*batch.columns[1:], pa.array(score(batch.column(0)))], [*kept, "score"])
 
     schema = StructType([docs.schema[c] for c in kept]).add("score", DoubleType())
-    return docs.select("text", *map(quoted, kept)).mapInArrow(run, schema)
+    return docs.select("text", *numbered(kept)).mapInArrow(run, schema)

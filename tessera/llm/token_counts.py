@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from tessera.llm.labelled import numbered
 from tessera.session import load_table
 
 MODEL = "piece_bpe_32k.model"
@@ -145,9 +147,9 @@ def count_tokens(docs: DataFrame, path: str) -> DataFrame:
                 first = last
             yield pa.record_batch([*batch.columns[1:], pa.array(counts, pa.int64())], [*kept, "n_bytes", "n_tokens"])
 
-    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    schema = StructType([docs.schema[c] for c in kept]).add("n_bytes", LongType()).add("n_tokens", LongType())
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return docs.select("text", *kept, n_bytes).mapInArrow(run, f"{schema}n_bytes long, n_tokens long")
+    return docs.select("text", *numbered(kept), n_bytes).mapInArrow(run, schema)
 
 
 def document_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

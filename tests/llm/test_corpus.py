@@ -194,3 +194,10 @@ def test_records_of_several_parts_stay_in_one_file(spark, monkeypatch):
     for url in sorted({url for _, url, _ in pages})[::9]:
         captures = find_captures(spark, f"{path}/index", url)
         assert [(row["page_id"], payload.decode()) for row, payload in captures] == [(k, text) for k, u, text in pages if u == url]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_tokens_are_counted_beside_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "one two", "x"), (2, None, None)], "doc_id long, text string, `a.b-c` string")
+    found = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL)).collect()
+    assert [(r.doc_id, r["a.b-c"], r.n_bytes) for r in found] == [(1, "x", 7), (2, None, 0)] and found[1].n_tokens == 0

@@ -72,8 +72,9 @@ def test_models_without_two_kinds_of_labels_score_all_texts_alike(spark):
 def test_quality_separates_held_out_texts(spark):
     good, bad = list(_sentences(120)), [re.sub(" ", " $$ ", t) for t in _sentences(120)]
     model = fit_quality(good[:100] + bad[:100], np.repeat([1, 0], 100))
-    rows = [(k, t) for k, t in enumerate(good[100:] + bad[100:])]
-    scored = score_quality(spark.createDataFrame(rows, COLUMNS), model).collect()
+    rows = [(k, t, k) for k, t in enumerate(good[100:] + bad[100:])]
+    scored = score_quality(spark.createDataFrame(rows, COLUMNS + ", `a.b-c` int"), model).collect()
+    assert all(r["a.b-c"] == r.doc_id for r in scored)
     assert all((r.score >= 0.5) == (r.doc_id < 20) for r in scored)
 
 
