@@ -87,10 +87,12 @@ def fit_languages(docs: DataFrame, size: int = SAMPLE) -> LanguageModel:
     They are picked by a hash of ``doc_id``; rows without one are not used, equal rows count once.
     """
     known = docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("doc_id", "lang").distinct().withColumn("_place", F.row_number().over(order))
-    picked = F.broadcast(ids.where(F.col("_place") <= size).select("doc_id", "lang"))
-    table = count_grams(known.join(picked, ["doc_id", "lang"]).distinct()).toPandas()
+    ids, number = known.select("doc_id", "lang").distinct(), F.xxhash64("doc_id")
+    # first within parts of each language, so that no task gets all documents of a frequent one
+    for by in (["lang", F.pmod(number, F.lit(64))], ["lang"]):
+        order = Window.partitionBy(*by).orderBy(number, "doc_id")
+        ids = ids.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).select("doc_id", "lang")
+    table = count_grams(known.join(F.broadcast(ids), ["doc_id", "lang"]).distinct()).toPandas()
     languages = sorted(table["lang"].unique())
     grams, bits, contexts, escapes = [], [], [], []
     for order in range(ORDER + 1):
