@@ -1,7 +1,8 @@
 """Exact search for the vectors with the largest inner products.
 
-Queries and candidates are cut into blocks.  Each tile, a block of queries and one of candidates, is one
-matrix product that leaves a short list for each query; lists are merged in a tree.
+Queries are cut into groups that fit in memory, candidates into strips.  Each pair of a group and a strip
+is a cell: its task holds the queries with their best matches so far and streams the candidates past them,
+one matrix product at a time.  What cells found is merged for each query.
 """
 
 from __future__ import annotations
@@ -15,33 +16,52 @@ from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage, load_table
 
-#: Vectors in a block of queries and in a block of candidates.
+#: Components of all queries in a group, which a task holds.
+GROUP_VALUES = 16_000_000
+#: Every query is sent to each strip.  There are at most so many, of at least ``CANDIDATE_BLOCK`` candidates on average.
+MAX_STRIPS = 64
+#: Vectors on both sides of a matrix product.
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
-#: Lists that are merged at once.
-FAN_IN = 32
 #: Components are counted in whole parts of one over this.
 QUANTUM = 256
 
 
-def _matrix(vectors: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and rows of a packed block."""
-    entries = vectors.values
-    ids = entries.field("vec_id").to_numpy(zero_copy_only=False)
-    values = entries.field("vector").flatten().to_numpy(zero_copy_only=False)
-    return ids, np.floor(QUANTUM * values.astype(np.float64)).reshape(len(ids), -1)
-
-
-def _top(scores: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of the highest finite scores of each row, ties to smaller ids."""
-    if scores.shape[1] > count:
-        least = np.partition(scores, scores.shape[1] - count, axis=1)[:, -count]
-        row, column = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
-    else:
-        row, column = np.nonzero(np.isfinite(scores))
-    order = np.lexsort((ids[column], -scores[row, column], row))
-    row, column = row[order], column[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[rank < count], column[rank < count]
+def _whole(values: np.ndarray) -> np.ndarray:
+    return np.floor(QUANTUM * values.astype(np.float64))
+
+
+class _Matches:
+    """The ``count`` best candidates so far of a block of queries, while candidates come by ascending id."""
+
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int):
+        self.rows, self.ids, self.vectors, self.count = rows, ids, vectors, count
+        self.least = np.full(len(ids), -np.inf)
+        self.query, self.found, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, ids: np.ndarray, columns: np.ndarray) -> None:
+        scores = _whole(self.vectors) @ columns.T
+        own = np.flatnonzero(np.isin(ids, self.ids))
+        scores[:, own] = np.where(self.ids[:, None] == ids[own], -np.inf, scores[:, own])
+        # a later candidate has a larger id, so it loses a tie
+        better = scores > self.least[:, None]
+        if len(ids) > self.count and np.isinf(self.least).any():
+            better &= scores >= np.partition(scores, len(ids) - self.count, axis=1)[:, -self.count][:, None]
+        query, column = np.nonzero(better)
+        if not len(query):
+            return
+        found, scores = np.concatenate([self.found, ids[column]]), np.concatenate([self.scores, scores[query, column]])
+        query = np.concatenate([self.query, query])
+        order = np.lexsort((found, -scores, query))
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[rank < self.count]
+        self.query, self.found, self.scores = query[rank < self.count], found[kept], scores[kept]
+        last = rank == self.count - 1
+        self.least[query[last]] = scores[order[last]]
+
+    def batch(self, cell: int) -> pa.RecordBatch:
+        columns = [self.rows[self.query], self.ids[self.query], self.found, self.scores.astype(np.int64), np.full(len(self.query), cell)]
+        return pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["query", "query_id", "vec_id", "score", "list"])
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -54,42 +74,53 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int) ->
     and each row of a repeated query has its own ``count`` results.
     """
 
-    def blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    def valid(vectors: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-        valid = vectors.where(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0))
-        valid = valid.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width"))
-        number = max(1, -(-valid.count() // size))
-        entry = F.struct("row", "vec_id", "vector")
-        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number))
-        return valid.groupBy("width", block.alias("block")).agg(F.collect_list(entry).alias("vectors")), number
-
-    packed, number = blocks(candidates, CANDIDATE_BLOCK)
-    asked = cut_lineage(blocks(queries, QUERY_BLOCK)[0].select("width", F.col("vectors").alias("asked")))
-    # each block of queries goes to every block of candidates, so that the products are spread over all tasks
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long"))))
-    tiles = packed.join(asked, ["width", "block"]).select("asked", "vectors", "block")
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = vectors.where(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0))
+        return used.select("vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("width"))
+
+    asked = cut_lineage(valid(queries).withColumn("row", F.monotonically_increasing_id()))
+    against = valid(candidates)
+    groups = max(1, -(-(asked.agg(F.sum("width")).first()[0] or 0) // GROUP_VALUES))
+    strips = min(MAX_STRIPS, max(1, -(-against.count() // CANDIDATE_BLOCK)))
+
+    group = F.pmod("row", F.lit(groups)).cast("int")
+    strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
+    sent = asked.select(group.alias("group"), strip.alias("strip"), "width", "row", "vec_id", "vector")
+    each = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    passed = against.select(each.alias("group"), F.pmod(F.xxhash64("vec_id", "vector"), F.lit(strips)).cast("int").alias("strip"), "width", F.lit(-1).cast("long").alias("row"), "vec_id", "vector")
+    cells = sent.unionByName(passed).select((F.col("group") * strips + F.col("strip")).alias("cell"), "width", "row", "vec_id", "vector")
+    dealt = cells.repartitionById(groups * strips, "cell").sortWithinPartitions("cell", "width", F.col("row") < 0, "vec_id")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held, blocks = None, [], []
         for batch in batches:
-            for asked, vectors, block in zip(*batch.columns):
-                query_ids, rows = _matrix(asked)
-                ids, columns = _matrix(vectors)
-                scores = rows @ columns.T
-                scores[query_ids[:, None] == ids[None, :]] = -np.inf
-                row, column = _top(scores, ids, count)
-                query = asked.values.field("row").to_numpy(zero_copy_only=False)
-                found = [query[row], query_ids[row], ids[column], scores[row, column].astype(np.int64), np.full(len(row), block.as_py())]
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in found], ["query", "query_id", "vec_id", "score", "list"])
-
-    lists = cut_lineage(tiles.mapInArrow(multiply, "query long, query_id long, vec_id long, score long, list long"))
-    number = lists.agg(F.max("list")).first()[0] or 0
-    best = [F.desc("score"), F.asc("vec_id")]
-    while number >= FAN_IN:
-        number //= FAN_IN
-        lists = lists.withColumn("list", F.floor(F.col("list") / FAN_IN))
-        ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("query", "list").orderBy(*best)))
-        lists = ranked.where(F.col("rank") <= count).drop("rank")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(*best))
+            of = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+            is_query = batch.column(2).to_numpy() >= 0
+            change = (of[:, 1:] != of[:, :-1]).any(axis=0) | (is_query[1:] != is_query[:-1])
+            bounds = [0, *(np.flatnonzero(change) + 1), len(batch)]
+            for first, end in zip(bounds, bounds[1:]):
+                if cell != tuple(of[:, first]):
+                    yield from (block.batch(cell[0]) for block in blocks)
+                    cell, held, blocks = tuple(of[:, first]), [], []
+                size = QUERY_BLOCK if is_query[first] else CANDIDATE_BLOCK
+                for k in range(first, end, size):
+                    _, _, rows, ids, vectors = batch.slice(k, min(size, end - k)).columns
+                    ids, vectors = ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+                    if is_query[first]:
+                        held.append((rows.to_numpy(), ids, vectors))
+                        continue
+                    if held:
+                        joined = [np.concatenate(x) for x in zip(*held)]
+                        blocks = [_Matches(*(x[q : q + QUERY_BLOCK] for x in joined), count) for q in range(0, len(joined[0]), QUERY_BLOCK)]
+                        held = []
+                    columns = _whole(vectors)
+                    for block in blocks:
+                        block.add(ids, columns)
+        yield from (block.batch(cell[0]) for block in blocks)
+
+    lists = cut_lineage(dealt.mapInArrow(search, "query long, query_id long, vec_id long, score long, list long"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc("vec_id")))
     return lists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 

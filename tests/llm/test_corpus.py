@@ -149,6 +149,29 @@ def test_products_are_spread_over_tasks(spark, monkeypatch):
     assert parts[0] >= 6  # of eight
 
 
+def test_queries_are_copied_to_a_bounded_number_of_strips(spark, monkeypatch):
+    from tessera.llm import exact_search
+
+    for name, value in (("CANDIDATE_BLOCK", 7), ("QUERY_BLOCK", 3), ("MAX_STRIPS", 4), ("GROUP_VALUES", 40)):
+        monkeypatch.setattr(exact_search, name, value)
+    lists, keep = [], exact_search.cut_lineage
+
+    def kept(df):
+        out = keep(df)
+        if "list" in df.columns:
+            lists.append(out.select("list").distinct().count())
+        return out
+
+    monkeypatch.setattr(exact_search, "cut_lineage", kept)
+    vectors = np.random.Generator(np.random.PCG64(2)).integers(-2, 3, (400, 4))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors.astype(float))], "vec_id long, embedding array<double>")
+    found = top_inner_products(table.where("vec_id % 20 = 0"), table, 5).collect()
+    scores = 65536 * vectors @ vectors.T
+    best = {(q, n + 1, k, scores[q, k]) for q in range(0, 400, 20) for n, k in enumerate([k for k in np.lexsort((np.arange(400), -scores[q])) if k != q][:5])}
+    assert {tuple(r) for r in found} == best and len(found) == 100
+    assert lists == [8]  # two groups of queries, four strips
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_joined_chunks_count_like_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
