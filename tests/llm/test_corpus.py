@@ -219,6 +219,12 @@ def test_records_of_several_parts_stay_in_one_file(spark, monkeypatch):
         assert [(row["page_id"], payload.decode()) for row, payload in captures] == [(k, text) for k, u, text in pages if u == url]
 
 
+def test_an_archive_of_many_records_needs_no_revisits(spark):
+    pages = spark.range(6000).selectExpr("id as page_id", "cast(null as string) as url", "cast(id as string) as html").coalesce(1)
+    found = archive_pages(pages, scratch_path(spark, "archive-test"))
+    assert found.where("record_type = 'response' and refers_to is null").count() == 6000
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_tokens_are_counted_beside_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "one two", "x"), (2, None, None)], "doc_id long, text string, `a.b-c` string")
