@@ -9,7 +9,7 @@ the vocabulary size.  A line with several labels counts in full under each::
 
 Scoring never expands a document by labels: with ``m`` known tokens,
 ``score = log_prior + sum(tf * ln(c + 1)) - m * ln(T + V)`` and a zero count adds
-nothing to the sum, so one sparse join with the count table is enough.
+nothing to the sum, so a sparse join with the count table is enough.
 
 Inputs are documents with ``line_id``, ``labels`` (array) and ``tokens`` (array).
 """
@@ -139,55 +139,75 @@ def all_word_counts(train_docs: DataFrame) -> DataFrame:
     return pairs.select("label", F.explode("tokens").alias("word")).groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def term_counts(docs: DataFrame, *by: str) -> DataFrame:
-    """``line_id, word, tf``: occurrences of each token per line."""
-    return (
-        docs.select("line_id", *by, F.explode("tokens").alias("word"))
-        .groupBy("line_id", *by, "word")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+def term_counts(docs: DataFrame, *by: str, besides: DataFrame | None = None) -> DataFrame:
+    """``line_id, word, tf``: occurrences of each token per line, without the few words of ``besides``."""
+    terms = docs.select("line_id", *by, F.explode("tokens").alias("word"))
+    if besides is not None:
+        terms = terms.join(F.broadcast(besides.select(*by, "word")), [*by, "word"], "left_anti")
+    return terms.groupBy("line_id", *by, "word").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def word_rows(model: NaiveBayesModel, *by: str) -> DataFrame:
-    """One row per training word with its label counts, stored: ``word, by_label``.
+    """One row per training word, stored: ``word, total, by_label``, with ``ln(n + 1)`` for each label of the word.
 
     Terms are joined to it once, and since it is a stored table, adaptive execution
     can split the terms of a word that stands in very many lines.
     """
-    count = F.when(F.col("label").isNotNull(), F.struct("label", "n"))
-    rows = model.vocab.join(model.counts, [*by, "word"], "left")
-    return cut_lineage(rows.groupBy(*by, "word").agg(F.collect_list(count).alias("by_label")))
+    part = F.when(F.col("label").isNotNull(), F.struct("label", F.log1p("n").alias("part")))
+    rows = model.vocab.join(model.counts, [*by, "word"], "left").groupBy(*by, "word")
+    return cut_lineage(rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.collect_list(part).alias("by_label")))
 
 
-def known_terms(docs: DataFrame, words: DataFrame, *by: str) -> DataFrame:
+def known_terms(docs: DataFrame, words: DataFrame, *by: str, besides: DataFrame | None = None) -> DataFrame:
     """``term_counts`` of the words that have a row in ``words``, with its columns."""
-    return term_counts(docs, *by).join(words, [*by, "word"])
+    return term_counts(docs, *by, besides=besides).join(words, [*by, "word"])
+
+
+#: Label counts of frequent words that are copied to every task.
+COMMON_COUNTS = 1_000_000
+
+
+def common_from(words: DataFrame, room: int) -> int:
+    """The smallest power of two so that the words with this total or more have at most ``room`` label counts."""
+    power = F.floor(F.log2(F.greatest("total", F.lit(1))))
+    sizes = words.groupBy(power.alias("power")).agg(F.sum(F.size("by_label") + 1).alias("n")).collect()
+    least = 63
+    for row in sorted(sizes, key=lambda r: -r["power"]):
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["power"]
+    return 2**least if least < 63 else 2**63 - 1
 
 
 def scores(model: NaiveBayesModel, test_docs: DataFrame, *by: str) -> DataFrame:
-    """``line_id, label, score`` for every test line with a known token and every label."""
-    known = known_terms(test_docs, word_rows(model, *by), *by)
-    m = known.groupBy("line_id", *by).agg(F.sum("tf").alias("m"))
-    partial = (
-        known.select("line_id", "tf", F.inline("by_label"))
-        .groupBy("line_id", "label")
-        .agg(F.sum(F.col("tf") * F.log1p(F.col("n"))).alias("s"))
+    """``line_id, label, score`` for every test line with a known token and every label.
+
+    Most tokens are frequent words.  Their counts are copied to every task, which sums them up per line and
+    label.  Only the tokens of other words are shuffled to their counts.
+    """
+    words = word_rows(model, *by)
+    least = common_from(words, COMMON_COUNTS)
+    common, others = words.where(F.col("total") >= least), words.where(F.col("total") < least)
+    near = test_docs.select("line_id", *by, F.explode("tokens").alias("word")).join(F.broadcast(common), [*by, "word"])
+    far = known_terms(test_docs, others, *by, besides=common)
+    known = near.select("line_id", *by, F.lit(1).cast("bigint").alias("tf"), "by_label").unionByName(
+        far.select("line_id", *by, "tf", "by_label")
+    )
+    # the part without a label adds up to the number of known tokens
+    token = F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(1.0).alias("part")))
+    parts = known.select("line_id", *by, "tf", F.inline(F.concat(token, "by_label")))
+    sums = parts.groupBy("line_id", *by, "label").agg(F.sum(F.col("tf") * F.col("part")).alias("s"))
+    labelled = F.when(F.col("label").isNotNull(), F.struct("label", "s"))
+    lines = sums.groupBy("line_id", *by).agg(
+        F.max(F.when(F.col("label").isNull(), F.col("s"))).alias("m"), F.map_from_entries(F.collect_list(labelled)).alias("by_label")
     )
     lab = _to_each(model.labels, model.vocab_size, by).select(
         *by, "label", "log_prior", F.log(F.col("n_tokens") + F.col("v")).alias("log_denom")
     )
-    return (
-        _to_each(m, lab, by)
-        .join(partial, ["line_id", "label"], "left")
-        .select(
-            "line_id",
-            "label",
-            (
-                F.col("log_prior")
-                + F.coalesce(F.col("s"), F.lit(0.0))
-                - F.col("m") * F.col("log_denom")
-            ).alias("score"),
-        )
+    s = F.coalesce(F.try_element_at("by_label", F.col("label")), F.lit(0.0))
+    return _to_each(lines, F.broadcast(lab), by).select(
+        "line_id", "label", (F.col("log_prior") + s - F.col("m") * F.col("log_denom")).alias("score")
     )
 
 

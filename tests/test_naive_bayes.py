@@ -42,6 +42,16 @@ def test_scores_predictions_and_accuracy(spark, model):
     assert (acc.n_test, acc.n_correct) == (3, 2)
 
 
+def test_scores_are_the_same_however_many_words_are_copied_to_the_tasks(spark, model, monkeypatch):
+    test, found = _docs(spark, TEST), []
+    words = nb.word_rows(model)
+    assert [nb.common_from(words, room) for room in (2, 3, 9)] == [2**63 - 1, 4, 2]
+    for room in (0, 3, 9):
+        monkeypatch.setattr(nb, "COMMON_COUNTS", room)
+        found.append(sorted((r.line_id, r.label, round(r.score, 9)) for r in nb.scores(model, test).collect()))
+    assert len(found[0]) == 4 and found[0] == found[1] == found[2]
+
+
 def test_best_label_ties_go_to_smallest_label(spark):
     scored = spark.createDataFrame([(1, "b", -1.0), (1, "a", -1.0), (1, "c", -2.0)], "line_id long, label string, score double")
     assert nb.best_label(scored).first().label == "a"
