@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space as the tokenizer understands it: space, TAB, LF, VT, FF, CR.
-ASCII_SPACE = r" \t\n\x0B\f\r"
-# A word character in the ASCII sense: letters, digits and underscore.
-ASCII_WORD = "A-Za-z0-9_"
+# ASCII white space as the tokenizer understands it: space, TAB, LF, VT, FF, CR.  In patterns that is ``\s``,
+# and ``\w`` is an ASCII letter, digit or underscore.
+ASCII_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,17 +20,17 @@ def _col(c: Column | str) -> Column:
 
 def clean_line(line: Column | str) -> Column:
     """The line without its trailing CR and LF characters."""
-    return F.regexp_replace(_col(line), r"[\r\n]+\z", "")
+    return F.rtrim(_col(line), F.lit("\r\n"))
 
 
 def is_blank(text: Column | str) -> Column:
     """True when the text is empty or holds only ASCII white space."""
-    return _col(text).rlike(f"^[{ASCII_SPACE}]*\\z")
+    return F.ltrim(_col(text), F.lit(ASCII_SPACE)) == F.lit("")
 
 
 def trim_ws(text: Column | str) -> Column:
     """The text without leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(text), f"^[{ASCII_SPACE}]+|[{ASCII_SPACE}]+\\z", "")
+    return F.btrim(_col(text), F.lit(ASCII_SPACE))
 
 
 def ascii_tokens(text: Column | str) -> Column:
@@ -39,8 +38,8 @@ def ascii_tokens(text: Column | str) -> Column:
     character nor ASCII white space, split on runs of white space and drop empty
     pieces.  Case and repeats are kept, so ``don't`` gives ``dont`` and ``café``
     gives ``caf``."""
-    kept = F.regexp_replace(_col(text), f"[^{ASCII_WORD}{ASCII_SPACE}]", "")
-    return F.filter(F.split(kept, f"[{ASCII_SPACE}]+"), lambda t: t != F.lit(""))
+    kept = F.regexp_replace(_col(text), r"[^\w\s]+", "")
+    return F.array_remove(F.split(kept, r"\s+"), "")
 
 
 def java_string_hash(token: Column | str) -> Column:
