@@ -111,3 +111,14 @@ def test_settings_trained_together_equal_separate_runs(spark):
         assert {f: w[s] for f, w in rows.items()} == pytest.approx(alone, abs=1e-12)
         said = {r.line_id for r in lr.score(feats, weights, ["L"]).where("p > 0.5").collect()}
         assert given[s] == (len(said & {1, 3}), len(said - {1, 3}), len({1, 3} - said))
+
+
+def test_buckets_of_texts_equal_those_of_their_tokens(spark):
+    from tessera.functions.text import ascii_tokens, hash_bucket
+    from tessera.operators.text import hashed_features
+
+    texts = ["don't café", "", " \x0b", None, "é", "a_1  a_1\tZz9", "x" * 40, "ñ b c\x1fd", "end "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "line_id long, text string").coalesce(1)
+    plain = F.array_sort(F.array_distinct(F.transform(ascii_tokens("text"), lambda t: hash_bucket(t, 1000))))
+    expected = {r.line_id: r.f for r in docs.select("line_id", plain.alias("f")).collect()}
+    assert {r.line_id: r.features for r in hashed_features(docs, 1000).collect()} == expected
