@@ -6,10 +6,9 @@ No intercept; weights start at zero.  For a document ``d`` with feature set
     p(d, y) = 1 / (1 + exp(-clamp(sum of w[y, j] over j in F(d), -20, 20)))
 
 The label set is fixed and small, so weights are kept wide: one row per
-feature with one weight column per label.  A training step is then one join of
-the (feature-partitioned) example features with the weights, an aggregate per
-example, one join back on the (example-partitioned) features and an aggregate
-per feature, every aggregate combining partially before its shuffle.
+feature with one weight column per label.  Hashing bounds their number, so a
+training step copies them to every task.  Each task sums the gradient of its own
+examples, and one aggregate per feature adds these up.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,51 +64,75 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.least(F.greatest(z, F.lit(-CLAMP)), F.lit(CLAMP))))
 
 
-# Largest weight table (buckets x labels x 8 bytes) copied to every task.
-MAX_BROADCAST_WEIGHT_BYTES = 512 * 1024 * 1024
+def _copied(weights: DataFrame, k: int) -> Broadcast:
+    """The weight table as arrays for every task: each feature's row, and the rows, of which the last is 0 for unknown features.
 
+    A weight table never has more rows than there are hash buckets, which bounds what is copied.
+    """
+    table = weights.select("feature", *[_w(i) for i in range(k)]).toArrow()
+    known, values = table.column(0).to_numpy(), np.zeros((len(table) + 1, k))
+    for i in range(k):
+        values[:-1, i] = table.column(i + 1).to_numpy()
+    row = np.full(int(known.max(initial=-1)) + 2, len(known), np.int32)
+    row[known] = np.arange(len(known), dtype=np.int32)
+    return weights.sparkSession.sparkContext.broadcast((row, values))
 
-def weights_side(weights: DataFrame, k: int, n_buckets: int | None) -> DataFrame:
-    """The weight table, marked for broadcast when its size bound allows.
 
-    A weight table never has more rows than hash buckets, so ``n_buckets * k``
-    doubles bound its size before any data is read.  Beyond the limit the join
-    falls back to a shuffle on the feature.
-    """
-    if n_buckets is not None and n_buckets * (k + 1) * 8 <= MAX_BROADCAST_WEIGHT_BYTES:
-        return F.broadcast(weights)
-    return weights
+#: Examples whose weights are looked up at a time, so few that these stay in the processor's cache.
+AT_ONCE = 50
+
+
+def _sums(ends: np.ndarray, found: np.ndarray, row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The summed weights of each example, whose features end in ``found`` where ``ends`` says."""
+    z = np.zeros((len(ends) - 1, values.shape[1]))
+    for first in range(0, len(z), AT_ONCE):
+        at = ends[first : first + AT_ONCE + 1]
+        own = values.take(row.take(found[at[0] : at[-1]], mode="clip"), axis=0)
+        some = np.flatnonzero(np.diff(at))
+        if len(some):
+            z[first + some] = np.add.reduceat(own, at[some] - at[0], axis=0)
+    return z
 
 
-def margins(fx: DataFrame, weights: DataFrame, k: int, n_buckets: int | None = None) -> DataFrame:
+def _probabilities(z: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -CLAMP, CLAMP)))
+
+
+def _columns(batch: pa.RecordBatch, first: int) -> np.ndarray:
+    return np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[first:]], axis=1)
+
+
+def margins(features: DataFrame, weights: DataFrame, k: int) -> DataFrame:
     """``line_id, z0..zK``: summed weights of each line's features (0 when unknown)."""
-    joined = fx.join(weights_side(weights, k, n_buckets), "feature", "left")
-    return joined.groupBy("line_id").agg(
-        *[F.coalesce(F.sum(_w(i)), F.lit(0.0)).alias(f"z{i}") for i in range(k)]
-    )
+    copied, names = _copied(weights, k), ["line_id", *[f"z{i}" for i in range(k)]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            z = _sums(lists.offsets.to_numpy(), lists.values.to_numpy(), *copied.value)
+            yield pa.record_batch([batch.column(0), *map(pa.array, z.T)], names)
+
+    schema = "line_id bigint, " + ", ".join(f"{n} double" for n in names[1:])
+    return features.select("line_id", "features").mapInArrow(portable(run), schema)
 
 
 @dataclass
 class Examples:
-    """Training examples ``line_id, features, t0..tK`` hash-partitioned by line, and
-    their count; ``n_buckets`` bounds the number of distinct features."""
+    """Training examples ``line_id, features, t0..tK`` and their count."""
 
     table: DataFrame
     count: int
-    n_buckets: int | None = None
 
 
-def prepare(features: DataFrame, tgt: DataFrame | None = None, store: bool = True, n_buckets: int | None = None) -> Examples:
-    """Join features to targets once; without ``tgt``, ``features`` holds them already.  With ``store`` (for many epochs) the table is
-    hash-partitioned by line and persisted, so every epoch aggregates per line
-    without a shuffle; lost cache blocks are recomputed from the inputs."""
-    table = (features if tgt is None else features.join(tgt, "line_id", "right")).withColumn(
-        "features", F.coalesce("features", F.array().cast("array<int>"))
-    )
-    if not store:
-        return Examples(table, table.count(), n_buckets)
-    table = table.repartition("line_id").persist(StorageLevel.MEMORY_AND_DISK)
-    return Examples(table, table.count(), n_buckets)
+def prepare(features: DataFrame, tgt: DataFrame | None = None, store: bool = True) -> Examples:
+    """Join features to targets once; without ``tgt``, ``features`` holds them already.
+
+    With ``store`` (for many epochs) the table is persisted with one part for each core, as each part adds a
+    gradient to the shuffle of every epoch; lost cache blocks are recomputed from the inputs."""
+    table = features if tgt is None else features.join(tgt, "line_id", "right")
+    if store:
+        table = table.repartition(table.sparkSession.sparkContext.defaultParallelism, "line_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return Examples(table, table.count())
 
 
 def empty_weights(spark, k: int) -> DataFrame:
@@ -116,77 +140,105 @@ def empty_weights(spark, k: int) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _line_margins(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
-    fx = ex.table.select("line_id", F.explode("features").alias("feature"))
-    return margins(fx, weights, k, ex.n_buckets)
+def _gradient(k: int, scale: float, copied: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``scale * (target - p)``, summed over a task's examples for each of their features."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros((k, 0)), np.zeros(0, bool)
+        for batch in batches:
+            lists = batch.column(0)
+            ends = lists.offsets.to_numpy()
+            found = lists.values.to_numpy()[ends[0] : ends[-1]]
+            ends = ends - ends[0]
+            more = int(found.max(initial=-1)) + 1 - len(seen)
+            if more > 0:
+                total, seen = np.pad(total, ((0, 0), (0, more))), np.pad(seen, (0, more))
+            seen[found] = True
+            step = scale * (_columns(batch, 1) - _probabilities(_sums(ends, found, *copied.value)))
+            for i in range(k):
+                total[i] += np.bincount(found, np.repeat(step[:, i], np.diff(ends)), len(seen))
+        features = np.flatnonzero(seen).astype(np.int32)
+        for first in range(0, len(features), 100_000):
+            some = features[first : first + 100_000]
+            yield pa.record_batch([pa.array(some), *[pa.array(total[i][some]) for i in range(k)]], ["feature", *map(_w, range(k))])
+
+    return run
 
 
 def gradient_step(
-    ex: Examples, weights: DataFrame, k: int, rate: float | Sequence[float], mu: float | Sequence[float], m: int | None = None
+    ex: Examples, weights: DataFrame, k: int, rate: float, mu: float, keep: Callable[[DataFrame], DataFrame] = cut_lineage
 ) -> DataFrame:
-    """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples.
+    """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples, stored by ``keep``.
 
-    Margins are summed per line next to the cached examples; decayed weights and
-    gradient rows are then summed per feature in one aggregate, the step's only
-    shuffle of example data.  With several rates and values of ``mu``, the weights have ``k`` columns
-    for each pair of them, side by side, and all are trained by the same joins.
+    The weights are copied to every task, which sums the gradient of its examples.  Decayed weights and
+    gradients are then summed per feature, the step's only shuffle.
     """
-    settings = list(zip(rate, mu, strict=True)) if isinstance(rate, Sequence) else [(rate, mu)]
-    factors = [1.0 - 2.0 * r * u for r, u in settings]
-    if min(factors) < 0:
+    factor = 1.0 - 2.0 * rate * mu
+    if factor < 0:
         raise ValueError("rate * mu is too large: the decay factor would be negative")
-    columns = range(k * len(settings))
-    n = m if m is not None else ex.count
-    z = _line_margins(ex, weights, len(columns))
-    # The step's coefficients travel as a one-row table rather than literals, so
-    # every epoch runs the same generated code instead of compiling it anew.
-    values = [*factors, *[r / max(n, 1) for r, _ in settings]]
-    names = [f"_{name}{s}" for name in ("decay", "scale") for s in range(len(settings))]
-    coef = F.broadcast(ex.table.sparkSession.createDataFrame([tuple(values)], ", ".join(f"{name} double" for name in names)))
-    gradient = ex.table.join(z, "line_id").crossJoin(coef).select(
-        "features", *[(F.col(f"_scale{i // k}") * (F.col(f"t{i % k}") - sigmoid(F.col(f"z{i}")))).alias(_w(i)) for i in columns]
+    copied, columns = _copied(weights, k), [_w(i) for i in range(k)]
+    gradient = ex.table.select("features", *[f"t{i}" for i in range(k)]).mapInArrow(
+        portable(_gradient(k, rate / max(ex.count, 1), copied)), weights.schema
     )
-    gradient = gradient.select(F.explode("features").alias("feature"), *map(_w, columns))
-    decayed = weights.crossJoin(coef).select("feature", *[(F.col(f"_decay{i // k}") * F.col(_w(i))).alias(_w(i)) for i in columns])
-    return decayed.unionByName(gradient).groupBy("feature").agg(*[F.sum(_w(i)).alias(_w(i)) for i in columns])
+    decayed = weights.select("feature", *[(F.lit(factor) * F.col(c)).alias(c) for c in columns])
+    stepped = keep(decayed.unionByName(gradient).groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]))
+    copied.destroy()
+    return stepped
 
 
 def train_settings(ex: Examples, k: int, epochs: int, settings: Sequence[tuple[float, float]]) -> DataFrame:
-    """Full-batch weights under several pairs of ``eta`` and ``mu``, ``k`` columns for each, trained in one pass."""
-    weights, store = empty_weights(ex.table.sparkSession, k * len(settings)), IterationStore()
-    etas, mus = zip(*settings)
-    for t in range(1, epochs + 1):
-        weights = store.keep(gradient_step(ex, weights, k, [eta / (t * t) for eta in etas], mus))
+    """Full-batch weights under several pairs of ``eta`` and ``mu``, ``k`` columns for each.
+
+    They are trained one after another on the same stored examples, so that a task holds the weights of one only.
+    """
+    found = None
+    for s, (eta, mu) in enumerate(settings):
+        weights = _trained(ex, k, epochs, eta, mu).select("feature", *[F.col(_w(i)).alias(_w(s * k + i)) for i in range(k)])
+        found = weights if found is None else found.join(weights, "feature")
     ex.table.unpersist()
-    return weights
+    return cut_lineage(found)
 
 
-def setting_outcomes(features: DataFrame, tgt: DataFrame, weights: DataFrame, k: int, settings: int, n_buckets: int | None = None) -> DataFrame:
+def setting_outcomes(features: DataFrame, tgt: DataFrame, weights: DataFrame, k: int, settings: int) -> DataFrame:
     """``setting, tp, fp, fn`` of the labels that each of several models side by side gives to some lines."""
-    z = margins(features.select("line_id", F.explode("features").alias("feature")), weights, k * settings, n_buckets)
-    rows = tgt.join(z, "line_id", "left")
 
-    def outcome(s: int, true: float, said: bool) -> Column:
-        hits = [((F.col(f"t{i}") == true) & ((sigmoid(F.coalesce(f"z{s * k + i}", F.lit(0.0))) > 0.5) == said)).cast("bigint") for i in range(k)]
-        return F.coalesce(F.sum(sum(hits, F.lit(0))), F.lit(0))
+    def outcomes(s: int) -> DataFrame:
+        own = weights.select("feature", *[F.col(_w(s * k + i)).alias(_w(i)) for i in range(k)])
+        rows = tgt.join(margins(features, own, k), "line_id", "left")
 
-    each = [F.struct(F.lit(s).alias("setting"), *(outcome(s, *of).alias(n) for n, of in (("tp", (1.0, True)), ("fp", (0.0, True)), ("fn", (1.0, False))))) for s in range(settings)]
-    return rows.agg(F.array(*each).alias("each")).select(F.inline("each"))
+        def outcome(true: float, said: bool) -> Column:
+            hits = [((F.col(f"t{i}") == true) & ((sigmoid(F.coalesce(f"z{i}", F.lit(0.0))) > 0.5) == said)).cast("bigint") for i in range(k)]
+            return F.coalesce(F.sum(sum(hits, F.lit(0))), F.lit(0))
 
+        return rows.agg(outcome(1.0, True).alias("tp"), outcome(0.0, True).alias("fp"), outcome(1.0, False).alias("fn")).select(F.lit(s).alias("setting"), "*")
 
-def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> DataFrame:
-    """One row ``lcl``: sum of ``ln p`` for positive and ``ln(1 - p)`` for negative
-    targets over all examples and labels; lines without features have p = 0.5."""
-    z = _line_margins(ex, weights, k)
-    t = ex.table.join(z, "line_id", "left")
-    terms = []
-    for i in range(k):
-        p = sigmoid(F.coalesce(F.col(f"z{i}"), F.lit(0.0)))
-        terms.append(F.when(F.col(f"t{i}") > 0.5, F.log(p)).otherwise(F.log(1 - p)))
-    row = terms[0]
-    for term in terms[1:]:
-        row = row + term
-    return t.agg(F.coalesce(F.sum(row), F.lit(0.0)).alias("lcl"))
+    return reduce(DataFrame.unionByName, map(outcomes, range(settings)))
+
+
+def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> float:
+    """Sum of ``ln p`` for positive and ``ln(1 - p)`` for negative targets over all
+    examples and labels; lines without features have p = 0.5."""
+    copied = _copied(weights, k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            p = _probabilities(_sums(lists.offsets.to_numpy(), lists.values.to_numpy(), *copied.value))
+            yield pa.record_batch([pa.array([float(np.log(np.where(_columns(batch, 1) > 0.5, p, 1 - p)).sum())])], ["lcl"])
+
+    terms = ex.table.select("features", *[f"t{i}" for i in range(k)]).mapInArrow(portable(run), "lcl double")
+    found = terms.agg(F.coalesce(F.sum("lcl"), F.lit(0.0))).first()[0]
+    copied.destroy()
+    return found
+
+
+def _trained(ex: Examples, k: int, epochs: int, eta: float, mu: float, after: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
+    weights, store = empty_weights(ex.table.sparkSession, k), IterationStore()
+    for t in range(1, epochs + 1):
+        weights = gradient_step(ex, weights, k, eta / (t * t), mu, store.keep)
+        if after is not None:
+            after(t, weights)
+    return store.final(weights)
 
 
 def train(
@@ -199,19 +251,11 @@ def train(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Full-batch training, ``rate = eta / t^2`` at epoch ``t``.  Returns the wide
     weights and, when asked, ``epoch, lcl`` after every epoch."""
-    spark = ex.table.sparkSession
-    weights = empty_weights(spark, k)
-    store = IterationStore()
-    lcl_rows = []
-    for t in range(1, epochs + 1):
-        weights = store.keep(gradient_step(ex, weights, k, eta / (t * t), mu))
-        if with_likelihood:
-            row = log_likelihood(ex, weights, k).first()["lcl"]
-            lcl_rows.append((t, float(row)))
-    weights = store.final(weights)
+    rows: list[tuple[int, float]] = []
+    after = (lambda t, weights: rows.append((t, log_likelihood(ex, weights, k)))) if with_likelihood else None
+    weights = _trained(ex, k, epochs, eta, mu, after)
     ex.table.unpersist()
-    lcl = spark.createDataFrame(lcl_rows, "epoch int, lcl double") if with_likelihood else None
-    return weights, lcl
+    return weights, ex.table.sparkSession.createDataFrame(rows, "epoch int, lcl double") if with_likelihood else None
 
 
 def long_weights(weights: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -220,20 +264,12 @@ def long_weights(weights: DataFrame, labels: Sequence[str]) -> DataFrame:
     return weights.select("feature", F.inline(pairs)).select("label", "feature", "weight")
 
 
-def score(features: DataFrame, weights: DataFrame, labels: Sequence[str], n_buckets: int | None = None) -> DataFrame:
+def score(features: DataFrame, weights: DataFrame, labels: Sequence[str]) -> DataFrame:
     """``line_id, label, p`` for every line of ``features`` and label; a line without
     features scores 0.5 everywhere."""
-    k = len(labels)
-    fx = features.select("line_id", F.explode("features").alias("feature"))
-    z = margins(fx, weights, k, n_buckets)
-    lines = features.select("line_id").join(z, "line_id", "left")
-    pairs = F.array(
-        *[
-            F.struct(F.lit(lab).alias("label"), sigmoid(F.coalesce(F.col(f"z{i}"), F.lit(0.0))).alias("p"))
-            for i, lab in enumerate(labels)
-        ]
-    )
-    return lines.select("line_id", F.inline(pairs))
+    z = margins(features, weights, len(labels))
+    pairs = F.array(*[F.struct(F.lit(lab).alias("label"), sigmoid(F.col(f"z{i}")).alias("p")) for i, lab in enumerate(labels)])
+    return z.select("line_id", F.inline(pairs))
 
 
 def epoch_order(docs: DataFrame, epochs: int = 20, seed: int = 17, rows_per_bucket: int = 2_000_000) -> DataFrame:

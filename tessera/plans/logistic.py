@@ -22,7 +22,7 @@ MU = 0.01
 # Per-example (sharded) training keeps a usual rate with a smaller mu.
 SGD_ETA = 0.5
 SGD_MU = 0.1
-# Rates and regularisation that are tried together.
+# Rates and regularisation that are tried.
 SETTINGS = [(0.5, 1.0), (5.0, 0.1), (50.0, 0.01), (50.0, 0.001)]
 
 
@@ -50,9 +50,13 @@ def lr_epoch_shuffle(spark: SparkSession, root: str, seed: int = 17) -> DataFram
     return lr.epoch_order(_train_docs(spark, root).select("line_id"), EPOCHS, seed)
 
 
+def _rows(spark: SparkSession, root: str, labels: list[str]) -> DataFrame:
+    """Features and targets of the training lines."""
+    return lr.targets(_hashed(_train_docs(spark, root), DEFAULT_BUCKETS, "labels"), labels, "features")
+
+
 def _examples(spark: SparkSession, root: str, labels: list[str]) -> lr.Examples:
-    rows = _hashed(_train_docs(spark, root), DEFAULT_BUCKETS, "labels")
-    return lr.prepare(lr.targets(rows, labels, "features"), n_buckets=DEFAULT_BUCKETS)
+    return lr.prepare(_rows(spark, root, labels))
 
 
 def _weights(
@@ -93,7 +97,7 @@ def lr_train_sharded_fixed_order(spark: SparkSession, root: str) -> DataFrame:
 
 def lr_score(spark: SparkSession, root: str) -> DataFrame:
     weights, labels = _weights(spark, root)
-    return lr.score(_hashed(_test_docs(spark, root), DEFAULT_BUCKETS), weights, labels, DEFAULT_BUCKETS)
+    return lr.score(_hashed(_test_docs(spark, root), DEFAULT_BUCKETS), weights, labels)
 
 
 def lr_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +116,8 @@ def lr_tuning_job(spark: SparkSession, root: str, out: str | None = None, epochs
     labels = _labels(spark, root)
     rows = cut_lineage(document_folds(_hashed(_train_docs(spark, root), DEFAULT_BUCKETS, "labels", "doc_id", "file_no")))
     learnt, held = (lr.targets(rows.where(of), labels, "features") for of in ("fold != 0", "fold = 0"))
-    weights = lr.train_settings(lr.prepare(learnt, n_buckets=DEFAULT_BUCKETS), len(labels), epochs, SETTINGS)
-    found = lr.setting_outcomes(held, held.drop("features"), weights, len(labels), len(SETTINGS), DEFAULT_BUCKETS).collect()
+    weights = lr.train_settings(lr.prepare(learnt), len(labels), epochs, SETTINGS)
+    found = lr.setting_outcomes(held, held.drop("features"), weights, len(labels), len(SETTINGS)).collect()
     f1 = {r.setting: 2 * r.tp / (2 * r.tp + r.fp + r.fn) if r.tp + r.fp + r.fn else 0.0 for r in found}
     best = min(f1, key=lambda s: (-f1[s], s))
     lr_train(spark, root, epochs, *SETTINGS[best]).write.mode("overwrite").parquet(out or scratch_path(spark, "lr-tuned"))
@@ -137,9 +141,7 @@ def lr_train_test(
     out = out or scratch_path(spark, "lr-predictions")
     weights, labels = _weights(spark, root, epochs, eta, mu)
     test = _test_docs(spark, root)
-    k = len(labels)
-    fx = _hashed(test, DEFAULT_BUCKETS)
-    z = lr.margins(fx.select("line_id", F.explode("features").alias("feature")), weights, k, DEFAULT_BUCKETS)
+    z = lr.margins(_hashed(test, DEFAULT_BUCKETS), weights, len(labels))
     parts = [
         F.when(
             lr.sigmoid(F.coalesce(F.col(f"z{i}"), F.lit(0.0))) > 0.5,

@@ -113,6 +113,19 @@ def test_settings_trained_together_equal_separate_runs(spark):
         assert given[s] == (len(said & {1, 3}), len(said - {1, 3}), len({1, 3} - said))
 
 
+def test_an_epoch_shuffles_gradients_and_no_examples(spark):
+    feats, tgt = _frames(spark)
+    plans = []
+
+    def keep(step):
+        plans.append(step._jdf.queryExecution().optimizedPlan().toString())
+        return step.localCheckpoint()
+
+    ex = lr.prepare(feats, tgt)
+    lr.gradient_step(ex, lr.gradient_step(ex, lr.empty_weights(spark, 1), 1, 0.5, 0.1, keep), 1, 0.5, 0.1, keep)
+    assert len(plans) == 2 and not any("Join" in plan.split("InMemoryRelation")[0] or "Generate" in plan for plan in plans)
+
+
 def test_buckets_of_texts_equal_those_of_their_tokens(spark):
     from tessera.functions.text import ascii_tokens, hash_bucket
     from tessera.operators.text import hashed_features
