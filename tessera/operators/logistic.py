@@ -303,62 +303,44 @@ def epoch_order(docs: DataFrame, epochs: int = 20, seed: int = 17, rows_per_buck
     )
 
 
-def _shard_pass(k: int, rate: float, factor: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shard_pass(k: int, rate: float, factor: float, copied: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One pass of per-example steps over each shard, with lazy regularisation.
 
-    A shard's rows are the weights of its features, by feature, and then its examples in the order of the
-    epoch.  Only the weights are held.  A probability uses the weights as they stand, before pending decay;
-    decay is applied when a feature is next met and at the end.  Returned is how far each weight ends from
-    its start decayed over the whole shard.
+    A shard's rows are its examples in the order of the epoch.  Only the weights are held.  A probability uses
+    the weights as they stand, before pending decay; decay is applied when a feature is next met and at the end.
+    Returned is how far the weight of each feature of the shard ends from its start decayed over the whole shard.
     """
-    names = ["feature", *[_w(i) for i in range(k)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, step = None, 0
-        features, start = [], []
-        w = last = known = None
-
-        def opened() -> None:
-            nonlocal w, last, known
-            known = np.concatenate([np.zeros(0, np.int32), *features])
-            w = np.concatenate([np.zeros((0, k)), *start])
-            last = np.zeros(len(known), np.int64)
-
-        def closed() -> pa.RecordBatch:
-            if w is None:
-                opened()
-            moved = w * np.power(factor, step - last)[:, None] - np.concatenate([np.zeros((0, k)), *start]) * factor**step
-            return pa.record_batch([pa.array(known), *map(pa.array, moved.T)], names)
+        place, start = copied.value
+        shard, step, w, last = None, 0, start, np.zeros(0, np.int64)
+
+        def closed() -> Iterator[pa.RecordBatch]:
+            known = np.flatnonzero(place < len(last))
+            known = known[last[place[known]] > 0].astype(np.int32)
+            for first in range(0, len(known), 100_000):
+                some = known[first : first + 100_000]
+                at = place[some]
+                moved = w[at] * np.power(factor, step - last[at])[:, None] - start[at] * factor**step
+                yield pa.record_batch([pa.array(some), *map(pa.array, moved.T)], ["feature", *map(_w, range(k))])
 
         for batch in batches:
-            of, feature, lists, values = batch.columns
-            of, is_weight = of.to_numpy(), np.asarray(feature.is_valid())
-            ends, found = lists.offsets.to_numpy(), lists.values.to_numpy()
+            of, lists, values = batch.columns
+            of, ends, found = of.to_numpy(), lists.offsets.to_numpy(), lists.values.to_numpy()
             values = values.flatten().to_numpy().reshape(len(batch), k)
-            row = 0
-            while row < len(batch):
+            for row in range(len(batch)):
                 if of[row] != shard:
                     if shard is not None:
-                        yield closed()
-                    shard, step, features, start, w = of[row], 0, [], [], None
-                if is_weight[row]:
-                    same = is_weight[row:] & (of[row:] == shard)
-                    end = len(batch) if same.all() else row + int(np.argmin(same))
-                    features.append(feature[row:end].to_numpy())
-                    start.append(values[row:end])
-                    row = end
-                    continue
-                if w is None:
-                    opened()
+                        yield from closed()
+                    shard, step, w, last = of[row], 0, start.copy(), np.zeros(len(start) - 1, np.int64)
                 step += 1
-                at = np.searchsorted(known, found[ends[row] : ends[row + 1]])
+                at = place[found[ends[row] : ends[row + 1]]]
                 own = w[at]
-                p = 1.0 / (1.0 + np.exp(-np.clip(own.sum(axis=0), -CLAMP, CLAMP)))
+                p = _probabilities(own.sum(axis=0))
                 w[at] = own * np.power(factor, step - last[at])[:, None] + rate * (values[row] - p)
                 last[at] = step
-                row += 1
         if shard is not None:
-            yield closed()
+            yield from closed()
 
     return run
 
@@ -370,7 +352,7 @@ def by_digest(epoch: int) -> Column:
 
 def train_sharded(
     features: DataFrame,
-    tgt: DataFrame,
+    tgt: DataFrame | None,
     k: int,
     epochs: int = 20,
     eta: float = 0.5,
@@ -381,31 +363,29 @@ def train_sharded(
     """Per-example lazy-regularised SGD on shards, weights averaged after each epoch
     (iterative parameter mixing).  Shard ``s`` has the lines whose ``line_id`` leaves
     ``s`` when divided by ``shards``, in the order of ``order``, a string for each
-    line and epoch.  A task streams its shard and holds no more than the weights of
-    the shard's features.  With one shard this is the sequential per-example rule."""
+    line and epoch.  With one shard this is the sequential per-example rule.
+
+    Without ``tgt``, ``features`` holds the targets already.  Shards are dealt out once and stay where they are.
+    In each epoch a task gets a copy of the common weights and streams its shard's examples past them."""
     shard = F.pmod("line_id", F.lit(shards)).cast("int").alias("shard")
     values = F.array(*[f"t{i}" for i in range(k)]).alias("values")
-    examples = cut_lineage(features.join(tgt, "line_id").select("line_id", shard, "features", values))
-    own = cut_lineage(examples.select("shard", F.explode("features").alias("feature")).distinct())
+    rows = features if tgt is None else features.join(tgt, "line_id")
+    examples = rows.select("line_id", shard, "features", values).repartitionByRange(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
     sizes = [row["count"] for row in examples.groupBy("shard").count().collect()]
-    weights = empty_weights(features.sparkSession, k)
-    store = IterationStore()
-    cols = [_w(i) for i in range(k)]
-    schema = "feature int, " + ", ".join(f"{c} double" for c in cols)
+    store, cols = IterationStore(), [_w(i) for i in range(k)]
+    weights = store.keep(examples.select(F.explode("features").alias("feature")).distinct().select("feature", *[F.lit(0.0).alias(c) for c in cols]))
     for t in range(1, epochs + 1):
         rate = eta / (t * t)
         factor = 1.0 - 2.0 * rate * mu
         if factor < 0:
             raise ValueError("eta * mu is too large: the decay factor would be negative")
-        start = own.join(weights, "feature", "left").select(
-            "shard", F.lit("").alias("place"), "feature", F.array().cast("array<int>").alias("features"),
-            F.array(*[F.coalesce(c, F.lit(0.0)) for c in cols]).alias("values"),
-        )
-        rows = examples.select("shard", order(t).alias("place"), F.lit(None).cast("int").alias("feature"), "features", "values")
-        dealt = start.unionByName(rows).repartition(shards, "shard").sortWithinPartitions("shard", "place", "feature")
-        moved = dealt.select("shard", "feature", "features", "values").mapInArrow(portable(_shard_pass(k, rate, factor)), schema)
+        copied = _copied(weights, k)
+        dealt = examples.select("shard", order(t).alias("place"), "features", "values").sortWithinPartitions("shard", "place")
+        moved = dealt.select("shard", "features", "values").mapInArrow(portable(_shard_pass(k, rate, factor, copied)), weights.schema)
         kept = sum(factor**n for n in sizes) + shards - len(sizes)
         decayed = weights.select("feature", *[(F.col(c) * F.lit(kept)).alias(c) for c in cols])
         summed = decayed.unionByName(moved).groupBy("feature")
         weights = store.keep(summed.agg(*[(F.sum(c) / F.lit(float(shards))).alias(c) for c in cols]))
+        copied.destroy()
+    examples.unpersist()
     return store.final(weights)

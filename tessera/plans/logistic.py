@@ -80,18 +80,14 @@ def lr_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 def lr_train_sharded(spark: SparkSession, root: str, shards: int = lr.SHARDS) -> DataFrame:
     labels = _labels(spark, root)
-    train = _train_docs(spark, root)
-    weights = lr.train_sharded(
-        _hashed(train, DEFAULT_BUCKETS), lr.targets(train, labels), len(labels), EPOCHS, SGD_ETA, SGD_MU, shards
-    )
+    weights = lr.train_sharded(_rows(spark, root, labels), None, len(labels), EPOCHS, SGD_ETA, SGD_MU, shards)
     return lr.long_weights(weights, labels)
 
 
 def lr_train_sharded_fixed_order(spark: SparkSession, root: str) -> DataFrame:
     """Sharded training with the full regularisation of the per-example rule, ``eta`` 0.5 and ``mu`` 1."""
     labels = _labels(spark, root)
-    train = _train_docs(spark, root)
-    weights = lr.train_sharded(_hashed(train, DEFAULT_BUCKETS), lr.targets(train, labels), len(labels), EPOCHS, SGD_ETA, 1.0, 16)
+    weights = lr.train_sharded(_rows(spark, root, labels), None, len(labels), EPOCHS, SGD_ETA, 1.0, 16)
     return lr.long_weights(weights, labels)
 
 
