@@ -139,14 +139,6 @@ def all_word_counts(train_docs: DataFrame) -> DataFrame:
     return pairs.select("label", F.explode("tokens").alias("word")).groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def term_counts(docs: DataFrame, *by: str, besides: DataFrame | None = None) -> DataFrame:
-    """``line_id, word, tf``: occurrences of each token per line, without the few words of ``besides``."""
-    terms = docs.select("line_id", *by, F.explode("tokens").alias("word"))
-    if besides is not None:
-        terms = terms.join(F.broadcast(besides.select(*by, "word")), [*by, "word"], "left_anti")
-    return terms.groupBy("line_id", *by, "word").agg(F.count(F.lit(1)).alias("tf"))
-
-
 def word_rows(model: NaiveBayesModel, *by: str) -> DataFrame:
     """One row per training word, stored: ``word, total, by_label``, with ``ln(n + 1)`` for each label of the word.
 
@@ -159,8 +151,14 @@ def word_rows(model: NaiveBayesModel, *by: str) -> DataFrame:
 
 
 def known_terms(docs: DataFrame, words: DataFrame, *by: str, besides: DataFrame | None = None) -> DataFrame:
-    """``term_counts`` of the words that have a row in ``words``, with its columns."""
-    return term_counts(docs, *by, besides=besides).join(words, [*by, "word"])
+    """``line_id, word`` for each token that has a row in ``words``, with its columns, without the few words of ``besides``.
+
+    A line seldom repeats a rare word, so tokens aren't counted per line first, which would shuffle them once more.
+    """
+    terms = docs.select("line_id", *by, F.explode("tokens").alias("word"))
+    if besides is not None:
+        terms = terms.join(F.broadcast(besides.select(*by, "word")), [*by, "word"], "left_anti")
+    return terms.join(words, [*by, "word"])
 
 
 #: Label counts of frequent words that are copied to every task.
@@ -191,13 +189,11 @@ def scores(model: NaiveBayesModel, test_docs: DataFrame, *by: str) -> DataFrame:
     common, others = words.where(F.col("total") >= least), words.where(F.col("total") < least)
     near = test_docs.select("line_id", *by, F.explode("tokens").alias("word")).join(F.broadcast(common), [*by, "word"])
     far = known_terms(test_docs, others, *by, besides=common)
-    known = near.select("line_id", *by, F.lit(1).cast("bigint").alias("tf"), "by_label").unionByName(
-        far.select("line_id", *by, "tf", "by_label")
-    )
+    known = near.select("line_id", *by, "by_label").unionByName(far.select("line_id", *by, "by_label"))
     # the part without a label adds up to the number of known tokens
     token = F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(1.0).alias("part")))
-    parts = known.select("line_id", *by, "tf", F.inline(F.concat(token, "by_label")))
-    sums = parts.groupBy("line_id", *by, "label").agg(F.sum(F.col("tf") * F.col("part")).alias("s"))
+    parts = known.select("line_id", *by, F.inline(F.concat(token, "by_label")))
+    sums = parts.groupBy("line_id", *by, "label").agg(F.sum("part").alias("s"))
     labelled = F.when(F.col("label").isNotNull(), F.struct("label", "s"))
     lines = sums.groupBy("line_id", *by).agg(
         F.max(F.when(F.col("label").isNull(), F.col("s"))).alias("m"), F.map_from_entries(F.collect_list(labelled)).alias("by_label")

@@ -118,3 +118,9 @@ def test_every_doubtful_line_is_a_miss_of_the_cross_validation(spark, data_dir):
     assert doubtful.where("array_contains(labels, suggested) or margin < -1e-6 or size(labels) = 0").isEmpty()
     missed = nb_cross_validation(spark, folder).selectExpr("sum(n_docs - n_correct) n").first().n
     assert 0 < doubtful.count() == doubtful.select("line_id").distinct().count() <= missed
+
+
+def test_tokens_are_shuffled_only_to_their_words(spark, model):
+    terms = nb.known_terms(_docs(spark, TEST), nb.word_rows(model))
+    assert "Aggregate" not in terms._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.line_id, r.word) for r in terms.collect()) == [(11, "x"), (11, "x"), (12, "y"), (12, "z")]
