@@ -16,11 +16,19 @@ Inputs are documents with ``line_id``, ``labels`` (array) and ``tokens`` (array)
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tessera.operators.relational import portable
+from tessera.operators.text import each_token
 from tessera.session import cut_lineage
 
 
@@ -46,9 +54,7 @@ def word_label_counts(train: DataFrame, first_label_only: bool = False) -> DataF
     under its first label.
     """
     labels = F.slice("labels", 1, 1) if first_label_only else F.col("labels")
-    pairs = train.select(F.explode(labels).alias("label"), "tokens").select(
-        "label", F.explode("tokens").alias("word")
-    )
+    pairs = each_token(train.select(F.explode(labels).alias("label"), "tokens"), "label")
     return pairs.groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -82,18 +88,15 @@ def priors(stats: DataFrame, *by: str) -> DataFrame:
 
 def vocabulary(train: DataFrame) -> DataFrame:
     """Distinct training tokens ``word``, including those of unlabelled lines."""
-    return train.select(F.explode("tokens").alias("word")).distinct()
+    return each_token(train).distinct()
 
 
 def train(train_docs: DataFrame) -> NaiveBayesModel:
-    """Fit the model tables from training documents."""
-    vocab = vocabulary(train_docs)
-    return NaiveBayesModel(
-        counts=word_label_counts(train_docs),
-        labels=priors(label_stats(train_docs)),
-        vocab=vocab,
-        vocab_size=vocab.agg(F.count(F.lit(1)).alias("v")),
-    )
+    """Fit the model tables from training documents, whose words are counted once and stored."""
+    words = cut_lineage(all_word_counts(train_docs))
+    n_docs = train_docs.select(F.explode("labels").alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
+    n_tokens = words.groupBy("label").agg(F.sum("n").alias("n_tokens"))
+    return from_counts(words, cut_lineage(n_docs.join(n_tokens, "label", "left").fillna(0, ["n_tokens"])))
 
 
 def without_each_fold(train_docs: DataFrame, folds: int) -> NaiveBayesModel:
@@ -136,7 +139,7 @@ def from_counts(words: DataFrame, stats: DataFrame) -> NaiveBayesModel:
 def all_word_counts(train_docs: DataFrame) -> DataFrame:
     """``word, label, n`` with a null label for unlabelled documents, for :func:`from_counts`."""
     pairs = train_docs.select(F.explode_outer("labels").alias("label"), "tokens")
-    return pairs.select("label", F.explode("tokens").alias("word")).groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
+    return each_token(pairs, "label").groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_rows(model: NaiveBayesModel, *by: str) -> DataFrame:
@@ -155,14 +158,14 @@ def known_terms(docs: DataFrame, words: DataFrame, *by: str, besides: DataFrame
 
     A line seldom repeats a rare word, so tokens aren't counted per line first, which would shuffle them once more.
     """
-    terms = docs.select("line_id", *by, F.explode("tokens").alias("word"))
+    terms = each_token(docs, "line_id", *by)
     if besides is not None:
         terms = terms.join(F.broadcast(besides.select(*by, "word")), [*by, "word"], "left_anti")
     return terms.join(words, [*by, "word"])
 
 
-#: Label counts of frequent words that are copied to every task.
-COMMON_COUNTS = 1_000_000
+#: Label counts of frequent words that are copied to every task, 12 bytes each.
+COMMON_COUNTS = 4_000_000
 
 
 def common_from(words: DataFrame, room: int) -> int:
@@ -178,30 +181,94 @@ def common_from(words: DataFrame, room: int) -> int:
     return 2**least if least < 63 else 2**63 - 1
 
 
+#: Tokens whose label counts are summed up at a time.
+AT_ONCE = 20_000
+
+
+def _copied(common: DataFrame, labels: list[str], by: tuple[str, ...]) -> Broadcast:
+    """The label counts of frequent words as arrays for every task.
+
+    These are the distinct words, for each model the row of each word, where each row ends, and the labels and
+    parts of all rows.  The last row is empty, for words that a model doesn't have.  The place after the labels
+    counts the tokens.
+    """
+    table = common.select("word", F.col("by_label.label"), F.col("by_label.part"), *by).toArrow().combine_chunks()
+    word, label, part = (table.column(i).combine_chunks() for i in range(3))
+    models = list(zip(*[c.to_pylist() for c in table.columns[3:]])) if by else [()] * len(table)
+    numbers = {m: i for i, m in enumerate(dict.fromkeys(models))}
+    coded = word.dictionary_encode()
+    rows = np.full((len(numbers) + 1, len(coded.dictionary) + 1), len(table), np.int32)
+    rows[[numbers[m] for m in models], coded.indices.to_numpy()] = np.arange(len(table))
+    sizes = np.diff(label.offsets.to_numpy())
+    first = np.cumsum(sizes) - sizes
+    places = np.insert(pc.index_in(label.flatten(), pa.array(labels, pa.string())).to_numpy(), first, len(labels))
+    parts = np.insert(part.flatten().to_numpy(), first, 1.0)
+    ends = np.append(0, np.append(np.cumsum(sizes + 1), len(parts)))
+    return common.sparkSession.sparkContext.broadcast((coded.dictionary, numbers, rows, ends, places.astype(np.int32), parts))
+
+
+def _near_sums(copied: Broadcast, k: int, by: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each line, the summed parts of its frequent words for each label, how many these are, and its other words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, numbers, rows, row_ends, places, parts = copied.value
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                lists = batch.column(0)
+                ends = lists.offsets.to_numpy()
+                tokens, ends = lists.values.slice(ends[0], ends[-1] - ends[0]), ends - ends[0]
+                line = np.repeat(np.arange(len(batch)), np.diff(ends))
+                models = zip(*[c.to_pylist() for c in batch.columns[2:]]) if by else [()] * len(batch)
+                model = np.array([numbers.get(m, len(numbers)) for m in models])
+                row = rows[model[line], pc.fill_null(pc.index_in(tokens, words), len(words)).to_numpy()]
+                sums = np.zeros((len(batch), k + 1))
+                for first in range(0, len(row), AT_ONCE):
+                    some, of = row[first : first + AT_ONCE], line[first : first + AT_ONCE]
+                    sizes = row_ends[some + 1] - row_ends[some]
+                    found = np.arange(sizes.sum()) + np.repeat(row_ends[some] - np.cumsum(sizes) + sizes, sizes)
+                    cells = np.repeat((of - of[0]) * (k + 1), sizes) + places[found]
+                    lines = of[-1] - of[0] + 1
+                    sums[of[0] : of[-1] + 1] += np.bincount(cells, parts[found], lines * (k + 1)).reshape(lines, k + 1)
+                other = row == len(row_ends) - 2
+                left = np.append(0, np.cumsum(other))[ends].astype(np.int32)
+                cells = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * (k + 1), sums.ravel())
+                others = pa.ListArray.from_arrays(left, tokens.filter(pa.array(other)))
+                yield pa.record_batch([*batch.columns[1:], cells, others], ["line_id", *by, "sums", "others"])
+
+    return run
+
+
 def scores(model: NaiveBayesModel, test_docs: DataFrame, *by: str) -> DataFrame:
     """``line_id, label, score`` for every test line with a known token and every label.
 
-    Most tokens are frequent words.  Their counts are copied to every task, which sums them up per line and
-    label.  Only the tokens of other words are shuffled to their counts.
+    Most tokens are frequent words.  Their counts are copied to every task, which sums them up for each line.
+    Only the tokens of other words are shuffled to their counts.
     """
     words = word_rows(model, *by)
     least = common_from(words, COMMON_COUNTS)
-    common, others = words.where(F.col("total") >= least), words.where(F.col("total") < least)
-    near = test_docs.select("line_id", *by, F.explode("tokens").alias("word")).join(F.broadcast(common), [*by, "word"])
-    far = known_terms(test_docs, others, *by, besides=common)
-    known = near.select("line_id", *by, "by_label").unionByName(far.select("line_id", *by, "by_label"))
+    labels = sorted(row["label"] for row in model.labels.select("label").distinct().collect())
+    copied = _copied(words.where(F.col("total") >= least), labels, by)
+    asked = test_docs.select("tokens", "line_id", *by)
+    schema = StructType([*asked.drop("tokens").schema, *StructType.fromDDL("sums array<double>, others array<string>")])
+    near = cut_lineage(asked.mapInArrow(portable(_near_sums(copied, len(labels), by)), schema))
+    copied.destroy()
+    far = known_terms(near.withColumnRenamed("others", "tokens"), words.where(F.col("total") < least), *by)
     # the part without a label adds up to the number of known tokens
     token = F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(1.0).alias("part")))
-    parts = known.select("line_id", *by, F.inline(F.concat(token, "by_label")))
-    sums = parts.groupBy("line_id", *by, "label").agg(F.sum("part").alias("s"))
+    parts = far.select("line_id", F.inline(F.concat(token, "by_label"))).repartition("line_id")
+    sums = parts.groupBy("line_id", "label").agg(F.sum("part").alias("s"))
     labelled = F.when(F.col("label").isNotNull(), F.struct("label", "s"))
-    lines = sums.groupBy("line_id", *by).agg(
+    rest = sums.groupBy("line_id").agg(
         F.max(F.when(F.col("label").isNull(), F.col("s"))).alias("m"), F.map_from_entries(F.collect_list(labelled)).alias("by_label")
     )
-    lab = _to_each(model.labels, model.vocab_size, by).select(
-        *by, "label", "log_prior", F.log(F.col("n_tokens") + F.col("v")).alias("log_denom")
+    known = F.get("sums", F.lit(len(labels))) + F.coalesce("m", F.lit(0.0))
+    lines = near.drop("others").join(rest, "line_id", "left").withColumn("m", known).where("m > 0")
+    places = model.labels.sparkSession.createDataFrame(list(enumerate(labels)), "place int, label string")
+    lab = _to_each(model.labels, model.vocab_size, by).join(F.broadcast(places), "label").select(
+        *by, "label", "place", "log_prior", F.log(F.col("n_tokens") + F.col("v")).alias("log_denom")
     )
-    s = F.coalesce(F.try_element_at("by_label", F.col("label")), F.lit(0.0))
+    s = F.get("sums", F.col("place")) + F.coalesce(F.try_element_at("by_label", F.col("label")), F.lit(0.0))
     return _to_each(lines, F.broadcast(lab), by).select(
         "line_id", "label", (F.col("log_prior") + s - F.col("m") * F.col("log_denom")).alias("score")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import ascii_tokens, fixed6
 from tessera.operators import naive_bayes as nb
 from tessera.operators.relational import augment_rows, augment_scalar
+from tessera.operators.text import each_token
 from tessera.operators.text import tokenize_corpus as _tokenize, with_tokens
 from tessera.session import cut_lineage, load_table, scratch_path
 from tessera.sources.documents import classify_doc_lines
@@ -68,7 +69,7 @@ def nb_priors(spark: SparkSession, root: str) -> DataFrame:
 
 def nb_vocab_size(spark: SparkSession, root: str) -> DataFrame:
     train, _ = _split(_tokenized(spark, root))
-    return train.select(F.explode("tokens").alias("w")).agg(F.count_distinct("w").alias("v"))
+    return each_token(train).agg(F.count_distinct("word").alias("v"))
 
 
 def nb_label_token_totals(spark: SparkSession, root: str) -> DataFrame:
