@@ -26,3 +26,12 @@ def test_few_pairs_are_scored_for_labels_that_do_not_hold_them(spark, monkeypatc
     root = data_root("sf0.001")
     assert_same(phrases.phrases_by_label_job(spark, root), duck_over(root), phrases.PHRASES_BY_LABEL_JOB_SQL)
     assert seen[0].where(F.col("most") >= 1).count() <= seen[0].count() / 2
+
+
+def test_only_pairs_that_can_be_among_the_best_are_joined_to_their_words(spark):
+    # one pair stands out; the others are as rare in the label as elsewhere
+    rows = [("a", f"w{i}", "x", 1000, 10) for i in range(50)] + [("a", "new", "york", 500, 500)]
+    totals = spark.createDataFrame([("a", 51, 60, 1000, 49500, 2000)], "label string, b long, u long, fg_tot long, bg_tot long, ufg long")
+    pairs = spark.createDataFrame(rows, "label string, w1 string, w2 string, total long, fg long")
+    assert [(r.w1, r.w2) for r in label_phrases.likely_best(pairs, totals, 1, 100.0, 1.0).collect()] == [("new", "york")]
+    assert label_phrases.likely_best(pairs, totals, 52, 100.0, 1.0).count() == 51
