@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import sig12
 from tessera.operators import phrases as ph
-from tessera.operators.label_phrases import top_phrases_per_label
+from tessera.operators.label_phrases import top_phrases_of_periods, top_phrases_per_label
 from tessera.operators.text import with_tokens
 from tessera.plans.documents import PARSED_DOCS_CTE
 from tessera.session import cut_lineage, load_table, scratch_path
@@ -91,8 +91,7 @@ def top_phrases(
 def top_phrases_by_period(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """Top ``n`` phrases with every period of the stop-filtered pairs as foreground."""
     pairs = bigrams_without_stopwords(spark, root)
-    scores = ph.scores_for_periods(pairs, _unigrams_without_stopwords(spark, root), None, W_INFO, W_PHRASE)
-    return ph.top_phrases_per_period(scores, n)
+    return top_phrases_of_periods(pairs, _unigrams_without_stopwords(spark, root), n, W_INFO, W_PHRASE)
 
 
 def phrases_by_label_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

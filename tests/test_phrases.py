@@ -1,6 +1,7 @@
 import pytest
 
 from tessera.operators import phrases as ph
+from tessera.operators.label_phrases import top_phrases_of_periods
 
 BIGRAMS = [("red", "apple", 1960, 8), ("red", "apple", 1970, 2), ("apple", "pie", 1960, 3),
            ("apple", "pie", 1970, 4), ("apple", "pie", 1980, 5), ("apple", "tart", 1960, 1),
@@ -38,3 +39,11 @@ def test_top_k_and_per_period_agree(spark, tables):
     per = ph.top_phrases_per_period(ph.scores_for_periods(big, uni, periods), 2).collect()
     assert [(r.rank, r.w1, r.w2) for r in per] == [(1, "red", "apple"), (2, "apple", "tart")]
     assert all(abs(a.score - b.score) < 1e-12 for a, b in zip(top, per))
+
+
+def test_best_pairs_of_all_periods_are_those_of_all_scores(spark, tables):
+    big, uni = tables
+    for n in (1, 2, 5):
+        plain = ph.top_phrases_per_period(ph.scores_for_periods(big, uni), n).collect()
+        found = top_phrases_of_periods(big, uni, n).collect()
+        assert sorted((r.period, r.rank, r.w1, r.w2, round(r.score, 9)) for r in found) == sorted((r.period, r.rank, r.w1, r.w2, round(r.score, 9)) for r in plain)
