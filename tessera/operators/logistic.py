@@ -140,11 +140,17 @@ def empty_weights(spark, k: int) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _gradient(k: int, scale: float, copied: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``scale * (target - p)``, summed over a task's examples for each of their features."""
+def _log_likelihood(target: np.ndarray, p: np.ndarray) -> float:
+    return float(np.log(np.where(target > 0.5, p, 1 - p)).sum())
+
+
+def _gradient(k: int, scale: float, copied: Broadcast, with_likelihood: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``scale * (target - p)``, summed over a task's examples for each of their features.
+
+    With ``with_likelihood``, feature -1 has the log-likelihood of the examples as its first weight."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros((k, 0)), np.zeros(0, bool)
+        total, seen, lcl = np.zeros((k, 0)), np.zeros(0, bool), 0.0
         for batch in batches:
             lists = batch.column(0)
             ends = lists.offsets.to_numpy()
@@ -154,9 +160,13 @@ def _gradient(k: int, scale: float, copied: Broadcast) -> Callable[[Iterator[pa.
             if more > 0:
                 total, seen = np.pad(total, ((0, 0), (0, more))), np.pad(seen, (0, more))
             seen[found] = True
-            step = scale * (_columns(batch, 1) - _probabilities(_sums(ends, found, *copied.value)))
+            target, p = _columns(batch, 1), _probabilities(_sums(ends, found, *copied.value))
+            step = scale * (target - p)
+            lcl += _log_likelihood(target, p) if with_likelihood else 0.0
             for i in range(k):
                 total[i] += np.bincount(found, np.repeat(step[:, i], np.diff(ends)), len(seen))
+        if with_likelihood:
+            yield pa.record_batch([pa.array([-1], pa.int32()), *[pa.array([lcl if i == 0 else 0.0]) for i in range(k)]], ["feature", *map(_w, range(k))])
         features = np.flatnonzero(seen).astype(np.int32)
         for first in range(0, len(features), 100_000):
             some = features[first : first + 100_000]
@@ -166,24 +176,30 @@ def _gradient(k: int, scale: float, copied: Broadcast) -> Callable[[Iterator[pa.
 
 
 def gradient_step(
-    ex: Examples, weights: DataFrame, k: int, rate: float, mu: float, keep: Callable[[DataFrame], DataFrame] = cut_lineage
+    ex: Examples, weights: DataFrame, k: int, rate: float, mu: float, keep: Callable[[DataFrame], DataFrame] = cut_lineage,
+    likelihoods: list[float] | None = None,
 ) -> DataFrame:
     """``w = (1 - 2*rate*mu) * w + rate * mean((target - p) * x)`` over all examples, stored by ``keep``.
 
     The weights are copied to every task, which sums the gradient of its examples.  Decayed weights and
-    gradients are then summed per feature, the step's only shuffle.
+    gradients are then summed per feature, the step's only shuffle.  The log-likelihood under the given
+    ``weights``, whose probabilities the step needs anyway, is appended to ``likelihoods``.
     """
     factor = 1.0 - 2.0 * rate * mu
     if factor < 0:
         raise ValueError("rate * mu is too large: the decay factor would be negative")
     copied, columns = _copied(weights, k), [_w(i) for i in range(k)]
     gradient = ex.table.select("features", *[f"t{i}" for i in range(k)]).mapInArrow(
-        portable(_gradient(k, rate / max(ex.count, 1), copied)), weights.schema
+        portable(_gradient(k, rate / max(ex.count, 1), copied, likelihoods is not None)), weights.schema
     )
     decayed = weights.select("feature", *[(F.lit(factor) * F.col(c)).alias(c) for c in columns])
     stepped = keep(decayed.unionByName(gradient).groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]))
     copied.destroy()
-    return stepped
+    if likelihoods is None:
+        return stepped
+    found = stepped.where("feature = -1").first()
+    likelihoods.append(found[1] if found and k else 0.0)
+    return stepped.where("feature >= 0")
 
 
 def train_settings(ex: Examples, k: int, epochs: int, settings: Sequence[tuple[float, float]]) -> DataFrame:
@@ -224,7 +240,7 @@ def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> float:
         for batch in batches:
             lists = batch.column(0)
             p = _probabilities(_sums(lists.offsets.to_numpy(), lists.values.to_numpy(), *copied.value))
-            yield pa.record_batch([pa.array([float(np.log(np.where(_columns(batch, 1) > 0.5, p, 1 - p)).sum())])], ["lcl"])
+            yield pa.record_batch([pa.array([_log_likelihood(_columns(batch, 1), p)])], ["lcl"])
 
     terms = ex.table.select("features", *[f"t{i}" for i in range(k)]).mapInArrow(portable(run), "lcl double")
     found = terms.agg(F.coalesce(F.sum("lcl"), F.lit(0.0))).first()[0]
@@ -232,12 +248,10 @@ def log_likelihood(ex: Examples, weights: DataFrame, k: int) -> float:
     return found
 
 
-def _trained(ex: Examples, k: int, epochs: int, eta: float, mu: float, after: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
+def _trained(ex: Examples, k: int, epochs: int, eta: float, mu: float, likelihoods: list[float] | None = None) -> DataFrame:
     weights, store = empty_weights(ex.table.sparkSession, k), IterationStore()
     for t in range(1, epochs + 1):
-        weights = gradient_step(ex, weights, k, eta / (t * t), mu, store.keep)
-        if after is not None:
-            after(t, weights)
+        weights = gradient_step(ex, weights, k, eta / (t * t), mu, store.keep, likelihoods)
     return store.final(weights)
 
 
@@ -250,10 +264,12 @@ def train(
     with_likelihood: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Full-batch training, ``rate = eta / t^2`` at epoch ``t``.  Returns the wide
-    weights and, when asked, ``epoch, lcl`` after every epoch."""
-    rows: list[tuple[int, float]] = []
-    after = (lambda t, weights: rows.append((t, log_likelihood(ex, weights, k)))) if with_likelihood else None
-    weights = _trained(ex, k, epochs, eta, mu, after)
+    weights and, when asked, ``epoch, lcl`` after every epoch.
+
+    Each step also gives the likelihood after the step before it, so only the last one needs a pass of its own."""
+    found: list[float] | None = [] if with_likelihood else None
+    weights = _trained(ex, k, epochs, eta, mu, found)
+    rows = list(enumerate([*found[1:], log_likelihood(ex, weights, k)], 1)) if found else []
     ex.table.unpersist()
     return weights, ex.table.sparkSession.createDataFrame(rows, "epoch int, lcl double") if with_likelihood else None
 

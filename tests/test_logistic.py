@@ -135,3 +135,17 @@ def test_buckets_of_texts_equal_those_of_their_tokens(spark):
     plain = F.array_sort(F.array_distinct(F.transform(ascii_tokens("text"), lambda t: hash_bucket(t, 1000))))
     expected = {r.line_id: r.f for r in docs.select("line_id", plain.alias("f")).collect()}
     assert {r.line_id: r.features for r in hashed_features(docs, 1000).collect()} == expected
+
+
+def test_likelihoods_come_out_of_the_training_steps(spark, monkeypatch):
+    rows = [(1, [0, 2], 1.0), (2, [1], 0.0), (3, [0, 1], 1.0), (4, [], 0.0)]
+    ex = lr.prepare(spark.createDataFrame(rows, "line_id long, features array<int>, t0 double"))
+    want, weights = [], lr.empty_weights(spark, 1)
+    for t in (1, 2, 3):
+        weights = lr.gradient_step(ex, weights, 1, 2.0 / t**2, 0.1)
+        want.append(lr.log_likelihood(ex, weights, 1))
+    passes, plain = [], lr.log_likelihood
+    monkeypatch.setattr(lr, "log_likelihood", lambda *a: passes.append(a) or plain(*a))
+    trained, lcl = lr.train(ex, 1, 3, 2.0, 0.1, with_likelihood=True)
+    assert [round(r.lcl, 12) for r in lcl.orderBy("epoch").collect()] == [round(x, 12) for x in want]
+    assert len(passes) == 1 and trained.where("feature < 0").count() == 0
