@@ -363,7 +363,7 @@ def _shard_pass(k: int, rate: float, factor: float, copied: Broadcast) -> Callab
 
 def by_digest(epoch: int) -> Column:
     """A fixed order of the examples of an epoch, unlike that of any other."""
-    return F.md5(F.concat(F.lit(f"{epoch}:"), F.col("line_id").cast("string")))
+    return F.unhex(F.md5(F.concat(F.lit(f"{epoch}:"), F.col("line_id").cast("string"))))
 
 
 def train_sharded(
@@ -378,13 +378,14 @@ def train_sharded(
 ) -> DataFrame:
     """Per-example lazy-regularised SGD on shards, weights averaged after each epoch
     (iterative parameter mixing).  Shard ``s`` has the lines whose ``line_id`` leaves
-    ``s`` when divided by ``shards``, in the order of ``order``, a string for each
-    line and epoch.  With one shard this is the sequential per-example rule.
+    ``s`` when divided by ``shards``, in the order of ``order``, a string or binary for
+    each line and epoch.  With one shard this is the sequential per-example rule.
 
     Without ``tgt``, ``features`` holds the targets already.  Shards are dealt out once and stay where they are.
     In each epoch a task gets a copy of the common weights and streams its shard's examples past them."""
     shard = F.pmod("line_id", F.lit(shards)).cast("int").alias("shard")
-    values = F.array(*[f"t{i}" for i in range(k)]).alias("values")
+    # a byte for each target, as every epoch sorts the examples
+    values = F.array(*[F.col(f"t{i}").cast("tinyint") for i in range(k)]).alias("values")
     rows = features if tgt is None else features.join(tgt, "line_id")
     examples = rows.select("line_id", shard, "features", values).repartitionByRange(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
     sizes = [row["count"] for row in examples.groupBy("shard").count().collect()]

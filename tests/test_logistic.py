@@ -149,3 +149,9 @@ def test_likelihoods_come_out_of_the_training_steps(spark, monkeypatch):
     trained, lcl = lr.train(ex, 1, 3, 2.0, 0.1, with_likelihood=True)
     assert [round(r.lcl, 12) for r in lcl.orderBy("epoch").collect()] == [round(x, 12) for x in want]
     assert len(passes) == 1 and trained.where("feature < 0").count() == 0
+
+
+def test_examples_are_ordered_by_the_bytes_of_a_digest(spark):
+    rows = spark.range(100).withColumnRenamed("id", "line_id").orderBy(lr.by_digest(3)).collect()
+    assert [r.line_id for r in rows] == sorted(range(100), key=lambda i: hashlib.md5(f"3:{i}".encode()).hexdigest())
+    assert len(spark.range(1).select(F.lit(7).alias("line_id")).select(lr.by_digest(1)).first()[0]) == 16
